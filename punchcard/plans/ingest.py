@@ -105,19 +105,21 @@ def rejected_members(validated: DataFrame) -> DataFrame:
 def load_purchase_lines(feed: DataFrame, store: Store) -> None:
     """Validate feed rows and append new valid lines and new rejects to the store.
 
-    Quarantine is written first, then purchases; each append is idempotent on
-    its own, so any crash is repaired by running the load again.
+    A line already loaded or quarantined by an earlier run is decided and
+    skipped, so a later copy can never move a line from one table to the
+    other.  Quarantine is written first, then purchases; each append is
+    idempotent on its own, so any crash is repaired by running the load again.
     """
-    validated = validate_purchase_lines(feed)
-    store.append_new(rejected_purchases(validated), "purchase_quarantine")
-    store.append_new(accepted_purchases(validated), "loaded_purchases")
+    fresh = store.undecided(validate_purchase_lines(feed), "loaded_purchases", "purchase_quarantine")
+    store.append_new(rejected_purchases(fresh), "purchase_quarantine")
+    store.append_new(accepted_purchases(fresh), "loaded_purchases")
 
 
 def load_member_lines(feed: DataFrame, store: Store) -> None:
     """Validate enrollment feed rows and append new valid lines and new rejects to the store."""
-    validated = validate_member_lines(feed)
-    store.append_new(rejected_members(validated), "member_quarantine")
-    store.append_new(accepted_members(validated), "loaded_members")
+    fresh = store.undecided(validate_member_lines(feed), "loaded_members", "member_quarantine")
+    store.append_new(rejected_members(fresh), "member_quarantine")
+    store.append_new(accepted_members(fresh), "loaded_members")
 
 
 def feed_batch_quality(feed: DataFrame) -> DataFrame:

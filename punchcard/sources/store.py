@@ -98,11 +98,28 @@ class Store:
         idempotent: running it again, or after a crash, adds nothing twice.
         Only the key columns of the stored table are read.
         """
-        self.ensure(table)
-        present = self.spark.read.schema(STORE_TABLES[table]).parquet(self.path(table)).select(*key)
-        fresh = rows.join(present, list(key), "left_anti")
+        fresh = rows.join(self.keys(table, key), list(key), "left_anti")
         conform(fresh, STORE_TABLES[table]).write.mode("append").parquet(self.path(table))
 
+    def keys(self, table: str, key: Sequence[str] = LINE_KEY) -> DataFrame:
+        """The key columns of a store table (only those columns are read)."""
+        self.ensure(table)
+        return self.spark.read.schema(STORE_TABLES[table]).parquet(self.path(table)).select(*key)
+
+    def undecided(self, lines: DataFrame, *tables: str) -> DataFrame:
+        """Lines whose key is in none of the given tables.
+
+        The stored keys are first narrowed to the delivery files present in
+        ``lines`` (a small set), so each load touches the keys of its own files
+        and not the whole history of loaded lines.
+        """
+        batches = lines.select("batch_id").distinct()
+        decided = None
+        for table in tables:
+            keys = self.keys(table).join(batches, "batch_id", "left_semi")
+            decided = keys if decided is None else decided.unionByName(keys)
+        return lines.join(decided, list(LINE_KEY), "left_anti")
+
     def purchases(self, history: History) -> DataFrame:
         """History purchases plus every loaded purchase line."""
         loaded = self.table("loaded_purchases")
