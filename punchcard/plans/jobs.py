@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from punchcard.operators import approximate, membership, points, purchases, quality
+from punchcard.operators import approximate, membership, modeling, points, purchases, quality
 from punchcard.sources.tables import History
 
 
@@ -253,3 +253,21 @@ def approx_spend_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products bought in at least one percent of purchases."""
     return approximate.approx_top_products(_history(spark, data_dir).purchases)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One behaviour segment per card holder."""
+    h = _history(spark, data_dir)
+    return modeling.customer_segments(h.purchases, h.menu, h.members)
+
+
+def membership_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likelihood of joining for each non-member card holder."""
+    h = _history(spark, data_dir)
+    return modeling.membership_propensity(h.purchases, h.menu, h.members)
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily units forecast per menu product after the history ends."""
+    h = _history(spark, data_dir)
+    return modeling.product_demand_forecast(h.purchases, h.menu)
