@@ -20,11 +20,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from punchcard.functions.pricing import unit_prices
+from punchcard.session import checkpoint_root
 
 # Ids that name no card holder (unnamed guests share one id).
 WALK_IN_IDS = ("WALKIN",)
 
 
+def _cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from the written copy."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def card_holder_purchases(purchases: DataFrame, walk_in_ids: Sequence[str] = WALK_IN_IDS) -> DataFrame:
     """Purchases by named card holders, with a customer id and an order day."""
     keep = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
@@ -102,6 +109,9 @@ def customer_segments(purchases: DataFrame, menu: DataFrame, members: DataFrame,
                 .withColumn("is_member", F.coalesce(F.col("is_member"), F.lit(False))))
     numeric = ["spend", "visit_days", "purchases", "recency_days", "tenure_days"]
     logged = features.select("*", *[F.log1p(F.col(c).cast("double")).alias(f"log_{c}") for c in numeric])
+    # Training makes many passes; a reliable checkpoint cuts the feature lineage
+    # once, so the passes read the features instead of recomputing them.
+    logged = _cut_lineage(logged)
     inputs = [f"log_{c}" for c in numeric] + ["items_per_visit"] + [f"dish_share_{s}" for s in range(top_dishes + 1)]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="raw_features", handleInvalid="keep"),
@@ -157,7 +167,7 @@ def membership_propensity(purchases: DataFrame, menu: DataFrame, members: DataFr
     join day against non-members' behaviour, then applied to the non-members.
     Columns: customer_id, purchases, spend, visit_days, propensity.
     """
-    training = _with_logs(propensity_training_set(purchases, menu, members, walk_in_ids))
+    training = _cut_lineage(_with_logs(propensity_training_set(purchases, menu, members, walk_in_ids)))
     model = _propensity_pipeline().fit(training)
     scored = model.transform(training.where(F.col("label") == 0.0))
     probability = vector_to_array(F.col("probability"))[1]
@@ -167,7 +177,7 @@ def membership_propensity(purchases: DataFrame, menu: DataFrame, members: DataFr
 def propensity_holdout_auc(purchases: DataFrame, menu: DataFrame, members: DataFrame, seed: int = 11,
                            walk_in_ids: Sequence[str] = WALK_IN_IDS) -> float:
     """Area under the ROC curve of the propensity model on a 25% held-out split."""
-    data = _with_logs(propensity_training_set(purchases, menu, members, walk_in_ids))
+    data = _cut_lineage(_with_logs(propensity_training_set(purchases, menu, members, walk_in_ids)))
     train, test = data.randomSplit([0.75, 0.25], seed=seed)
     model = _propensity_pipeline().fit(train)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")

@@ -13,27 +13,32 @@ from pyspark.sql import functions as F
 from punchcard.sources.tables import SCHEMAS
 
 
+def _profile_column(df: DataFrame, table: str, column: str) -> DataFrame:
+    """Profile row of one column.
+
+    The column is first reduced to its distinct values with their row counts
+    (a hash aggregation combined map-side), so the shuffle carries distinct
+    values only and the final single-row aggregate runs over that small set.
+    """
+    values = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    c = F.col(column)
+    return values.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows_total"),
+        F.coalesce(F.sum(F.when(c.isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count(c).alias("distinct_values"),
+        F.min(c).cast("string").alias("min_value"),
+        F.max(c).cast("string").alias("max_value"),
+    ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "rows_total", "nulls",
+             "distinct_values", "min_value", "max_value")
+
+
 def _profile_one(df: DataFrame, table: str) -> DataFrame:
-    """One aggregation pass over a table producing one profile row per column."""
-    columns = SCHEMAS[table].fieldNames()
-    aggs = [F.count(F.lit(1)).alias("rows_total")]
-    for c in columns:
-        aggs += [
-            F.count(F.col(c)).alias(f"{c}__filled"),
-            F.count_distinct(F.col(c)).alias(f"{c}__distinct"),
-            F.min(F.col(c)).cast("string").alias(f"{c}__min"),
-            F.max(F.col(c)).cast("string").alias(f"{c}__max"),
-        ]
-    wide = df.select(columns).agg(*aggs)
-    per_column = F.explode(F.array(*[
-        F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                 (F.col("rows_total") - F.col(f"{c}__filled")).alias("nulls"),
-                 F.col(f"{c}__distinct").alias("distinct_values"),
-                 F.col(f"{c}__min").alias("min_value"), F.col(f"{c}__max").alias("max_value"))
-        for c in columns
-    ])).alias("p")
-    return wide.select("rows_total", per_column).select(
-        "p.table_name", "p.column_name", "rows_total", "p.nulls", "p.distinct_values", "p.min_value", "p.max_value")
+    """Profile rows of every declared column of a table."""
+    parts = [_profile_column(df, table, c) for c in SCHEMAS[table].fieldNames()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def history_table_profile(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
