@@ -133,20 +133,25 @@ def feed_batch_quality(feed: DataFrame) -> DataFrame:
     stored = feed.groupBy("batch_id").agg(
         F.count_distinct("received_at").alias("deliveries"), F.count(F.lit(1)).alias("stored_rows"),
         F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
-    lines = validate_purchase_lines(feed).select("batch_id", "reason", "order_date_value")
-    judged = (
-        lines.join(stored.select("batch_id", "first_received"), "batch_id")
-        .groupBy("batch_id")
-        .agg(F.count(F.lit(1)).alias("lines"),
-             F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("valid_lines"),
-             F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("invalid_lines"),
-             F.count(F.when(F.col("reason").isNull()
-                            & (F.col("order_date_value") < utc_day(F.col("first_received"))), F.lit(1)))
-             .alias("late_lines"))
+    validated = validate_purchase_lines(feed)
+    outcomes = validated.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("valid_lines"),
+        F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("invalid_lines"))
+    # Valid lines are counted per (file, order day) before meeting the file's
+    # arrival day, so one huge file never gathers its lines in one task.
+    valid_days = (validated.where(F.col("reason").isNull())
+                  .groupBy("batch_id", "order_date_value").agg(F.count(F.lit(1)).alias("n")))
+    late = (valid_days.join(stored.select("batch_id", "first_received"), "batch_id")
+            .groupBy("batch_id")
+            .agg(F.sum(F.when(F.col("order_date_value") < utc_day(F.col("first_received")), F.col("n"))
+                       .otherwise(F.lit(0))).alias("late_lines")))
+    return (
+        stored.join(outcomes, "batch_id").join(late, "batch_id", "left")
+        .select("batch_id", "deliveries", "stored_rows", "lines", "valid_lines", "invalid_lines",
+                F.coalesce(F.col("late_lines"), F.lit(0)).cast("long").alias("late_lines"),
+                "first_received", "last_received")
     )
-    return stored.join(judged, "batch_id").select(
-        "batch_id", "deliveries", "stored_rows", "lines", "valid_lines", "invalid_lines", "late_lines",
-        "first_received", "last_received")
 
 
 # Jobs over a data folder.  Stores live under the session's checkpoint folder.
