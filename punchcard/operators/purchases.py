@@ -262,3 +262,24 @@ def customer_summary(purchases: DataFrame, menu: DataFrame, members: DataFrame,
         .select("customer_id", "purchases", "spend", "visit_days", "first_order", "last_order",
                 F.coalesce(F.col("is_member"), F.lit(False)).alias("is_member"), "join_date", "points")
     )
+
+
+def visit_gap_distribution(purchases: DataFrame, walk_in_ids: tuple[str, ...] = ("WALKIN",)) -> DataFrame:
+    """How often card holders came back after each number of days since their previous visit day.
+
+    Visits are distinct (customer, day) pairs; the walk-in id is left out
+    because it stands for many people.  The previous-visit lookup is a window
+    over one row per customer and day, so it is bounded by the calendar.
+    Columns: gap_days, returns, customers.
+    """
+    keep = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    if walk_in_ids:
+        keep = keep & ~F.col("customer_id").isin(*walk_in_ids)
+    days = purchases.where(keep).select("customer_id", "order_date").distinct()
+    previous = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    return (
+        days.withColumn("gap_days", F.datediff(F.col("order_date"), previous))
+        .where(F.col("gap_days").isNotNull())
+        .groupBy("gap_days")
+        .agg(F.count(F.lit(1)).alias("returns"), F.count_distinct("customer_id").alias("customers"))
+    )

@@ -271,3 +271,8 @@ def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units forecast per menu product after the history ends."""
     h = _history(spark, data_dir)
     return modeling.product_demand_forecast(h.purchases, h.menu)
+
+
+def visit_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns per number of days since the previous visit."""
+    return purchases.visit_gap_distribution(_history(spark, data_dir).purchases)
