@@ -112,11 +112,17 @@ def rank_member_sales(purchases: DataFrame, members: DataFrame, menu: DataFrame)
     Columns: customer_id, order_date, product_name, price, member_flag, ranking.
     """
     flagged = flag_member_sales(purchases, members, menu)
-    ranks = member_sale_ranks(flagged)
-    return (
-        flagged.join(ranks, ["customer_id", "order_date", "member_flag"], "left")
-        .select("customer_id", "order_date", "product_name", "price", "member_flag", "ranking")
+    columns = ["customer_id", "order_date", "product_name", "price", "member_flag", "ranking"]
+    is_member_sale = F.col("member_flag") == "Y"
+    ranked = (
+        flagged.where(is_member_sale)
+        .join(member_sale_ranks(flagged).drop("member_flag"), ["customer_id", "order_date"])
+        .select(*columns)
     )
+    # Non-member rows (walk-ins among them) take no part in the ranking and
+    # pass through without a shuffle.
+    unranked = flagged.where(~is_member_sale).withColumn("ranking", F.lit(None).cast("int")).select(*columns)
+    return ranked.unionByName(unranked)
 
 
 def pre_post_join_spend(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:

@@ -45,16 +45,23 @@ def behaviour_features(priced: DataFrame, as_of: Column | None = None) -> DataFr
 
     ``priced`` has customer_id, order_date, product_id and unit_price.
     ``as_of`` (a column or literal date) is the day recency is measured from;
-    by default the customer's own last day (recency 0).
+    by default the customer's own last day (recency 0).  Purchases are first
+    reduced to one row per customer and day and, separately, per customer and
+    product, so both distinct counts are plain counts over small inputs.
     """
-    agg = priced.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.coalesce(F.sum("unit_price"), F.lit(0)).alias("spend"),
-        F.count_distinct("order_date").alias("visit_days"),
-        F.count_distinct("product_id").alias("distinct_products"),
+    days = priced.groupBy("customer_id", "order_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("unit_price").alias("day_spend"))
+    per_day = days.groupBy("customer_id").agg(
+        F.sum("n").alias("purchases"),
+        F.coalesce(F.sum("day_spend"), F.lit(0)).alias("spend"),
+        F.count(F.lit(1)).alias("visit_days"),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
     )
+    products = (priced.where(F.col("product_id").isNotNull()).select("customer_id", "product_id").distinct()
+                .groupBy("customer_id").agg(F.count(F.lit(1)).alias("distinct_products")))
+    agg = per_day.join(products, "customer_id", "left").withColumn(
+        "distinct_products", F.coalesce(F.col("distinct_products"), F.lit(0)))
     last = F.col("last_order")
     anchor = as_of if as_of is not None else last
     return agg.select(
