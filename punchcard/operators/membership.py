@@ -282,3 +282,29 @@ __all__ = [
     "member_sale_ranks", "members_without_purchases", "new_vs_returning_daily", "pre_membership_totals",
     "pre_post_join_spend", "rank_member_sales", "welcome_week_sales",
 ]
+
+
+def cohort_retention(members: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Share of each join-month cohort still buying in each calendar month since joining.
+
+    Enrollments are distinct (customer_id, join_date) pairs with both values;
+    a customer belongs to the cohort of each of its enrollments.  For every
+    month from the join month on with at least one purchase on or after the
+    join day, ``active`` counts the cohort's distinct customers who bought that
+    month and ``retention`` divides it by the cohort's distinct customers.
+    Columns: cohort, months_since, cohort_customers, active, retention.
+    """
+    enrolled = enrollments(members).withColumn("cohort", month_start(F.col("join_date")))
+    sizes = enrolled.groupBy("cohort").agg(F.count_distinct("customer_id").alias("cohort_customers"))
+    od, jd = F.col("order_date"), F.col("join_date")
+    active = (
+        enrolled.join(customer_days(purchases).select("customer_id", "order_date"), "customer_id")
+        .where(od >= jd)
+        .groupBy("cohort", months_since(jd, od).alias("months_since"))
+        .agg(F.count_distinct("customer_id").alias("active"))
+    )
+    return (
+        active.join(sizes, "cohort")
+        .select("cohort", "months_since", "cohort_customers", "active",
+                (F.col("active") / F.col("cohort_customers")).alias("retention"))
+    )

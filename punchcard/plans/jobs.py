@@ -276,3 +276,9 @@ def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns per number of days since the previous visit."""
     return purchases.visit_gap_distribution(_history(spark, data_dir).purchases)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each join-month cohort buying in each month since joining."""
+    h = _history(spark, data_dir)
+    return membership.cohort_retention(h.members, h.purchases)
