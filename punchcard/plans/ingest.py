@@ -10,6 +10,7 @@ a restart after a failure never appends a line twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,6 +103,20 @@ def rejected_members(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNotNull()).select(*LINE_KEY, "received_at", *MEMBER_FIELDS, "reason")
 
 
+def _write_split(lines: DataFrame, *writers) -> None:
+    """Run several writes over the same new lines, validating them only once.
+
+    The lines are kept (memory, spilling to disk) for the duration of the
+    writes; a lost executor's share is recomputed from the feed files.
+    """
+    lines.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for write in writers:
+            write(lines)
+    finally:
+        lines.unpersist()
+
+
 def load_purchase_lines(feed: DataFrame, store: Store) -> None:
     """Validate feed rows and append new valid lines and new rejects to the store.
 
@@ -111,15 +126,15 @@ def load_purchase_lines(feed: DataFrame, store: Store) -> None:
     idempotent on its own, so any crash is repaired by running the load again.
     """
     fresh = store.undecided(validate_purchase_lines(feed), "loaded_purchases", "purchase_quarantine")
-    store.append_new(rejected_purchases(fresh), "purchase_quarantine")
-    store.append_new(accepted_purchases(fresh), "loaded_purchases")
+    _write_split(fresh, lambda lines: store.append_new(rejected_purchases(lines), "purchase_quarantine"),
+                 lambda lines: store.append_new(accepted_purchases(lines), "loaded_purchases"))
 
 
 def load_member_lines(feed: DataFrame, store: Store) -> None:
     """Validate enrollment feed rows and append new valid lines and new rejects to the store."""
     fresh = store.undecided(validate_member_lines(feed), "loaded_members", "member_quarantine")
-    store.append_new(rejected_members(fresh), "member_quarantine")
-    store.append_new(accepted_members(fresh), "loaded_members")
+    _write_split(fresh, lambda lines: store.append_new(rejected_members(lines), "member_quarantine"),
+                 lambda lines: store.append_new(accepted_members(lines), "loaded_members"))
 
 
 def feed_batch_quality(feed: DataFrame) -> DataFrame:

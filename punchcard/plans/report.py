@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,18 +47,24 @@ def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
-def write_report(spark: SparkSession, history: History, root: str, run_id: str | None = None) -> DataFrame:
+def write_report(spark: SparkSession, history: History, root: str, run_id: str | None = None,
+                 parallelism: int = 4) -> DataFrame:
     """Write all twelve analyses as one report run and return (analysis, row_count).
 
     Each analysis is computed from the inputs on its own, and its row count is
     read back from the committed files, so it equals the analysis run alone.
     """
     run_id = run_id or new_run_id()
-    counts = []
-    for name, build in ANALYSES.items():
+
+    def write_one(name: str) -> tuple[str, int]:
         target = f"{root.rstrip('/')}/{name}/{RUN_COLUMN}={run_id}"
-        build(history).write.mode("errorifexists").parquet(target)
-        counts.append((name, spark.read.parquet(target).count()))
+        ANALYSES[name](history).write.mode("errorifexists").parquet(target)
+        return name, spark.read.parquet(target).count()
+
+    # The analyses are independent jobs; submitting a few at once keeps the
+    # cluster busy while small analyses finish their last stages.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        counts = list(pool.map(write_one, ANALYSES))
     return spark.createDataFrame(counts, "analysis string, row_count bigint")
 
 

@@ -12,6 +12,7 @@ from punchcard.sources.tables import inline_rows
 
 D = dt.date
 
+# Small restaurant tables made up for the test, with results worked out by hand.
 SEED_MENU = [(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12)]
 SEED_MEMBERS = [("A", "2021-01-07"), ("B", "2021-01-09")]
 SEED_SALES = [
@@ -21,7 +22,7 @@ SEED_SALES = [
     ("C", "2021-01-01", 3), ("C", "2021-01-01", 3), ("C", "2021-01-07", 3),
 ]
 
-# Product 99 is on no menu; H never buys; G has a NULL join date and a NULL order date.
+# Edge cases made up for the test.  Product 99 is on no menu; H never buys; G has a NULL join date and a NULL order date.
 EDGE_MENU = SEED_MENU
 EDGE_MEMBERS = [("D", "2021-01-10"), ("E", "2021-01-28"), ("G", None), ("H", "2021-01-05")]
 EDGE_SALES = [

@@ -20,6 +20,7 @@ from punchcard.sources.tables import (
 def test_text_rows_survive_cast_append_and_read_back(spark, scratch_dir):
     table = create_typed_table(spark, "loyalty_tables_test", "purchases", location=f"{scratch_dir}/purchases")
     assert scan_table(spark, table, "purchases").count() == 0
+    # Text rows made up for the test.
     rows = [("A", "2021-01-01", "1"), ("A", "2021-01-01", "1"), ("B", None, "2"), (None, "2021-02-28", None)]
     append_rows(inline_rows(spark, rows, "purchases"), table, "purchases")
     append_rows(inline_rows(spark, rows[:1], "purchases"), table, "purchases")
