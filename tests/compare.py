@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
@@ -44,7 +45,10 @@ def duckdb_rows(sql: str, folder: str, tables: Sequence[str] = FEED_AND_HISTORY_
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        path = f"{folder}/{t}.parquet"
+        if os.path.exists(path):
+            pattern = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{pattern}')")
     return con.execute(sql).fetchall()
 
 
