@@ -41,7 +41,7 @@ def _split_feed(spark, sf001, target):
 
 
 def _land(spark, target, i):
-    """Move one staged delivery into the landing folder as a single file."""
+    """Land one staged delivery in the watched folder as a single file (a hard link to the staged copy)."""
     src = f"{target}/staging/purchase_feed_{i:04d}"
     part = [f for f in os.listdir(src) if f.endswith(".parquet")][0]
     os.makedirs(f"{target}/landing", exist_ok=True)
@@ -96,3 +96,40 @@ def test_store_purchases_gain_exactly_the_loaded_lines(spark, sf001, scratch_dir
     loaded = store.table("loaded_purchases")
     assert store.purchases(history).count() == history.purchases.count() + loaded.count()
     assert store.purchases(history).exceptAll(history.purchases).count() == loaded.count()
+
+
+def test_running_spend_survives_restart_without_double_counting(spark, sf001, scratch_dir):
+    feed, n = _split_feed(spark, sf001, scratch_dir)
+    menu = History.read(spark, sf001).menu
+    store = Store(spark, f"{scratch_dir}/store")
+
+    def run_both():
+        st.await_all([st.start_purchase_ingest(st.feed_stream(spark, f"{scratch_dir}/landing", "purchase_feed", 3),
+                                               store)])
+        st.await_all([st.start_changelog(st.running_customer_spend(st.loaded_line_stream(store), menu), store,
+                                         "customer_spend")])
+
+    for i in range(n // 3):
+        _land(spark, scratch_dir, i)
+    run_both()
+    for i in range(n // 3, n):
+        _land(spark, scratch_dir, i)
+    run_both()
+    run_both()
+    got = Counter(tuple(r) for r in st.current_result(store, "customer_spend", ["customer_id"], st.SPEND_SCHEMA)
+                  .collect())
+    lines = ingest.accepted_purchases(ingest.validate_purchase_lines(feed))
+    want = Counter(tuple(r) for r in st.running_customer_spend(lines, menu).collect())
+    assert got == want
+
+
+def test_changelog_keeps_the_latest_row_per_key_across_replayed_epochs(spark, scratch_dir):
+    store = Store(spark, f"{scratch_dir}/store")
+    path = store.path("results/spend")
+    # Rows made up for the test: epoch 1 written twice (a replay), epoch 2 updates customer A.
+    first = spark.createDataFrame([("A", 1, 10), ("B", 2, 30)], st.SPEND_SCHEMA)
+    first.write.parquet(f"{path}/epoch=000000000001/attempt=aaa")
+    first.write.parquet(f"{path}/epoch=000000000001/attempt=bbb")
+    spark.createDataFrame([("A", 3, 45)], st.SPEND_SCHEMA).write.parquet(f"{path}/epoch=000000000002/attempt=ccc")
+    got = Counter(tuple(r) for r in st.current_result(store, "spend", ["customer_id"], st.SPEND_SCHEMA).collect())
+    assert got == Counter([("A", 3, 45), ("B", 2, 30)])
