@@ -37,12 +37,20 @@ def visit_days(purchases: DataFrame) -> DataFrame:
 def first_purchases(purchases: DataFrame) -> DataFrame:
     """Each customer's first purchase: lowest (order_date, product_id), NULLs first.
 
-    A minimum over a struct is a plain aggregate, so it is combined map-side
-    and needs neither a sort nor a window over a customer's purchases.
+    Purchases are first reduced per customer and day to the day's lowest
+    product id (a hash aggregation combined map-side; a NULL id sorts first).
+    The customer's first day is then the minimum of a (day, product) struct over
+    at most one row per day, so no window and no sort over a customer's
+    purchases is needed.
     """
+    id_type = purchases.schema["product_id"].dataType
+    day_first = F.when(F.col("has_null_product"), F.lit(None).cast(id_type)).otherwise(F.col("lowest_product"))
+    days = purchases.groupBy("customer_id", "order_date").agg(
+        F.min("product_id").alias("lowest_product"),
+        F.max(F.col("product_id").isNull()).alias("has_null_product"))
     return (
-        purchases.groupBy("customer_id")
-        .agg(F.min(F.struct("order_date", "product_id")).alias("first"))
+        days.groupBy("customer_id")
+        .agg(F.min(F.struct(F.col("order_date"), day_first.alias("product_id"))).alias("first"))
         .select("customer_id", F.col("first.product_id").alias("product_id"))
     )
 
