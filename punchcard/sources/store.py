@@ -25,6 +25,9 @@ from punchcard.sources.tables import MEMBERS_SCHEMA, PURCHASES_SCHEMA, History,
 
 LINE_KEY = ("batch_id", "line_no")
 
+# Version of the store's folder layout; a new layout starts in a new folder.
+STORE_LAYOUT = "v1"
+
 LOADED_PURCHASES_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("line_no", T.IntegerType()),
@@ -138,4 +141,4 @@ def store_for(spark: SparkSession, base: str, data_dir: str, job: str) -> Store:
     from different data folders never see each other's lines.
     """
     tag = hashlib.sha256(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return Store(spark, f"{base.rstrip('/')}/punchcard/{tag}/{job}")
+    return Store(spark, f"{base.rstrip('/')}/punchcard/{STORE_LAYOUT}/{tag}/{job}")

@@ -17,12 +17,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session; checkpoints go wherever the session's configuration names."""
     scratch = tempfile.mkdtemp(prefix="punchcard-tests-")
     session = build_session(
         master="local[4]", shuffle_partitions=8, app_name="punchcard-tests",
         extra={
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
-            "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             "spark.driver.memory": "4g",
         })
     session.sparkContext.setLogLevel("ERROR")
