@@ -86,22 +86,55 @@ def start_changelog(aggregated: DataFrame, store: Store, name: str, available_no
     return _run(query, store.path(f"_checkpoints/{name}"), available_now)
 
 
+def _log_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType()),
+                                               T.StructField("attempt", T.StringType())])
+
+
+def _latest_per_key(rows: DataFrame, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    values = [f.name for f in schema.fields if f.name not in keys]
+    return (
+        rows.groupBy(*keys)
+        .agg(F.max_by(F.struct(*values), F.struct("epoch", "attempt")).alias("v"))
+        .select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
+    )
+
+
 def current_result(store: Store, name: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Latest row per key of a changelog written by ``start_changelog``."""
+    """Latest row per key of a changelog written by ``start_changelog``.
+
+    When ``compact_changelog`` has written snapshots, the read starts from the
+    newest snapshot and only the epochs after it, so its cost stays bounded by
+    the result size plus the recent changes.
+    """
     spark = store.spark
     path = store.path(f"results/{name}")
-    log_schema = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType()),
-                                                     T.StructField("attempt", T.StringType())])
     try:
-        log = spark.read.schema(log_schema).parquet(path)
+        log = spark.read.schema(_log_schema(schema)).parquet(path)
     except Exception:
         return spark.createDataFrame([], schema)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    return (
-        log.groupBy(*keys)
-        .agg(F.max_by(F.struct(*values), F.struct("epoch", "attempt")).alias("v"))
-        .select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
-    )
+    try:
+        snapshots = spark.read.schema(_log_schema(schema)).parquet(store.path(f"snapshots/{name}"))
+    except Exception:
+        return _latest_per_key(log, keys, schema)
+    since = snapshots.select(F.max("epoch")).scalar()
+    recent = log.where(F.col("epoch") > since).unionByName(snapshots.where(F.col("epoch") == since))
+    return _latest_per_key(recent, keys, schema)
+
+
+def compact_changelog(store: Store, name: str, keys: Sequence[str], schema: T.StructType) -> None:
+    """Write the current result as a snapshot at the newest epoch; nothing is removed.
+
+    Run it while the stream is stopped, or at any time: a snapshot only
+    summarises epochs that are already committed.
+    """
+    spark = store.spark
+    log = spark.read.schema(_log_schema(schema)).parquet(store.path(f"results/{name}"))
+    newest = log.agg(F.max("epoch")).first()[0]
+    if newest is None:
+        return
+    target = f"{store.path(f'snapshots/{name}')}/epoch={newest:012d}/attempt=snapshot-{uuid.uuid4().hex}"
+    current_result(store, name, keys, schema).write.parquet(target)
 
 
 def start_file_sink(rows: DataFrame, store: Store, name: str, available_now: bool = True):

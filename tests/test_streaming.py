@@ -133,3 +133,18 @@ def test_changelog_keeps_the_latest_row_per_key_across_replayed_epochs(spark, sc
     spark.createDataFrame([("A", 3, 45)], st.SPEND_SCHEMA).write.parquet(f"{path}/epoch=000000000002/attempt=ccc")
     got = Counter(tuple(r) for r in st.current_result(store, "spend", ["customer_id"], st.SPEND_SCHEMA).collect())
     assert got == Counter([("A", 3, 45), ("B", 2, 30)])
+
+
+def test_compacted_changelog_reads_the_same_result(spark, scratch_dir):
+    store = Store(spark, f"{scratch_dir}/store")
+    path = store.path("results/spend")
+    # Rows made up for the test.
+    spark.createDataFrame([("A", 1, 10), ("B", 2, 30)], st.SPEND_SCHEMA).write.parquet(
+        f"{path}/epoch=000000000001/attempt=aaa")
+    spark.createDataFrame([("A", 3, 45)], st.SPEND_SCHEMA).write.parquet(f"{path}/epoch=000000000002/attempt=bbb")
+    before = Counter(tuple(r) for r in st.current_result(store, "spend", ["customer_id"], st.SPEND_SCHEMA).collect())
+    st.compact_changelog(store, "spend", ["customer_id"], st.SPEND_SCHEMA)
+    spark.createDataFrame([("C", 1, 5)], st.SPEND_SCHEMA).write.parquet(f"{path}/epoch=000000000003/attempt=ccc")
+    after = Counter(tuple(r) for r in st.current_result(store, "spend", ["customer_id"], st.SPEND_SCHEMA).collect())
+    assert before == Counter([("A", 3, 45), ("B", 2, 30)])
+    assert after == before + Counter([("C", 1, 5)])
