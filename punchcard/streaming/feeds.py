@@ -137,6 +137,23 @@ def compact_changelog(store: Store, name: str, keys: Sequence[str], schema: T.St
     current_result(store, name, keys, schema).write.parquet(target)
 
 
+def compact_when_long(store: Store, name: str, keys: Sequence[str], schema: T.StructType, every: int = 100) -> None:
+    """Take a snapshot once ``every`` epochs have been written since the last one."""
+    spark = store.spark
+    try:
+        log = spark.read.schema(_log_schema(schema)).parquet(store.path(f"results/{name}"))
+    except Exception:
+        return
+    try:
+        since = (spark.read.schema(_log_schema(schema)).parquet(store.path(f"snapshots/{name}"))
+                 .agg(F.max("epoch")).first()[0])
+    except Exception:
+        since = -1
+    pending = log.where(F.col("epoch") > since).select("epoch").distinct().count()
+    if pending >= every:
+        compact_changelog(store, name, keys, schema)
+
+
 def start_file_sink(rows: DataFrame, store: Store, name: str, available_now: bool = True):
     """Append a row-level stream to an exactly-once Parquet file sink."""
     query = rows.writeStream.outputMode("append").format("parquet").option("path", store.path(f"results/{name}"))

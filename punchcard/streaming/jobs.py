@@ -45,6 +45,7 @@ def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     menu = History.read(spark, data_dir).menu
     st.run_stage(lambda: st.start_changelog(
         st.running_customer_spend(st.loaded_line_stream(store), menu), store, "customer_spend"))
+    st.compact_when_long(store, "customer_spend", ["customer_id"], st.SPEND_SCHEMA)
     return st.current_result(store, "customer_spend", ["customer_id"], st.SPEND_SCHEMA)
 
 
@@ -55,6 +56,7 @@ def stream_loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
     menu = History.read(spark, data_dir).menu
     st.run_stage(lambda: st.start_changelog(
         st.running_loyalty_points(st.loaded_line_stream(store), menu), store, "loyalty_points"))
+    st.compact_when_long(store, "loyalty_points", ["customer_id"], st.POINTS_SCHEMA)
     return st.current_result(store, "loyalty_points", ["customer_id"], st.POINTS_SCHEMA)
 
 
@@ -65,6 +67,7 @@ def stream_promotion_points(spark: SparkSession, data_dir: str) -> DataFrame:
     h = History.read(spark, data_dir)
     st.run_stage(lambda: st.start_changelog(
         st.running_promotion_points(st.loaded_line_stream(store), h.members, h.menu), store, "promotion_points"))
+    st.compact_when_long(store, "promotion_points", ["customer_id"], st.POINTS_SCHEMA)
     return st.current_result(store, "promotion_points", ["customer_id"], st.POINTS_SCHEMA)
 
 
@@ -78,8 +81,9 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, allowed_days: int =
         st.start_changelog(st.running_day_customer_revenue(timely, menu), store, "day_customer_revenue"),
         st.start_file_sink(late, store, "late_lines"),
     ])
-    return st.daily_revenue_report(
-        st.current_result(store, "day_customer_revenue", ["order_date", "customer_id"], st.DAY_CUSTOMER_SCHEMA))
+    keys = ["order_date", "customer_id"]
+    st.compact_when_long(store, "day_customer_revenue", keys, st.DAY_CUSTOMER_SCHEMA)
+    return st.daily_revenue_report(st.current_result(store, "day_customer_revenue", keys, st.DAY_CUSTOMER_SCHEMA))
 
 
 def stream_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:

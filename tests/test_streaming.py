@@ -148,3 +148,18 @@ def test_compacted_changelog_reads_the_same_result(spark, scratch_dir):
     after = Counter(tuple(r) for r in st.current_result(store, "spend", ["customer_id"], st.SPEND_SCHEMA).collect())
     assert before == Counter([("A", 3, 45), ("B", 2, 30)])
     assert after == before + Counter([("C", 1, 5)])
+
+
+def test_long_changelogs_get_a_snapshot(spark, scratch_dir):
+    store = Store(spark, f"{scratch_dir}/store")
+    path = store.path("results/points")
+    # Rows made up for the test: three epochs, one key updated in each.
+    for epoch, points_now in ((1, 10), (2, 20), (3, 35)):
+        spark.createDataFrame([("A", points_now)], st.POINTS_SCHEMA).write.parquet(
+            f"{path}/epoch={epoch:012d}/attempt=a")
+    st.compact_when_long(store, "points", ["customer_id"], st.POINTS_SCHEMA, every=5)
+    assert not os.path.exists(store.path("snapshots/points"))
+    st.compact_when_long(store, "points", ["customer_id"], st.POINTS_SCHEMA, every=3)
+    assert os.path.exists(store.path("snapshots/points"))
+    got = [tuple(r) for r in st.current_result(store, "points", ["customer_id"], st.POINTS_SCHEMA).collect()]
+    assert got == [("A", 35)]
