@@ -29,7 +29,7 @@ def available_jobs() -> dict[str, object]:
             params = list(getattr(fn, "__code__").co_varnames[:fn.__code__.co_argcount])
             if params[:2] == ["spark", "data_dir"] and fn.__annotations__.get("return") == "DataFrame":
                 found[name] = fn
-    found["feed_batch_quality"] = ingest.purchase_feed_quality
+    found["feed_batch_quality"] = found.pop("purchase_feed_quality")
     return dict(sorted(found.items()))
 
 
