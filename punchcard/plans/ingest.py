@@ -122,19 +122,21 @@ def load_purchase_lines(feed: DataFrame, store: Store) -> None:
 
     A line already loaded or quarantined by an earlier run is decided and
     skipped, so a later copy can never move a line from one table to the
-    other.  Quarantine is written first, then purchases; each append is
-    idempotent on its own, so any crash is repaired by running the load again.
+    other.  Quarantine is written first, then purchases.  Each write commits
+    whole lines with their identity, so after a crash between or during the
+    writes, running the load again finds the committed lines decided and
+    appends only the rest.
     """
     fresh = store.undecided(validate_purchase_lines(feed), "loaded_purchases", "purchase_quarantine")
-    _write_split(fresh, lambda lines: store.append_new(rejected_purchases(lines), "purchase_quarantine"),
-                 lambda lines: store.append_new(accepted_purchases(lines), "loaded_purchases"))
+    _write_split(fresh, lambda lines: store.append(rejected_purchases(lines), "purchase_quarantine"),
+                 lambda lines: store.append(accepted_purchases(lines), "loaded_purchases"))
 
 
 def load_member_lines(feed: DataFrame, store: Store) -> None:
     """Validate enrollment feed rows and append new valid lines and new rejects to the store."""
     fresh = store.undecided(validate_member_lines(feed), "loaded_members", "member_quarantine")
-    _write_split(fresh, lambda lines: store.append_new(rejected_members(lines), "member_quarantine"),
-                 lambda lines: store.append_new(accepted_members(lines), "loaded_members"))
+    _write_split(fresh, lambda lines: store.append(rejected_members(lines), "member_quarantine"),
+                 lambda lines: store.append(accepted_members(lines), "loaded_members"))
 
 
 def feed_batch_quality(feed: DataFrame) -> DataFrame:

@@ -101,8 +101,12 @@ class Store:
         idempotent: running it again, or after a crash, adds nothing twice.
         Only the key columns of the stored table are read.
         """
-        fresh = rows.join(self.keys(table, key), list(key), "left_anti")
-        conform(fresh, STORE_TABLES[table]).write.mode("append").parquet(self.path(table))
+        self.append(rows.join(self.keys(table, key), list(key), "left_anti"), table)
+
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Append rows already known to be new (see ``undecided``) in one Spark write."""
+        self.ensure(table)
+        conform(rows, STORE_TABLES[table]).write.mode("append").parquet(self.path(table))
 
     def keys(self, table: str, key: Sequence[str] = LINE_KEY) -> DataFrame:
         """The key columns of a store table (only those columns are read)."""
