@@ -16,12 +16,17 @@ from punchcard.sources.tables import History
 from punchcard.streaming import feeds as st
 
 
+# Delivery files per micro-batch: a backlog is worked off in bounded batches.
+FILES_PER_BATCH = 256
+
+
 def _store(spark: SparkSession, data_dir: str, job: str) -> Store:
     return store_for(spark, checkpoint_root(spark), data_dir, job)
 
 
 def _ingest_purchases(spark: SparkSession, data_dir: str, store: Store) -> None:
-    st.run_stage(lambda: st.start_purchase_ingest(st.feed_stream(spark, data_dir, "purchase_feed"), store))
+    stream = st.feed_stream(spark, data_dir, "purchase_feed", FILES_PER_BATCH)
+    st.run_stage(lambda: st.start_purchase_ingest(stream, store))
 
 
 def stream_load_purchase_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +39,8 @@ def stream_load_purchase_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_member_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the enrollment feed into the store; returns the loaded lines."""
     store = _store(spark, data_dir, "stream_load_member_feed")
-    st.run_stage(lambda: st.start_member_ingest(st.feed_stream(spark, data_dir, "member_feed"), store))
+    stream = st.feed_stream(spark, data_dir, "member_feed", FILES_PER_BATCH)
+    st.run_stage(lambda: st.start_member_ingest(stream, store))
     return store.table("loaded_members")
 
 
