@@ -64,10 +64,12 @@ def start_member_ingest(stream: DataFrame, store: Store, available_now: bool = T
     return _run(stream.writeStream.foreachBatch(load), store.path("_checkpoints/member_ingest"), available_now)
 
 
-def loaded_line_stream(store: Store) -> DataFrame:
+def loaded_line_stream(store: Store, max_files_per_trigger: int = 1024) -> DataFrame:
     """The store's loaded purchase lines as a stream; every line appears exactly once."""
     store.ensure("loaded_purchases")
-    return store.spark.readStream.schema(LOADED_PURCHASES_SCHEMA).parquet(store.path("loaded_purchases"))
+    return (store.spark.readStream.schema(LOADED_PURCHASES_SCHEMA)
+            .option("maxFilesPerTrigger", str(max_files_per_trigger))
+            .parquet(store.path("loaded_purchases")))
 
 
 def start_changelog(aggregated: DataFrame, store: Store, name: str, available_now: bool = True):
