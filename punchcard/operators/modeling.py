@@ -201,15 +201,24 @@ def daily_product_units(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
-def history_end(daily: DataFrame, min_share_of_median: float = 0.1) -> Column:
-    """Last day whose total units reach a share of the median day, as a scalar column.
-
-    Sporadic mistyped dates far in the future carry a handful of units and do
-    not count as the end of the history.
+def history_end(daily: DataFrame, max_gap_days: int = 30) -> Column:
+    """Last day of the main body of the history, as a scalar column.
+
+    Order days are split into runs wherever more than ``max_gap_days`` pass
+    without a sale; the run holding the most units is the history, and its last
+    day is the end.  A mistyped date years away forms a tiny run of its own and
+    does not move the end.  The running split works over one row per calendar
+    day, so it stays small whatever the volume.
     """
     totals = daily.groupBy("order_date").agg(F.sum("units").alias("units"))
-    median = totals.select(F.percentile_approx("units", 0.5)).scalar()
-    return totals.where(F.col("units") >= F.lit(median) * min_share_of_median).select(F.max("order_date")).scalar()
+    by_day = Window.orderBy("order_date")
+    gap = F.datediff(F.col("order_date"), F.lag("order_date").over(by_day))
+    runs = (
+        totals.withColumn("new_run", F.when(gap > max_gap_days, 1).otherwise(0))
+        .withColumn("run", F.sum("new_run").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("run").agg(F.sum("units").alias("units"), F.max("order_date").alias("last_day"))
+    )
+    return runs.orderBy(F.desc("units"), F.desc("last_day")).limit(1).select("last_day").scalar()
 
 
 def product_demand_forecast(purchases: DataFrame, menu: DataFrame, horizon: int = 14, window_days: int = 56,

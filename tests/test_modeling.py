@@ -57,3 +57,16 @@ def test_forecast_beats_zero_and_long_run_mean_on_held_out_days(history):
     assert errors["model"] < errors["zero"]
     assert errors["model"] <= errors["mean"] * 1.05
     assert fc.select("product_id").distinct().count() * horizon == fc.count()
+
+
+def test_forecast_starts_after_the_real_history_despite_mistyped_dates(spark):
+    from punchcard.sources.tables import inline_rows
+    # Rows made up for the test: steady daily sales in January 2023, two stray far-future dates.
+    rows = [("C1", f"2023-01-{d:02d}", 1) for d in range(1, 32) for _ in range(5)]
+    rows += [("C1", "2032-05-05", 1), ("C2", "2031-01-01", 1)]
+    sales = inline_rows(spark, rows, "purchases")
+    menu = inline_rows(spark, [(1, "sushi", 10)], "menu")
+    fc = modeling.product_demand_forecast(sales, menu, horizon=3, window_days=28)
+    got = sorted((r.forecast_date, round(r.units_forecast, 6)) for r in fc.collect())
+    assert [d for d, _ in got] == [dt.date(2023, 2, 1), dt.date(2023, 2, 2), dt.date(2023, 2, 3)]
+    assert all(abs(u - 5.0) < 1e-6 for _, u in got)
