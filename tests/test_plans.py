@@ -20,6 +20,7 @@ BATCH_JOBS = [
     "monthly_points_statement", "product_points", "orphan_purchases", "duplicate_menu_ids",
     "duplicate_member_ids", "identical_purchase_groups", "near_duplicate_customer_ids",
     "approx_daily_distinct_customers", "approx_product_reach", "approx_spend_percentiles", "approx_top_products",
+    "visit_gap_distribution", "cohort_retention", "product_demand_forecast",
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
