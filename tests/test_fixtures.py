@@ -221,3 +221,22 @@ def test_empty_tables(spark):
                membership.rank_member_sales(s, b, m), points.promotion_points(s, b, m),
                membership.first_purchase_after_joining(s, b)):
         assert df.count() == 0
+
+
+def test_edge_welcome_week_sales(edge):
+    s, m, b = edge
+    assert bag(membership.welcome_week_sales(b, s, m)) == Counter([
+        ("D", D(2021, 1, 10), 3, 39), ("E", D(2021, 1, 28), 2, 25), ("H", D(2021, 1, 5), 0, None)])
+
+
+def test_edge_join_boundary_purchases(edge):
+    s, _, b = edge
+    assert bag(membership.join_boundary_purchases(b, s)) == Counter([
+        ("D", D(2021, 1, 10), D(2021, 1, 9), 2, 2, D(2021, 1, 16), 1),
+        ("E", D(2021, 1, 28), D(2021, 1, 20), 1, 0, D(2021, 1, 31), 1),
+        ("H", D(2021, 1, 5), None, 0, 0, None, 0)])
+
+
+def test_edge_members_without_purchases(edge):
+    s, _, b = edge
+    assert bag(membership.members_without_purchases(b, s)) == Counter([("H", 1, D(2021, 1, 5))])
