@@ -240,3 +240,16 @@ def test_edge_join_boundary_purchases(edge):
 def test_edge_members_without_purchases(edge):
     s, _, b = edge
     assert bag(membership.members_without_purchases(b, s)) == Counter([("H", 1, D(2021, 1, 5))])
+
+
+def test_edge_pre_post_join_spend(edge):
+    s, m, b = edge
+    assert bag(membership.pre_post_join_spend(s, b, m)) == Counter([
+        ("D", 2, 30, 4, 51), ("E", 1, None, 2, 25), ("G", 2, 22, 0, None)])
+
+
+def test_edge_enrollments_and_cohorts(edge):
+    s, m, b = edge
+    assert bag(membership.enrollments_by_month(b, s)) == Counter([(D(2021, 1, 1), 3, 3, 2)])
+    assert bag(membership.cohort_spend(b, s, m)) == Counter([
+        (D(2021, 1, 1), 0, 2, 5, 66), (D(2021, 1, 1), 1, 1, 1, 10)])
