@@ -253,3 +253,15 @@ def test_edge_enrollments_and_cohorts(edge):
     assert bag(membership.enrollments_by_month(b, s)) == Counter([(D(2021, 1, 1), 3, 3, 2)])
     assert bag(membership.cohort_spend(b, s, m)) == Counter([
         (D(2021, 1, 1), 0, 2, 5, 66), (D(2021, 1, 1), 1, 1, 1, 10)])
+
+
+def test_seed_points_ledger_and_monthly_statement(seed):
+    s, m, b = seed
+    ledger = points.points_ledger(s, b, m).select("customer_id", "order_date", "in_welcome_week",
+                                                  "is_bonus_product", "points")
+    assert bag(ledger.where("customer_id = 'B'")) == Counter([
+        ("B", D(2021, 1, 1), False, False, 150), ("B", D(2021, 1, 2), False, False, 150),
+        ("B", D(2021, 1, 4), False, True, 200), ("B", D(2021, 1, 11), True, True, 200),
+        ("B", D(2021, 1, 16), False, False, 120)])
+    assert bag(points.monthly_points_statement(s, b, m)) == Counter([
+        ("A", D(2021, 1, 1), 1370, 1370), ("B", D(2021, 1, 1), 820, 820), ("B", D(2021, 2, 1), 120, 940)])
