@@ -61,3 +61,15 @@ def test_batch_quality_counts_lines_deliveries_and_late_lines(spark):
     assert first.late_lines == 2
     assert (first.first_received, first.last_received) == (T1, T2)
     assert (rows[2].lines, rows[2].valid_lines, rows[2].late_lines) == (1, 0, 0)
+
+
+def test_enrollment_lines(spark):
+    from punchcard.sources.feeds import MEMBER_FEED_SCHEMA
+    # Enrollment lines made up for the test.
+    lines = [(7, 1, " C000000001 ", "2024-01-31", T1), (7, 2, "C000000002", "2023-02-29", T1),
+             (7, 3, "", "2024-01-31", T1), (7, 1, " C000000001 ", "2024-01-31", T2)]
+    validated = ingest.validate_member_lines(spark.createDataFrame(lines, MEMBER_FEED_SCHEMA))
+    assert [tuple(r) for r in ingest.accepted_members(validated).collect()] == [
+        (7, 1, "C000000001", dt.date(2024, 1, 31), T1)]
+    assert sorted((r.line_no, r.reason) for r in ingest.rejected_members(validated).collect()) == [
+        (2, "join_date"), (3, "customer_id")]
