@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchcard.llm import (bpe, compression_quality, mixing, pseudonyms, quality_rules, sentence_spans, toxicity,
-                           url_filter)
+from punchcard.llm import (bpe, compression_quality, mixing, near_duplicates, pseudonyms, quality_rules,
+                           sentence_spans, toxicity, url_filter)
+from punchcard.llm import nearest_vectors as nearest
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -108,3 +109,13 @@ URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/":
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block the URL of every page."""
     return url_filter.judge_urls(_read(spark, data_dir, "pages"), URL_RULES)
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near duplicates and number of links of every document."""
+    return near_duplicates.find_near_duplicates(_read(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector among all the others."""
+    return nearest.nearest_vectors(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
