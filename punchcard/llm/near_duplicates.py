@@ -98,16 +98,33 @@ def _paths(sets: DataFrame, runs: int, threshold: float) -> DataFrame:
     return sets.select("member", "tokens").mapInArrow(run, "path long, member long")
 
 
-def _split_paths(rows: DataFrame, threshold: float) -> DataFrame:
+def _split_buckets(rows: DataFrame, threshold: float, last: bool) -> DataFrame:
+    """Split large buckets by one more level, after comparing each with its first set (``pivot``).
+
+    Returns links with the first set (``path`` is null) and new paths.  Distance is
+    a metric: what resembles a set that is nearly equal to the first resembles
+    the first as well, and is linked with it.  So nearly equal sets are done
+    here, and a dense group does not grow with every level.  On the last level
+    sets share so many samples that all are linked.
+    """
+    linked = 2 * threshold - 1 - 4 * math.sqrt(threshold * (1 - threshold) / TOKENS)
+    done = (1 + threshold) / 2
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                tokens = np.stack([from_binary(x, np.uint16) for x in batch.column(2)])
-                origin, path = extend_paths(batch.column(0).to_numpy().view(np.uint64), tokens, threshold)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(path.view(np.int64)), pa.array(batch.column(1).to_numpy()[origin])], ["path", "member"])
+            if not len(batch):
+                continue
+            path, member, first = (batch.column(i).to_numpy() for i in range(3))
+            tokens, pivot = (np.stack([from_binary(x, np.uint16) for x in batch.column(i)]) for i in (3, 4))
+            alike = (tokens == pivot).mean(1)
+            link, stay = (alike >= linked) | last, np.flatnonzero((alike < done) & (not last))
+            origin, new = extend_paths(path[stay].view(np.uint64), tokens[stay], threshold)
+            yield pa.RecordBatch.from_arrays([
+                pa.concat_arrays([pa.nulls(int(link.sum()), pa.int64()), pa.array(new.view(np.int64))]),
+                pa.array(np.concatenate([member[link], member[stay][origin]])),
+                pa.array(np.concatenate([first[link], first[stay][origin]]))], ["path", "member", "first"])
 
-    return rows.select("path", "member", "tokens").mapInArrow(run, "path long, member long")
+    return rows.select("path", "member", "first", "tokens", "pivot").mapInArrow(run, "path long, member long, first long")
 
 
 def _first_reached(linked: np.ndarray) -> np.ndarray:
@@ -148,13 +165,13 @@ def link_by_paths(sets: DataFrame, threshold: float, recall: float) -> DataFrame
         found = _compare_buckets(small.groupBy("path").agg(
             F.collect_list(F.struct("member", "tokens")).alias("bucket")), least)
         links = found if links is None else links.union(found)
-        large = cut_lineage(paths.join(shared.where(F.col("n") > BUCKET), "path"))
-        if not large.head(1):
+        large = paths.join(shared.where(F.col("n") > BUCKET), "path").join(sets, "member").join(
+            sets.toDF("first", "pivot"), "first")
+        split = cut_lineage(_split_buckets(large, threshold, level == LAST_LEVEL))
+        links = links.union(split.where("path is null and member <> first").select("member", "first"))
+        paths = split.where("path is not null").select("path", "member")
+        if not paths.head(1):
             break
-        if level == LAST_LEVEL:
-            # Sets that share this many samples are nearly equal.
-            links = links.union(large.select("member", "first").where("member <> first"))
-        paths = _split_paths(large.join(sets, "member"), threshold)
     return links
 
 
