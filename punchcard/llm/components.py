@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write a result to the shared checkpoint folder and go on from there.
+    """Write a result once to a new folder in shared storage and go on from there.
 
-    The folder is that of ``spark.checkpoint.dir``; where a session names none,
-    as in local runs, one beside its warehouse is used.
+    A lost executor then costs no more than its own tasks.  The storage is that of
+    ``spark.checkpoint.dir``; where a session names none, as in local runs, it is
+    a folder beside the warehouse.
     """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(_checkpoint_folder(df.sparkSession))
-    return df.checkpoint()
-
-
-def _checkpoint_folder(spark: SparkSession) -> str:
-    named = spark.conf.get("spark.checkpoint.dir", None)
-    return named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}-checkpoints"
+    spark = df.sparkSession
+    shared = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}-steps"
+    folder = f"{shared.rstrip('/')}/step-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while (now := links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()) != before:
         both = links.union(links.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(lowest, "a").select("b", "low").where("b <> low")
         links, before = cut_lineage(smaller.union(lowest).toDF("a", "b").distinct()), now
