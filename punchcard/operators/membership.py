@@ -83,19 +83,27 @@ def flag_member_sales(purchases: DataFrame, members: DataFrame, menu: DataFrame)
     )
 
 
-def member_sale_ranks(flagged: DataFrame) -> DataFrame:
-    """Date rank of member sales per customer and day, from flagged sale rows.
-
-    The rank of a day is 1 plus the number of member ('Y') rows of the
-    customer on strictly earlier days, so same-day rows share a rank and the
-    next day skips past them (1, 1, 3).  Rows are first counted per customer
-    and day, so the running sum works over at most one row per calendar day.
+def member_sale_ranks(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
+    """Date rank of member sales per customer and day.
+
+    The rank of a day is 1 plus the number of member sale rows of the customer
+    on strictly earlier days, so same-day rows share a rank and the next day
+    skips past them (1, 1, 3).  Purchases are counted per customer and day
+    before they meet ``members``, so an id with a tenth of all purchases brings
+    one row per calendar day to that join.
     Columns: customer_id, order_date, member_flag ('Y'), ranking.
     """
-    y_days = (
-        flagged.where(F.col("member_flag") == "Y")
+    listed = menu.groupBy("product_id").agg(F.count(F.lit(1)).alias("menu_rows"))
+    days = (
+        purchases.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("units"))
+        .join(listed, "product_id", "left")
         .groupBy("customer_id", "order_date")
-        .agg(F.count(F.lit(1)).alias("y_rows"))
+        .agg(F.sum(F.col("units") * F.coalesce("menu_rows", F.lit(1))).alias("sale_rows"))
+    )
+    y_days = (
+        days.join(members.select("customer_id", "join_date"), "customer_id")
+        .where(F.col("order_date") >= F.col("join_date"))
+        .groupBy("customer_id", "order_date").agg(F.sum("sale_rows").alias("y_rows"))
     )
     earlier = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
     return y_days.select(
@@ -116,11 +124,10 @@ def rank_member_sales(purchases: DataFrame, members: DataFrame, menu: DataFrame)
     is_member_sale = F.col("member_flag") == "Y"
     ranked = (
         flagged.where(is_member_sale)
-        .join(member_sale_ranks(flagged).drop("member_flag"), ["customer_id", "order_date"])
+        .join(member_sale_ranks(purchases, members, menu).drop("member_flag"), ["customer_id", "order_date"])
         .select(*columns)
     )
-    # Non-member rows (walk-ins among them) take no part in the ranking and
-    # pass through without a shuffle.
+    # Non-member rows (walk-ins among them) take no part in the ranking.
     unranked = flagged.where(~is_member_sale).withColumn("ranking", F.lit(None).cast("int")).select(*columns)
     return ranked.unionByName(unranked)
 

@@ -103,12 +103,15 @@ def customer_segments(purchases: DataFrame, menu: DataFrame, members: DataFrame,
 
     Features are log-scaled where heavy-tailed, standardized, and clustered with
     k-means (k-means|| initialisation).  Recency counts days from the
-    customer's last purchase to the last purchase day seen in the data.
+    customer's last purchase to the end of the history; purchases dated later
+    are mistyped and left out.
     Columns: customer_id, segment, is_member, spend, visit_days, recency_days, items_per_visit.
     """
     holders = card_holder_purchases(purchases, walk_in_ids)
+    last_day = history_end(holders.where("order_date is not null").groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("units")))
+    holders = holders.where(F.col("order_date").isNull() | (F.col("order_date") <= last_day))
     priced = holders.join(unit_prices(menu), "product_id", "left")
-    last_day = holders.select(F.max("order_date")).scalar()
     features = behaviour_features(priced, F.lit(last_day)).join(_dish_shares(holders, top_dishes), "customer_id")
     membership = (members.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
                   .withColumn("is_member", F.lit(True)))
@@ -205,9 +208,10 @@ def history_end(daily: DataFrame, max_gap_days: int = 30) -> Column:
     """Last day of the main body of the history, as a scalar column.
 
     Order days are split into runs wherever more than ``max_gap_days`` pass
-    without a sale; the run holding the most units is the history, and its last
-    day is the end.  A mistyped date years away forms a tiny run of its own and
-    does not move the end.  The running split works over one row per calendar
+    without a sale, and the end is the last day of the latest run that holds at
+    least a hundredth of all units.  So a closure of some weeks does not end the
+    history, and a mistyped date years away, a tiny run of its own, does not
+    move the end.  The running split works over one row per calendar
     day, so it stays small whatever the volume.
     """
     totals = daily.groupBy("order_date").agg(F.sum("units").alias("units"))
@@ -218,7 +222,8 @@ def history_end(daily: DataFrame, max_gap_days: int = 30) -> Column:
         .withColumn("run", F.sum("new_run").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("run").agg(F.sum("units").alias("units"), F.max("order_date").alias("last_day"))
     )
-    return runs.orderBy(F.desc("units"), F.desc("last_day")).limit(1).select("last_day").scalar()
+    usual = F.col("units") >= 0.01 * F.sum("units").over(Window.partitionBy())
+    return runs.withColumn("usual", usual).where("usual").agg(F.max("last_day")).scalar()
 
 
 def product_demand_forecast(purchases: DataFrame, menu: DataFrame, horizon: int = 14, window_days: int = 56,

@@ -118,8 +118,13 @@ _EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 
 
 def normalized_id(customer_id) -> F.Column:
-    """An id with surrounding white space removed and letters upper-cased."""
-    return F.upper(F.regexp_replace(customer_id, _EDGE_SPACE, ""))
+    """An id with surrounding white space removed and letters upper-cased one by one.
+
+    A letter whose capital form is several letters stays as it is, so ids that
+    are spelled differently do not become equal.
+    """
+    letters = F.split(F.regexp_replace(customer_id, _EDGE_SPACE, ""), "")
+    return F.array_join(F.transform(letters, lambda c: F.when(F.length(F.upper(c)) == 1, F.upper(c)).otherwise(c)), "")
 
 
 def near_duplicate_customer_ids(purchases: DataFrame, members: DataFrame) -> DataFrame:

@@ -47,8 +47,8 @@ SCHEMAS: dict[str, T.StructType] = {
 def _coerce(column: str, data_type: T.DataType) -> Column:
     """Cast one column to its declared type.
 
-    Text dates must be written ``yyyy-MM-dd``; anything else raises under ANSI
-    mode, as a malformed literal should when typed rows are created.
+    Text dates should be written ``yyyy-MM-dd``.  Under ANSI mode text that is no
+    date raises; a year or a year and month alone mean their first day.
     """
     col = F.col(column)
     return col.cast(data_type).alias(column)
@@ -115,7 +115,8 @@ def create_typed_table(spark: SparkSession, database: str, name: str, location:
 
 def append_rows(df: DataFrame, table: str, name: str) -> None:
     """Append rows to a typed table by column name, keeping every duplicate."""
-    conform(df, SCHEMAS[name]).write.mode("append").insertInto(table)
+    # insertInto goes by position, so the columns take the table's own order.
+    conform(df, SCHEMAS[name]).select(*df.sparkSession.table(table).columns).write.mode("append").insertInto(table)
 
 
 def scan_table(spark: SparkSession, table: str, name: str) -> DataFrame:

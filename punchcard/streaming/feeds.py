@@ -22,6 +22,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,12 +37,24 @@ from punchcard.sources.store import LOADED_PURCHASES_SCHEMA, Store
 
 
 def feed_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the feed's Parquet files (``<name>*.parquet``) arriving in ``folder``."""
-    reader = (spark.readStream.schema(FEED_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """Stream the feed's Parquet data arriving in ``folder`` as ``<name>*.parquet``.
+
+    Each match may be one file or a folder of part files, whatever their names.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+
+
+def _read_written(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
+    """What a stream has written to ``path``, or None if it has written nothing yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def _run(query_builder, checkpoint: str, available_now: bool):
@@ -111,13 +124,11 @@ def current_result(store: Store, name: str, keys: Sequence[str], schema: T.Struc
     """
     spark = store.spark
     path = store.path(f"results/{name}")
-    try:
-        log = spark.read.schema(_log_schema(schema)).parquet(path)
-    except Exception:
+    log = _read_written(spark, _log_schema(schema), path)
+    if log is None:
         return spark.createDataFrame([], schema)
-    try:
-        snapshots = spark.read.schema(_log_schema(schema)).parquet(store.path(f"snapshots/{name}"))
-    except Exception:
+    snapshots = _read_written(spark, _log_schema(schema), store.path(f"snapshots/{name}"))
+    if snapshots is None:
         return _latest_per_key(log, keys, schema)
     since = snapshots.select(F.max("epoch")).scalar()
     recent = log.where(F.col("epoch") > since).unionByName(snapshots.where(F.col("epoch") == since))
@@ -142,15 +153,11 @@ def compact_changelog(store: Store, name: str, keys: Sequence[str], schema: T.St
 def compact_when_long(store: Store, name: str, keys: Sequence[str], schema: T.StructType, every: int = 100) -> None:
     """Take a snapshot once ``every`` epochs have been written since the last one."""
     spark = store.spark
-    try:
-        log = spark.read.schema(_log_schema(schema)).parquet(store.path(f"results/{name}"))
-    except Exception:
+    log = _read_written(spark, _log_schema(schema), store.path(f"results/{name}"))
+    if log is None:
         return
-    try:
-        since = (spark.read.schema(_log_schema(schema)).parquet(store.path(f"snapshots/{name}"))
-                 .agg(F.max("epoch")).first()[0])
-    except Exception:
-        since = -1
+    snapshots = _read_written(spark, _log_schema(schema), store.path(f"snapshots/{name}"))
+    since = -1 if snapshots is None else snapshots.agg(F.max("epoch")).first()[0]
     pending = log.where(F.col("epoch") > since).select("epoch").distinct().count()
     if pending >= every:
         compact_changelog(store, name, keys, schema)
@@ -164,11 +171,8 @@ def start_file_sink(rows: DataFrame, store: Store, name: str, available_now: boo
 
 def file_sink_rows(store: Store, name: str, schema: T.StructType) -> DataFrame:
     """Rows committed to a file sink (its metadata log hides uncommitted files)."""
-    spark = store.spark
-    try:
-        return spark.read.schema(schema).parquet(store.path(f"results/{name}"))
-    except Exception:
-        return spark.createDataFrame([], schema)
+    rows = _read_written(store.spark, schema, store.path(f"results/{name}"))
+    return store.spark.createDataFrame([], schema) if rows is None else rows
 
 
 # Running results over loaded purchase lines.
