@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from punchcard.llm.components import cut_lineage
+
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 #: Marks that prose rarely uses: markup, currency and table characters.
@@ -138,8 +140,12 @@ def keep_clean_documents(docs: DataFrame, **rules: float) -> DataFrame:
 
     Returns the columns of ``docs``; ``n_chars``, if there is one, counts the new text.
     """
-    kept = judge_documents(docs, **rules).where("kept")
+    # Spark would copy the whole chain of measures into a filter that it moves
+    # towards the scan, so the verdicts are written before they are used.
+    judged = judge_documents(docs, **rules)
+    own = [c for c in docs.columns if c in judged.columns and c != "text"]
+    kept = cut_lineage(judged.select(*dict.fromkeys([*own, "clean_text", "kept"]))).where("kept")
     replaced = {"text": F.col("clean_text"), "n_chars": F.length("clean_text")}
     types = dict(docs.dtypes)
     return kept.select(*[replaced[c].cast(types[c]).alias(c) if c in replaced else F.col(f"`{c}`")
-                         for c in docs.columns if c in kept.columns])
+                         for c in docs.columns])
