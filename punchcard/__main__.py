@@ -1,14 +1,18 @@
 """Command line: run one job over a data folder and write its result as Parquet.
 
     python -m punchcard list
-    python -m punchcard <job> <data_folder> <output_folder> [--master local[*]]
+    python -m punchcard <job> <data_folder> <output_folder> [--master local[*]] [--set name=value ...]
 
+``--set`` changes a parameter of the job, for example
+``--set cutoff=2021-02-28 --set promo_days=14 --set bonus_ids=[2]``.
 The output folder must not exist yet; nothing is ever overwritten.
 """
 
 from __future__ import annotations
 
 import argparse
+import ast
+import datetime as dt
 import sys
 
 from punchcard.plans import ingest, jobs, report
@@ -33,6 +37,17 @@ def available_jobs() -> dict[str, object]:
     return dict(sorted(found.items()))
 
 
+def parameter(text: str) -> tuple[str, object]:
+    """Name and value of ``name=value``; the value is a date, a Python literal or else text."""
+    name, _, value = text.partition("=")
+    for parse in (lambda v: dt.datetime.strptime(v, "%Y-%m-%d").date(), ast.literal_eval):
+        try:
+            return name, parse(value)
+        except (ValueError, SyntaxError):
+            continue
+    return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="punchcard", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -40,6 +55,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_folder", nargs="?")
     parser.add_argument("output_folder", nargs="?")
     parser.add_argument("--master", default=None, help="Spark master; omit to use the submitting cluster's")
+    parser.add_argument("--set", action="append", default=[], type=parameter, metavar="NAME=VALUE",
+                        help="a parameter of the job; may be given several times")
     args = parser.parse_args(argv)
     registry = available_jobs()
     if args.job == "list":
@@ -52,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         from pyspark.sql import SparkSession
         spark = SparkSession.builder.appName(f"punchcard-{args.job}").getOrCreate()
-    registry[args.job](spark, args.data_folder).write.mode("errorifexists").parquet(args.output_folder)
+    registry[args.job](spark, args.data_folder, **dict(args.set)).write.mode("errorifexists").parquet(args.output_folder)
     return 0
 
 

@@ -1,12 +1,20 @@
--- Flagged sales with RANK() by order date among the customer's member sales; NULL for 'N'.
-WITH flagged AS (
-  SELECT s.customer_id, s.order_date, m.product_name, m.price,
-         CASE WHEN s.order_date >= b.join_date THEN 'Y' ELSE 'N' END AS member_flag
-  FROM purchases s
-  LEFT JOIN members b ON s.customer_id = b.customer_id
-  LEFT JOIN menu m ON s.product_id = m.product_id
+-- Every sale with its member flag; a member sale ranks one after the customer's member sales on earlier days.
+WITH member_days AS (
+  SELECT p.customer_id, p.order_date, COUNT(*) AS sales
+  FROM purchases p
+  JOIN members b ON b.customer_id = p.customer_id AND b.join_date <= p.order_date
+  LEFT JOIN menu m ON m.product_id = p.product_id
+  GROUP BY ALL
+), places AS (
+  SELECT d.customer_id, d.order_date, 1 + COALESCE(SUM(e.sales), 0) AS place
+  FROM member_days d
+  LEFT JOIN member_days e ON e.customer_id = d.customer_id AND e.order_date < d.order_date
+  GROUP BY ALL
 )
-SELECT customer_id, order_date, product_name, price, member_flag,
-       CAST(CASE WHEN member_flag = 'N' THEN NULL
-                 ELSE RANK() OVER (PARTITION BY customer_id, member_flag ORDER BY order_date) END AS INTEGER) AS ranking
-FROM flagged
+SELECT p.customer_id, p.order_date, m.product_name, m.price,
+       IF(b.join_date <= p.order_date, 'Y', 'N') AS member_flag,
+       CAST(IF(b.join_date <= p.order_date, r.place, NULL) AS INTEGER) AS ranking
+FROM purchases p
+LEFT JOIN members b ON b.customer_id = p.customer_id
+LEFT JOIN menu m ON m.product_id = p.product_id
+LEFT JOIN places r ON r.customer_id = p.customer_id AND r.order_date = p.order_date

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.functions.validation import parse_bigint, parse_day, trim_edges, utc_day, valid_customer_id
-from punchcard.session import checkpoint_root
 from punchcard.sources.feeds import read_feed
-from punchcard.sources.store import LINE_KEY, Store, store_for
+from punchcard.sources.store import LINE_KEY, Store, feed_store
 
 PURCHASE_FIELDS = ("customer_id", "order_date", "product_id")
 MEMBER_FIELDS = ("customer_id", "join_date")
@@ -127,14 +126,18 @@ def load_purchase_lines(feed: DataFrame, store: Store) -> None:
     writes, running the load again finds the committed lines decided and
     appends only the rest.
     """
-    fresh = store.undecided(validate_purchase_lines(feed), "loaded_purchases", "purchase_quarantine")
+    lines = validate_purchase_lines(feed)
+    store.note_earlier_copies(lines, "loaded_purchases")
+    fresh = store.undecided(lines, "loaded_purchases", "purchase_quarantine")
     _write_split(fresh, lambda lines: store.append(rejected_purchases(lines), "purchase_quarantine"),
                  lambda lines: store.append(accepted_purchases(lines), "loaded_purchases"))
 
 
 def load_member_lines(feed: DataFrame, store: Store) -> None:
     """Validate enrollment feed rows and append new valid lines and new rejects to the store."""
-    fresh = store.undecided(validate_member_lines(feed), "loaded_members", "member_quarantine")
+    lines = validate_member_lines(feed)
+    store.note_earlier_copies(lines, "loaded_members")
+    fresh = store.undecided(lines, "loaded_members", "member_quarantine")
     _write_split(fresh, lambda lines: store.append(rejected_members(lines), "member_quarantine"),
                  lambda lines: store.append(accepted_members(lines), "loaded_members"))
 
@@ -182,9 +185,9 @@ def load_purchase_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: batch_id, line_no, customer_id, order_date, product_id, received_at.
     """
-    store = store_for(spark, checkpoint_root(spark), data_dir, "load_purchase_feed")
+    store = feed_store(spark, data_dir)
     load_purchase_lines(_feed(spark, data_dir, "purchase_feed"), store)
-    return store.table("loaded_purchases")
+    return store.loaded("loaded_purchases")
 
 
 def quarantine_purchase_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,9 +200,9 @@ def load_member_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: batch_id, line_no, customer_id, join_date, received_at.
     """
-    store = store_for(spark, checkpoint_root(spark), data_dir, "load_member_feed")
+    store = feed_store(spark, data_dir)
     load_member_lines(_feed(spark, data_dir, "member_feed"), store)
-    return store.table("loaded_members")
+    return store.loaded("loaded_members")
 
 
 def quarantine_member_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each job takes a session and the folder holding ``purchases.parquet``,
 ``menu.parquet`` and ``members.parquet`` and returns the analysis as a lazy
-DataFrame with default parameters.  Nothing is collected; callers decide
+DataFrame.  Jobs that award points take the ``rules`` of the analysis they run, such as
+``cutoff``, ``promo_days`` or ``bonus_ids``; all others use default parameters.  Nothing is collected; callers decide
 whether to write, count or display the result.
 """
 
@@ -11,11 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from punchcard.operators import approximate, membership, modeling, points, purchases, quality
-from punchcard.sources.tables import History
-
-
-def _history(spark: SparkSession, data_dir: str) -> History:
-    return History.read(spark, data_dir)
+from punchcard.sources.store import current_history as _history
 
 
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,16 +62,16 @@ def pre_membership_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.pre_membership_totals(h.purchases, h.members, h.menu)
 
 
-def loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_points(spark: SparkSession, data_dir: str, **rules: object) -> DataFrame:
     """Points per customer with the named bonus product."""
     h = _history(spark, data_dir)
-    return points.loyalty_points(h.purchases, h.menu)
+    return points.loyalty_points(h.purchases, h.menu, **rules)
 
 
-def promotion_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def promotion_points(spark: SparkSession, data_dir: str, **rules: object) -> DataFrame:
     """Members' points at the cutoff with the welcome-week and bonus-id rules."""
     h = _history(spark, data_dir)
-    return points.promotion_points(h.purchases, h.members, h.menu)
+    return points.promotion_points(h.purchases, h.members, h.menu, **rules)
 
 
 def flag_member_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,22 +186,22 @@ def new_vs_returning_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.new_vs_returning_daily(_history(spark, data_dir).purchases)
 
 
-def points_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_ledger(spark: SparkSession, data_dir: str, **rules: object) -> DataFrame:
     """Every member purchase up to the cutoff with its promotion points."""
     h = _history(spark, data_dir)
-    return points.points_ledger(h.purchases, h.members, h.menu)
+    return points.points_ledger(h.purchases, h.members, h.menu, **rules)
 
 
-def monthly_points_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_points_statement(spark: SparkSession, data_dir: str, **rules: object) -> DataFrame:
     """Promotion points per member and month with the running balance."""
     h = _history(spark, data_dir)
-    return points.monthly_points_statement(h.purchases, h.members, h.menu)
+    return points.monthly_points_statement(h.purchases, h.members, h.menu, **rules)
 
 
-def product_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_points(spark: SparkSession, data_dir: str, **rules: object) -> DataFrame:
     """Loyalty points earned per menu product."""
     h = _history(spark, data_dir)
-    return points.product_points(h.purchases, h.menu)
+    return points.product_points(h.purchases, h.menu, **rules)
 
 
 def orphan_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

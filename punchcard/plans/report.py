@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from punchcard.operators import membership, points, purchases
 from punchcard.session import checkpoint_root
-from punchcard.sources.store import store_for
+from punchcard.sources.store import current_history, store_for
 from punchcard.sources.tables import History
 
 RUN_COLUMN = "report_run"
@@ -80,6 +80,20 @@ def report_root(spark: SparkSession, data_dir: str) -> str:
     return store_for(spark, checkpoint_root(spark), data_dir, "loyalty_report").path("tables")
 
 
-def loyalty_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the report over the folder's history tables; returns one row count per analysis."""
-    return write_report(spark, History.read(spark, data_dir), report_root(spark, data_dir))
+def publish_report(spark: SparkSession, root: str, run_id: str, database: str) -> None:
+    """Let the report's tables in ``database`` show one run, in place of what they showed before."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in ANALYSES:
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS "
+                  f"SELECT * FROM parquet.`{root.rstrip('/')}/{name}/{RUN_COLUMN}={run_id}`")
+
+
+def loyalty_report(spark: SparkSession, data_dir: str, database: str = "loyalty_report") -> DataFrame:
+    """Run the report over the folder's history tables; returns one row count per analysis.
+
+    Afterwards ``<database>.<analysis>`` holds this run's rows and no others.
+    """
+    root, run_id = report_root(spark, data_dir), new_run_id()
+    counts = write_report(spark, current_history(spark, data_dir), root, run_id)
+    publish_report(spark, root, run_id, database)
+    return counts

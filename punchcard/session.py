@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 
@@ -32,23 +30,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and lineage cuts.
+    """The shared folder for state that outlives a session: stores, stream progress, reports.
 
-    Reads ``spark.checkpoint.dir`` from the session and falls back to the
-    SparkContext's checkpoint directory.  Jobs that persist state (stream
-    checkpoints, loaded-line ledgers, report tables) place it under this
-    folder, which on a cluster must be shared storage.
+    It is the one that ``spark.checkpoint.dir`` names, or else a folder beside the
+    warehouse.  Both are the same in every session with the same settings, so a
+    later session finds what an earlier one has loaded.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared storage to name; give it a
-        # fresh private folder so stateful jobs can still run.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="punchcard-checkpoints-"))
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "No checkpoint folder is configured: set spark.checkpoint.dir to a shared path "
-            "(or call SparkContext.setCheckpointDir) before running jobs that keep state.")
+    root = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}-state"
     return root.rstrip("/")

@@ -16,17 +16,19 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from punchcard.session import checkpoint_root
 from punchcard.sources.tables import MEMBERS_SCHEMA, PURCHASES_SCHEMA, History, conform
 
 LINE_KEY = ("batch_id", "line_no")
 
 # Version of the store's folder layout; a new layout starts in a new folder.
-STORE_LAYOUT = "v1"
+STORE_LAYOUT = "v2"
 
 LOADED_PURCHASES_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -64,11 +66,20 @@ MEMBER_QUARANTINE_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+# When a copy of a loaded line turns out to have arrived before the one that was loaded.
+EARLIER_COPIES_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
 STORE_TABLES: dict[str, T.StructType] = {
     "loaded_purchases": LOADED_PURCHASES_SCHEMA,
     "purchase_quarantine": PURCHASE_QUARANTINE_SCHEMA,
     "loaded_members": LOADED_MEMBERS_SCHEMA,
     "member_quarantine": MEMBER_QUARANTINE_SCHEMA,
+    "loaded_purchases_earlier_copies": EARLIER_COPIES_SCHEMA,
+    "loaded_members_earlier_copies": EARLIER_COPIES_SCHEMA,
 }
 
 
@@ -127,6 +138,26 @@ class Store:
             decided = keys if decided is None else decided.unionByName(keys)
         return lines.join(decided, list(LINE_KEY), "left_anti")
 
+    def note_earlier_copies(self, lines: DataFrame, table: str) -> None:
+        """Record copies that arrived before the loaded copy of their line.
+
+        Loaded lines are never rewritten, and streams read each of them once; the
+        earlier time is kept beside them.  Noting a copy twice changes nothing.
+        """
+        loaded = self.table(table).select(*LINE_KEY, F.col("received_at").alias("loaded_at"))
+        earlier = lines.select(*LINE_KEY, "received_at").join(loaded, list(LINE_KEY)).where("received_at < loaded_at")
+        self.append(earlier, f"{table}_earlier_copies")
+
+    def with_first_arrival(self, lines: DataFrame, table: str) -> DataFrame:
+        """Loaded lines with the earliest ``received_at`` of all their copies, in whatever order those came."""
+        first = self.table(f"{table}_earlier_copies").groupBy(*LINE_KEY).agg(F.min("received_at").alias("first_at"))
+        return lines.join(first, list(LINE_KEY), "left").withColumn(
+            "received_at", F.least("received_at", "first_at")).select(*lines.columns)
+
+    def loaded(self, table: str) -> DataFrame:
+        """The lines of ``loaded_purchases`` or ``loaded_members``, each with its first arrival."""
+        return self.with_first_arrival(self.table(table), table)
+
     def purchases(self, history: History) -> DataFrame:
         """History purchases plus every loaded purchase line."""
         loaded = self.table("loaded_purchases")
@@ -146,3 +177,21 @@ def store_for(spark: SparkSession, base: str, data_dir: str, job: str) -> Store:
     """
     tag = hashlib.sha256(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return Store(spark, f"{base.rstrip('/')}/punchcard/{STORE_LAYOUT}/{tag}/{job}")
+
+
+def feed_store(spark: SparkSession, data_dir: str) -> Store:
+    """The store that all batch loads and streams over one data folder share."""
+    return store_for(spark, checkpoint_root(spark), data_dir, "feeds")
+
+
+def current_history(spark: SparkSession, data_dir: str) -> History:
+    """The history tables of a data folder, as the analyses read them.
+
+    With ``spark.punchcard.loadedLines`` set to true, purchases and members also hold
+    the lines that were loaded from the feeds.
+    """
+    history = History.read(spark, data_dir)
+    if spark.conf.get("spark.punchcard.loadedLines", "false").lower() != "true":
+        return history
+    store = feed_store(spark, data_dir)
+    return replace(history, purchases=store.purchases(history), members=store.members(history))

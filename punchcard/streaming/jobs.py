@@ -1,7 +1,7 @@
 """Streaming jobs over a data folder's feeds, run to completion with available-now triggers.
 
-Every job keeps its checkpoints and tables in its own store under the
-session's checkpoint folder, so stopping a job and starting it again resumes
+All jobs share one store under the session's checkpoint folder: a feed is loaded
+once, and every running result follows the loaded lines from there.  So stopping a job and starting it again resumes
 from the recorded progress; rerunning it after all files were processed adds
 nothing.
 """
@@ -9,9 +9,9 @@ nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from punchcard.session import checkpoint_root
-from punchcard.sources.store import LOADED_PURCHASES_SCHEMA, Store, store_for
+from punchcard.sources.store import LOADED_PURCHASES_SCHEMA, Store, feed_store
 from punchcard.sources.tables import History
 from punchcard.streaming import feeds as st
 
@@ -20,10 +20,6 @@ from punchcard.streaming import feeds as st
 FILES_PER_BATCH = 256
 
 
-def _store(spark: SparkSession, data_dir: str, job: str) -> Store:
-    return store_for(spark, checkpoint_root(spark), data_dir, job)
-
-
 def _ingest_purchases(spark: SparkSession, data_dir: str, store: Store) -> None:
     stream = st.feed_stream(spark, data_dir, "purchase_feed", FILES_PER_BATCH)
     st.run_stage(lambda: st.start_purchase_ingest(stream, store))
@@ -31,22 +27,22 @@ def _ingest_purchases(spark: SparkSession, data_dir: str, store: Store) -> None:
 
 def stream_load_purchase_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the purchase feed into the store; returns the loaded lines."""
-    store = _store(spark, data_dir, "stream_load_purchase_feed")
+    store = feed_store(spark, data_dir)
     _ingest_purchases(spark, data_dir, store)
-    return store.table("loaded_purchases")
+    return store.loaded("loaded_purchases")
 
 
 def stream_load_member_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the enrollment feed into the store; returns the loaded lines."""
-    store = _store(spark, data_dir, "stream_load_member_feed")
+    store = feed_store(spark, data_dir)
     stream = st.feed_stream(spark, data_dir, "member_feed", FILES_PER_BATCH)
     st.run_stage(lambda: st.start_member_ingest(stream, store))
-    return store.table("loaded_members")
+    return store.loaded("loaded_members")
 
 
 def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running lines and spend per customer over the purchase feed."""
-    store = _store(spark, data_dir, "stream_customer_spend")
+    store = feed_store(spark, data_dir)
     _ingest_purchases(spark, data_dir, store)
     menu = History.read(spark, data_dir).menu
     st.run_stage(lambda: st.start_changelog(
@@ -57,7 +53,7 @@ def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running loyalty points per customer over the purchase feed."""
-    store = _store(spark, data_dir, "stream_loyalty_points")
+    store = feed_store(spark, data_dir)
     _ingest_purchases(spark, data_dir, store)
     menu = History.read(spark, data_dir).menu
     st.run_stage(lambda: st.start_changelog(
@@ -68,7 +64,7 @@ def stream_loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_promotion_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running promotion points per member over the purchase feed."""
-    store = _store(spark, data_dir, "stream_promotion_points")
+    store = feed_store(spark, data_dir)
     _ingest_purchases(spark, data_dir, store)
     h = History.read(spark, data_dir)
     st.run_stage(lambda: st.start_changelog(
@@ -77,9 +73,15 @@ def stream_promotion_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.current_result(store, "promotion_points", ["customer_id"], st.POINTS_SCHEMA)
 
 
+def _set_aside(store: Store, allowed_days: int) -> tuple[DataFrame, DataFrame]:
+    """Lines that the revenue stream set aside: those cleared by an earlier copy since, and the late ones."""
+    lines = st.file_sink_rows(store, "late_lines", LOADED_PURCHASES_SCHEMA)
+    return st.on_time(store.with_first_arrival(lines, "loaded_purchases"), allowed_days)
+
+
 def stream_daily_revenue(spark: SparkSession, data_dir: str, allowed_days: int = 2) -> DataFrame:
     """Per order day revenue over the purchase feed; lines arriving too late go to a side table."""
-    store = _store(spark, data_dir, "stream_daily_revenue")
+    store = feed_store(spark, data_dir)
     _ingest_purchases(spark, data_dir, store)
     menu = History.read(spark, data_dir).menu
     timely, late = st.on_time(st.loaded_line_stream(store), allowed_days)
@@ -89,18 +91,21 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, allowed_days: int =
     ])
     keys = ["order_date", "customer_id"]
     st.compact_when_long(store, "day_customer_revenue", keys, st.DAY_CUSTOMER_SCHEMA)
-    return st.daily_revenue_report(st.current_result(store, "day_customer_revenue", keys, st.DAY_CUSTOMER_SCHEMA))
+    counted = st.current_result(store, "day_customer_revenue", keys, st.DAY_CUSTOMER_SCHEMA)
+    cleared, _ = _set_aside(store, allowed_days)
+    both = counted.unionByName(st.running_day_customer_revenue(cleared, menu))
+    return st.daily_revenue_report(both.groupBy(*keys).agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")))
 
 
-def stream_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_lines(spark: SparkSession, data_dir: str, allowed_days: int = 2) -> DataFrame:
     """Side output of ``stream_daily_revenue``: the lines set aside as too late."""
-    stream_daily_revenue(spark, data_dir)
-    return st.file_sink_rows(_store(spark, data_dir, "stream_daily_revenue"), "late_lines", LOADED_PURCHASES_SCHEMA)
+    stream_daily_revenue(spark, data_dir, allowed_days)
+    return _set_aside(feed_store(spark, data_dir), allowed_days)[1]
 
 
 def stream_member_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming purchase line flagged against the members table."""
-    store = _store(spark, data_dir, "stream_member_flag")
+    store = feed_store(spark, data_dir)
     _ingest_purchases(spark, data_dir, store)
     members = History.read(spark, data_dir).members
     st.run_stage(lambda: st.start_file_sink(st.flagged_lines(st.loaded_line_stream(store), members), store,

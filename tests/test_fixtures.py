@@ -12,7 +12,7 @@ from punchcard.sources.tables import inline_rows
 
 D = dt.date
 
-# Small restaurant tables made up for the test, with results worked out by hand.
+# A small restaurant's tables, with results worked out by hand.
 SEED_MENU = [(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12)]
 SEED_MEMBERS = [("A", "2021-01-07"), ("B", "2021-01-09")]
 SEED_SALES = [

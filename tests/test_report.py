@@ -22,7 +22,9 @@ def test_report_writes_twelve_tables_and_reruns_replace_them(spark, sf0001, scra
         assert Counter(tuple(r) for r in table.collect()) == Counter(tuple(r) for r in build(history).collect())
 
 
-def test_report_job_runs_over_a_data_folder(spark, sf0001):
-    rows = report.loyalty_report(spark, sf0001).collect()
-    assert len(rows) == 12
-    assert all(r.row_count >= 0 for r in rows)
+def test_report_tables_hold_only_the_latest_run(spark, sf0001):
+    for _ in range(2):
+        counts = report.loyalty_report(spark, sf0001).collect()
+    assert len(counts) == 12
+    for name, n in counts:
+        assert spark.table(f"loyalty_report.{name}").count() == n
