@@ -141,21 +141,25 @@ PROPENSITY_FEATURES = ["purchases", "spend", "visit_days", "distinct_products",
 
 
 def propensity_training_set(purchases: DataFrame, menu: DataFrame, members: DataFrame,
-                            walk_in_ids: Sequence[str] = WALK_IN_IDS) -> DataFrame:
-    """Labelled behaviour: members' purchases before their first join day (label 1) and
-    non-members' purchases (label 0).  Columns: customer_id, label, features..."""
-    holders = card_holder_purchases(purchases, walk_in_ids).join(unit_prices(menu), "product_id", "left")
-    first_join = (members.where(F.col("customer_id").isNotNull())
-                  .groupBy("customer_id").agg(F.min("join_date").alias("join_date")))
-    tagged = holders.join(first_join, "customer_id", "left")
-    is_member = F.col("join_date").isNotNull()
-    member_rows = tagged.where(is_member & (F.col("order_date") < F.col("join_date")))
+                            walk_in_ids: Sequence[str] = WALK_IN_IDS, window_days: int = 90) -> DataFrame:
+    """Labelled behaviour over equally long windows, with zeros for customers who bought nothing in theirs.
+
+    A member's window (label 1) ends before the first join day, a non-member's
+    (label 0) with the history.  Members who never bought before joining are left
+    out.  Columns: customer_id, label, features...
+    """
+    holders = card_holder_purchases(purchases, walk_in_ids)
+    last_day = history_end(holders.groupBy("order_date").agg(F.count(F.lit(1)).alias("units")))
     # A members row without a date still marks a member: it is neither a positive nor a negative.
-    known = members.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    other_rows = tagged.where(~is_member).join(known, "customer_id", "left_anti")
-    positives = behaviour_features(member_rows).withColumn("label", F.lit(1.0))
-    negatives = behaviour_features(other_rows).withColumn("label", F.lit(0.0))
-    return positives.unionByName(negatives)
+    joined = members.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.min("join_date").alias("join_date"), F.lit(1.0).alias("label"))
+    tagged = (holders.join(joined, "customer_id", "left").fillna(0.0, ["label"])
+              .withColumn("until", F.when(F.col("label") == 0, F.date_add(F.lit(last_day), 1)).otherwise(F.col("join_date"))))
+    known = tagged.where((F.col("label") == 0) | (F.col("order_date") < F.col("until"))).select("customer_id", "label").distinct()
+    window = tagged.where((F.col("order_date") < F.col("until"))
+                          & (F.col("order_date") >= F.date_sub("until", window_days)))
+    features = behaviour_features(window.join(unit_prices(menu), "product_id", "left"))
+    return known.join(features, "customer_id", "left").fillna(0)
 
 
 def _propensity_pipeline() -> Pipeline:
@@ -175,8 +179,9 @@ def membership_propensity(purchases: DataFrame, menu: DataFrame, members: DataFr
                           walk_in_ids: Sequence[str] = WALK_IN_IDS) -> DataFrame:
     """Score each non-member card holder's likelihood of joining, from members' pre-join behaviour.
 
-    A logistic regression is trained on members' behaviour before their first
-    join day against non-members' behaviour, then applied to the non-members.
+    A logistic regression is trained on members' behaviour in the 90 days before they
+    joined against non-members' latest 90 days, then applied to the non-members.
+    Purchases, spend and visit days are those of that window.
     Columns: customer_id, purchases, spend, visit_days, propensity.
     """
     training = _cut_lineage(_with_logs(propensity_training_set(purchases, menu, members, walk_in_ids)))

@@ -70,3 +70,9 @@ def test_forecast_starts_after_the_real_history_despite_mistyped_dates(spark):
     got = sorted((r.forecast_date, round(r.units_forecast, 6)) for r in fc.collect())
     assert [d for d, _ in got] == [dt.date(2023, 2, 1), dt.date(2023, 2, 2), dt.date(2023, 2, 3)]
     assert all(abs(u - 5.0) < 1e-6 for _, u in got)
+
+
+def test_propensity_compares_windows_of_equal_length(history):
+    rows = modeling.propensity_training_set(history.purchases, history.menu, history.members, window_days=30)
+    assert {r[0] for r in rows.select("label").distinct().collect()} == {0.0, 1.0}
+    assert rows.where("tenure_days > 30").count() == 0
