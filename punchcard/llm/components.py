@@ -22,22 +22,30 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every id has one smaller neighbour or only larger ones."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    return not ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where(
+        "up > 1 or up = 1 and down = 1").count()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each id of ``links`` (columns ``a`` and ``b``) is linked with, directly or not.
 
-    Returns ``id`` and ``component`` for every id that occurs.  In each round every
-    id hands its smallest neighbour to its other neighbours, from the larger to
-    the smaller side and back, so paths shrink to stars in a number of rounds
-    that grows with the logarithm of their length.  Only reduced rows are
+    Returns ``id`` and ``component`` for every id that occurs with another.  In each
+    round every id hands its smallest neighbour to its other neighbours, from the
+    larger to the smaller side and back, so paths shrink to stars in a number of
+    rounds that grows with the logarithm of their length.  Only reduced rows are
     shuffled to a hub, however many links it has.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    links, before = cut_lineage(links.distinct()), None
-    while (now := links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()) != before:
+    links = cut_lineage(links.distinct())
+    while not _are_stars(links):
         both = links.union(links.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(lowest, "a").select("b", "low").where("b <> low")
-        links, before = cut_lineage(smaller.union(lowest).toDF("a", "b").distinct()), now
+        links = cut_lineage(smaller.union(lowest).toDF("a", "b").distinct())
     return links.union(links.select("b", "b").distinct()).toDF("id", "component")

@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -99,32 +100,49 @@ def _paths(sets: DataFrame, runs: int, threshold: float) -> DataFrame:
 
 
 def _split_buckets(rows: DataFrame, threshold: float, last: bool) -> DataFrame:
-    """Split large buckets by one more level, after comparing each with its first set (``pivot``).
-
-    Returns links with the first set (``path`` is null) and new paths.  Distance is
-    a metric: what resembles a set that is nearly equal to the first resembles
-    the first as well, and is linked with it.  So nearly equal sets are done
-    here, and a dense group does not grow with every level.  On the last level
-    sets share so many samples that all are linked.
+    """Compare the sets of large buckets with the first of each (``pivot``) and split by one more level.
+
+    Returns three kinds of rows: links with the first set (``member``, ``first``), sets
+    that stay apart from it (``member``, ``parent``, ``n``, the size of the bucket) and new
+    paths (``path``, ``member``, ``parent``).  Shares of equal tokens obey the triangle
+    inequality: what resembles a set that is as similar to the first as ``threshold``
+    is linked with the first as well, so such sets get no new paths.  On the last
+    level sets share so many samples that all are linked.
     """
     linked = 2 * threshold - 1 - 4 * math.sqrt(threshold * (1 - threshold) / TOKENS)
-    done = (1 + threshold) / 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            path, member, first = (batch.column(i).to_numpy() for i in range(3))
-            tokens, pivot = (np.stack([from_binary(x, np.uint16) for x in batch.column(i)]) for i in (3, 4))
+            path, member, first, n = (batch.column(i).to_numpy() for i in range(4))
+            tokens, pivot = (np.stack([from_binary(x, np.uint16) for x in batch.column(i)]) for i in (4, 5))
             alike = (tokens == pivot).mean(1)
-            link, stay = (alike >= linked) | last, np.flatnonzero((alike < done) & (not last))
+            link, stay = (alike >= linked) | last, np.flatnonzero((alike < threshold) & (not last))
             origin, new = extend_paths(path[stay].view(np.uint64), tokens[stay], threshold)
-            yield pa.RecordBatch.from_arrays([
-                pa.concat_arrays([pa.nulls(int(link.sum()), pa.int64()), pa.array(new.view(np.int64))]),
-                pa.array(np.concatenate([member[link], member[stay][origin]])),
-                pa.array(np.concatenate([first[link], first[stay][origin]]))], ["path", "member", "first"])
+            origin = stay[origin]
+            for found in ({"member": member[link], "first": first[link]},
+                          {"member": member[~link], "parent": path[~link], "n": n[~link]},
+                          {"path": new.view(np.int64), "member": member[origin], "parent": path[origin]}):
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(found[c]) if c in found else pa.nulls(len(found["member"]), pa.int64())
+                    for c in ("path", "member", "first", "parent", "n")], ["path", "member", "first", "parent", "n"])
+
+    return rows.select("path", "member", "first", "n", "tokens", "pivot").mapInArrow(
+        run, "path long, member long, first long, parent long, n long")
+
 
-    return rows.select("path", "member", "first", "tokens", "pivot").mapInArrow(run, "path long, member long, first long")
+def _deal_blocks(paths: DataFrame, apart: DataFrame, few: DataFrame) -> DataFrame:
+    """Buckets for brute force out of large ones (``few``) in which only some sets stay apart from the first.
+
+    Each large bucket is dealt into blocks, and the sets that stay apart join every
+    one of them, so they meet the whole bucket.
+    """
+    dealt = paths.join(few.withColumnRenamed("parent", "path"), "path").select(
+        F.xxhash64("path", F.pmod(F.xxhash64("member"), F.col("blocks"))).alias("path"), "member")
+    everywhere = apart.join(few, "parent").select(
+        "parent", "member", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    return dealt.union(everywhere.select(F.xxhash64("parent", "block"), "member"))
 
 
 def _first_reached(linked: np.ndarray) -> np.ndarray:
@@ -158,21 +176,26 @@ def link_by_paths(sets: DataFrame, threshold: float, recall: float) -> DataFrame
     """Likely links (``a``, ``b``) that connect all sets (``member``, ``tokens``) similar to each other."""
     # Sketches err by some hundredths, so that much is allowed for.
     least = threshold - 4 * math.sqrt(threshold * (1 - threshold) / TOKENS)
-    paths, links = _paths(sets, runs_needed(threshold, recall), threshold), None
+    paths = cut_lineage(_paths(sets, runs_needed(threshold, recall), threshold))
+    every_path, links, blocks = paths, [], []
     for level in range(FIRST_LEVELS, LAST_LEVEL + 1):
-        shared = paths.groupBy("path").agg(F.count("*").alias("n"), F.min("member").alias("first")).where("n > 1")
-        small = paths.join(shared.where(F.col("n") <= BUCKET), "path").join(sets, "member")
-        found = _compare_buckets(small.groupBy("path").agg(
-            F.collect_list(F.struct("member", "tokens")).alias("bucket")), least)
-        links = found if links is None else links.union(found)
-        large = paths.join(shared.where(F.col("n") > BUCKET), "path").join(sets, "member").join(
-            sets.toDF("first", "pivot"), "first")
-        split = cut_lineage(_split_buckets(large, threshold, level == LAST_LEVEL))
-        links = links.union(split.where("path is null and member <> first").select("member", "first"))
-        paths = split.where("path is not null").select("path", "member")
-        if not paths.head(1):
+        crowded = paths.groupBy("path").agg(F.count("*").alias("n"), F.min("member").alias("first")).where(F.col("n") > BUCKET)
+        pivots = crowded.join(sets.toDF("first", "pivot"), "first")
+        split = cut_lineage(_split_buckets(paths.join(pivots, "path").join(sets, "member"), threshold, level == LAST_LEVEL))
+        links.append(split.where("first is not null and member <> first").select("member", "first"))
+        apart = split.where("n is not null").select("parent", "member", "n")
+        counted = apart.groupBy("parent").agg(
+            F.count("*").alias("n_apart"), F.ceil(F.first("n") / BUCKET).alias("blocks"))
+        blocks.append(_deal_blocks(paths, apart.drop("n"), counted.where(F.col("n_apart") <= BUCKET).drop("n_apart")))
+        many = counted.where(F.col("n_apart") > BUCKET)
+        if not many.count():
             break
-    return links
+        paths = cut_lineage(split.where("path is not null").join(many, "parent", "left_semi").select("path", "member"))
+        every_path = every_path.union(paths)
+    small = every_path.groupBy("path").agg(F.count("*").alias("n")).where(F.col("n").between(2, BUCKET))
+    compared = reduce(DataFrame.union, blocks, every_path.join(small, "path").select("path", "member"))
+    buckets = compared.join(sets, "member").groupBy("path").agg(F.collect_list(F.struct("member", "tokens")).alias("bucket"))
+    return reduce(DataFrame.union, links).toDF("a", "b").union(_compare_buckets(buckets, least))
 
 
 def _compare_block(sets: list[np.ndarray], threshold: float) -> np.ndarray:
