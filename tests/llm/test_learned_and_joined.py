@@ -44,6 +44,22 @@ def test_near_duplicates_match_brute_force(spark):
         i: (first[i], len(links[i])) for i in sets}
 
 
+def test_large_groups_of_near_copies_are_found_whole(spark):
+    rng = random.Random(4)
+    draw = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    base, texts = draw(200), []
+    for _ in range(700):
+        words = base.copy()
+        words[rng.randrange(200)] = words[rng.randrange(200)] = "changed"
+        texts.append(" ".join(words))
+    texts += [" ".join(base[:90] + draw(110)) for _ in range(40)]
+    sets = [{tuple(w[j:j + 5]) for j in range(len(w) - 4)} for w in map(str.split, texts)]
+    links = [sum(len(s & t) >= 0.8 * len(s | t) for t in sets) - 1 for s in sets]
+    got = near_duplicates.find_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in got.collect()} == {
+        i: (0 if i < 700 else i, links[i]) for i in range(740)}
+
+
 def test_nearest_vectors_skip_odd_rows_and_break_ties_by_id(spark):
     rng = np.random.default_rng(5)
     vectors = [(i, rng.standard_normal(8).astype(np.float32).tolist()) for i in range(60)]
