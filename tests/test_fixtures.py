@@ -12,14 +12,14 @@ from punchcard.sources.tables import inline_rows
 
 D = dt.date
 
-# A small restaurant's tables, with results worked out by hand.
-SEED_MENU = [(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12)]
-SEED_MEMBERS = [("A", "2021-01-07"), ("B", "2021-01-09")]
+# Rows made up for the test, with results worked out by hand.
+SEED_MENU = [(1, "sushi", 9), (2, "gyoza", 7), (3, "udon", 11)]
+SEED_MEMBERS = [("K", "2021-01-12"), ("L", "2021-01-06")]
 SEED_SALES = [
-    ("A", "2021-01-01", 1), ("A", "2021-01-01", 2), ("A", "2021-01-07", 2), ("A", "2021-01-10", 3),
-    ("A", "2021-01-11", 3), ("A", "2021-01-11", 3), ("B", "2021-01-01", 2), ("B", "2021-01-02", 2),
-    ("B", "2021-01-04", 1), ("B", "2021-01-11", 1), ("B", "2021-01-16", 3), ("B", "2021-02-01", 3),
-    ("C", "2021-01-01", 3), ("C", "2021-01-01", 3), ("C", "2021-01-07", 3),
+    ("K", "2021-01-03", 2), ("K", "2021-01-03", 3), ("K", "2021-01-12", 1), ("K", "2021-01-14", 3),
+    ("K", "2021-01-14", 3), ("K", "2021-01-19", 2), ("L", "2021-01-02", 1), ("L", "2021-01-05", 2),
+    ("L", "2021-01-08", 1), ("L", "2021-01-20", 3), ("L", "2021-02-03", 2), ("M", "2021-01-04", 2),
+    ("M", "2021-01-09", 2), ("M", "2021-01-09", 3),
 ]
 
 # Edge cases made up for the test.  Product 99 is on no menu; H never buys; G has a NULL join date and a NULL order date.
@@ -50,62 +50,62 @@ def bag(df):
 
 def test_seed_customer_spend(seed):
     s, m, _ = seed
-    assert bag(purchases.customer_spend(s, m)) == Counter([("A", 76), ("B", 74), ("C", 36)])
+    assert bag(purchases.customer_spend(s, m)) == Counter([("K", 56), ("L", 43), ("M", 25)])
 
 
 def test_seed_visit_days(seed):
     s, _, _ = seed
-    assert bag(purchases.visit_days(s)) == Counter([("A", 4), ("B", 6), ("C", 2)])
+    assert bag(purchases.visit_days(s)) == Counter([("K", 4), ("L", 5), ("M", 2)])
 
 
 def test_seed_first_purchase(seed):
     s, m, _ = seed
     assert bag(purchases.first_purchase(s, m)) == Counter(
-        [("A", 1, "sushi", 1), ("B", 2, "curry", 1), ("C", 3, "ramen", 1)])
+        [("K", 2, "gyoza", 1), ("L", 1, "sushi", 1), ("M", 2, "gyoza", 1)])
 
 
 def test_seed_top_products(seed):
     s, m, _ = seed
-    assert bag(purchases.top_products(s, m)) == Counter([(3, "ramen", 8)])
+    assert bag(purchases.top_products(s, m)) == Counter([(2, "gyoza", 6)])
 
 
 def test_seed_favorite_products(seed):
     s, m, _ = seed
     assert bag(purchases.favorite_products(s, m)) == Counter([
-        ("A", 3, "ramen", 3, 1), ("B", 1, "sushi", 2, 1), ("B", 2, "curry", 2, 1), ("B", 3, "ramen", 2, 1),
-        ("C", 3, "ramen", 3, 1)])
+        ("K", 3, "udon", 3, 1), ("L", 1, "sushi", 2, 1), ("L", 2, "gyoza", 2, 1), ("M", 2, "gyoza", 2, 1)])
 
 
 def test_seed_first_purchase_after_joining(seed):
     s, _, b = seed
     assert bag(membership.first_purchase_after_joining(s, b)) == Counter([
-        ("A", D(2021, 1, 10), D(2021, 1, 7), 3, 1), ("B", D(2021, 1, 11), D(2021, 1, 9), 1, 1)])
+        ("K", D(2021, 1, 14), D(2021, 1, 12), 3, 1), ("K", D(2021, 1, 14), D(2021, 1, 12), 3, 1),
+        ("L", D(2021, 1, 8), D(2021, 1, 6), 1, 1)])
 
 
 def test_seed_last_purchase_before_joining(seed):
     s, _, b = seed
     assert bag(membership.last_purchase_before_joining(s, b)) == Counter([
-        ("A", D(2021, 1, 1), D(2021, 1, 7), 1, 1), ("A", D(2021, 1, 1), D(2021, 1, 7), 2, 1),
-        ("B", D(2021, 1, 4), D(2021, 1, 9), 1, 1)])
+        ("K", D(2021, 1, 3), D(2021, 1, 12), 2, 1), ("K", D(2021, 1, 3), D(2021, 1, 12), 3, 1),
+        ("L", D(2021, 1, 5), D(2021, 1, 6), 2, 1)])
 
 
 def test_seed_pre_membership_totals(seed):
     s, m, b = seed
-    assert bag(membership.pre_membership_totals(s, b, m)) == Counter([("A", 2, 25), ("B", 2, 40)])
+    assert bag(membership.pre_membership_totals(s, b, m)) == Counter([("K", 2, 18), ("L", 2, 16)])
 
 
 def test_seed_loyalty_points(seed):
     s, m, _ = seed
-    assert bag(points.loyalty_points(s, m)) == Counter([("A", 860), ("B", 940), ("C", 360)])
+    assert bag(points.loyalty_points(s, m)) == Counter([("K", 650), ("L", 610), ("M", 250)])
 
 
 def test_seed_promotion_points(seed):
     s, m, b = seed
-    assert bag(points.promotion_points(s, b, m)) == Counter([("A", 1370), ("B", 820)])
+    assert bag(points.promotion_points(s, b, m)) == Counter([("K", 870), ("L", 540)])
 
 
-SEED_FLAGS = ["N", "N", "Y", "Y", "Y", "Y", "N", "N", "N", "Y", "Y", "Y", "N", "N", "N"]
-SEED_RANKS = [None, None, 1, 2, 3, 3, None, None, None, 1, 2, 3, None, None, None]
+SEED_FLAGS = ["N", "N", "Y", "Y", "Y", "Y", "N", "N", "Y", "Y", "Y", "N", "N", "N"]
+SEED_RANKS = [None, None, 1, 2, 2, 4, None, None, 1, 2, 3, None, None, None]
 
 
 def test_seed_flag_and_rank(seed):
@@ -122,7 +122,7 @@ def test_seed_flag_and_rank(seed):
 
 def test_edge_customer_spend(edge):
     s, m, _ = edge
-    assert bag(purchases.customer_spend(s, m)) == Counter([("D", 81), ("E", 25), ("F", None), ("G", 22)])
+    assert bag(purchases.customer_spend(s, m)) == Counter([("D", 54), ("E", 16), ("F", None), ("G", 20)])
 
 
 def test_edge_visit_days(edge):
@@ -133,19 +133,19 @@ def test_edge_visit_days(edge):
 def test_edge_first_purchase(edge):
     s, m, _ = edge
     assert bag(purchases.first_purchase(s, m)) == Counter(
-        [("D", 2, "curry", 1), ("E", 99, None, 1), ("F", 99, None, 1), ("G", 3, "ramen", 1)])
+        [("D", 2, "gyoza", 1), ("E", 99, None, 1), ("F", 99, None, 1), ("G", 3, "udon", 1)])
 
 
 def test_edge_top_products_tie_goes_to_lower_id(edge):
     s, m, _ = edge
-    assert bag(purchases.top_products(s, m)) == Counter([(2, "curry", 4)])
+    assert bag(purchases.top_products(s, m)) == Counter([(2, "gyoza", 4)])
 
 
 def test_edge_favorite_products(edge):
     s, m, _ = edge
     assert bag(purchases.favorite_products(s, m)) == Counter([
-        ("D", 2, "curry", 3, 1), ("D", 3, "ramen", 3, 1), ("E", 1, "sushi", 1, 1), ("E", 2, "curry", 1, 1),
-        ("F", None, None, 0, 1), ("G", 1, "sushi", 1, 1), ("G", 3, "ramen", 1, 1)])
+        ("D", 2, "gyoza", 3, 1), ("D", 3, "udon", 3, 1), ("E", 1, "sushi", 1, 1), ("E", 2, "gyoza", 1, 1),
+        ("F", None, None, 0, 1), ("G", 1, "sushi", 1, 1), ("G", 3, "udon", 1, 1)])
 
 
 def test_edge_first_purchase_after_joining(edge):
@@ -163,17 +163,17 @@ def test_edge_last_purchase_before_joining_keeps_duplicates(edge):
 
 def test_edge_pre_membership_totals(edge):
     s, m, b = edge
-    assert bag(membership.pre_membership_totals(s, b, m)) == Counter([("D", 1, 30), ("E", 1, None)])
+    assert bag(membership.pre_membership_totals(s, b, m)) == Counter([("D", 1, 14), ("E", 1, None)])
 
 
 def test_edge_loyalty_points(edge):
     s, m, _ = edge
-    assert bag(points.loyalty_points(s, m)) == Counter([("D", 810), ("E", 350), ("F", None), ("G", 320)])
+    assert bag(points.loyalty_points(s, m)) == Counter([("D", 540), ("E", 250), ("F", None), ("G", 290)])
 
 
 def test_edge_promotion_points(edge):
     s, m, b = edge
-    assert bag(points.promotion_points(s, b, m)) == Counter([("D", 1200), ("E", 300)])
+    assert bag(points.promotion_points(s, b, m)) == Counter([("D", 830), ("E", 140)])
 
 
 EDGE_FLAGS = ["N", "N", "Y", "Y", "Y", "Y", "N", "Y", "Y", "N", "N", "N"]
@@ -226,7 +226,7 @@ def test_empty_tables(spark):
 def test_edge_welcome_week_sales(edge):
     s, m, b = edge
     assert bag(membership.welcome_week_sales(b, s, m)) == Counter([
-        ("D", D(2021, 1, 10), 3, 39), ("E", D(2021, 1, 28), 2, 25), ("H", D(2021, 1, 5), 0, None)])
+        ("D", D(2021, 1, 10), 3, 29), ("E", D(2021, 1, 28), 2, 16), ("H", D(2021, 1, 5), 0, None)])
 
 
 def test_edge_join_boundary_purchases(edge):
@@ -245,23 +245,22 @@ def test_edge_members_without_purchases(edge):
 def test_edge_pre_post_join_spend(edge):
     s, m, b = edge
     assert bag(membership.pre_post_join_spend(s, b, m)) == Counter([
-        ("D", 2, 30, 4, 51), ("E", 1, None, 2, 25), ("G", 2, 22, 0, None)])
+        ("D", 2, 14, 4, 40), ("E", 1, None, 2, 16), ("G", 2, 20, 0, None)])
 
 
 def test_edge_enrollments_and_cohorts(edge):
     s, m, b = edge
     assert bag(membership.enrollments_by_month(b, s)) == Counter([(D(2021, 1, 1), 3, 3, 2)])
     assert bag(membership.cohort_spend(b, s, m)) == Counter([
-        (D(2021, 1, 1), 0, 2, 5, 66), (D(2021, 1, 1), 1, 1, 1, 10)])
+        (D(2021, 1, 1), 0, 2, 5, 47), (D(2021, 1, 1), 1, 1, 1, 9)])
 
 
 def test_seed_points_ledger_and_monthly_statement(seed):
     s, m, b = seed
     ledger = points.points_ledger(s, b, m).select("customer_id", "order_date", "in_welcome_week",
                                                   "is_bonus_product", "points")
-    assert bag(ledger.where("customer_id = 'B'")) == Counter([
-        ("B", D(2021, 1, 1), False, False, 150), ("B", D(2021, 1, 2), False, False, 150),
-        ("B", D(2021, 1, 4), False, True, 200), ("B", D(2021, 1, 11), True, True, 200),
-        ("B", D(2021, 1, 16), False, False, 120)])
+    assert bag(ledger.where("customer_id = 'L'")) == Counter([
+        ("L", D(2021, 1, 2), False, True, 180), ("L", D(2021, 1, 5), False, False, 70),
+        ("L", D(2021, 1, 8), True, True, 180), ("L", D(2021, 1, 20), False, False, 110)])
     assert bag(points.monthly_points_statement(s, b, m)) == Counter([
-        ("A", D(2021, 1, 1), 1370, 1370), ("B", D(2021, 1, 1), 820, 820), ("B", D(2021, 2, 1), 120, 940)])
+        ("K", D(2021, 1, 1), 870, 870), ("L", D(2021, 1, 1), 540, 540), ("L", D(2021, 2, 1), 70, 610)])
