@@ -20,7 +20,13 @@ SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = (r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)"
          r"|(?<![\d+])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)")
 CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d]|[.-]\d)"
-ANY = "|".join((EMAIL, IPV4, DATE, SOCIAL, PHONE, CARD))
+#: Card numbers as they are usually written: solid, in groups of four, or in groups of 4, 6 and 4 or 5.
+USUAL_CARD = r"^(?:\d{13,19}|(?:\d{4}[ -]){3}\d{1,4}|(?:\d{4}[ -]){4}\d{3}|\d{4}[ -]\d{6}[ -]\d{4,5})[ -]?$"
+OTHERS = "|".join((EMAIL, IPV4, DATE, SOCIAL, PHONE))
+#: Numbers in a row, up to a value of another kind: a card may stand between a count and an expiry date.
+NUMBERS = (r"(?<![\d.-])(?=\d(?:[ -]?\d){12})\d++(?!\.\d)"
+           rf"(?:[ -](?!{OTHERS})\d++(?!\.\d))*+")
+ANY = f"{OTHERS}|{NUMBERS}"
 
 FIRST_DAY = "1800-01-01"
 #: The days of 400 years, after which the calendar repeats, as a product of two numbers.
@@ -67,6 +73,34 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(weighed, F.lit(0), lambda a, d: a + d)
 
 
+def _is_card(text: Column) -> Column:
+    digits = F.regexp_replace(text, r"\D", "")
+    return F.length(digits).between(13, 19) & (luhn_sum(digits) % 10 == 0)
+
+
+def _part_cards(numbers: Column) -> Column:
+    """Numbers in a row, cut so that every card number is a part of its own; joining the parts gives the row.
+
+    From each number on, the shortest valid card in a usual grouping counts; what
+    is left over is searched for cards in other groupings.
+    """
+    def mark(groups: Column) -> Column:
+        def step(a: Column, i: Column) -> Column:
+            windows = F.transform(F.sequence(F.lit(1), F.lit(5)), lambda n: F.struct(
+                n.alias("n"), F.array_join(F.slice(groups, i, n), "").alias("text")))
+            card = F.get(F.filter(windows, lambda w: w["text"].rlike(USUAL_CARD) & _is_card(w["text"])), F.lit(0))
+            return F.when(i < a["next"], a).otherwise(F.aggregate(
+                F.array(card), a, lambda b, c: F.struct(
+                    F.concat(b["out"], F.coalesce(F.concat(F.lit("|"), c["text"], F.lit("|")), F.get(groups, i - 1))).alias("out"),
+                    (i + F.coalesce(c["n"], F.lit(1))).alias("next"))))
+
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), F.struct(F.lit("").alias("out"), F.lit(1).alias("next")),
+                           step, lambda a: a["out"])
+
+    marked = F.get(F.transform(F.array(F.split(numbers, r"(?<=[ -])")), mark), F.lit(0))
+    return F.split(F.regexp_replace(marked, CARD, "|$0|"), r"\|")
+
+
 def _fill(template: Column, digits: Column) -> Column:
     """The template with its digits replaced in order."""
     start = F.struct(F.lit("").alias("out"), F.lit(1).alias("at"))
@@ -110,7 +144,7 @@ def _pseudonym(found: Column, key: str) -> Column:
             .when(whole(SOCIAL), F.when(~found.rlike("^(?:000|666|9)|-00-|-0000$"),
                                         _fill(found, permute_digits(digits, key, "social"))).otherwise(found))
             .when(whole(PHONE), phone)
-            .when(luhn_sum(digits) % 10 == 0, card)
+            .when(_is_card(found), card)
             .otherwise(found))
 
 
@@ -131,11 +165,15 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
         # The first test is cheap and spares most texts the search itself.
         F.when(F.col("text").rlike("[0-9@]") & F.col("text").rlike(ANY),
                F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("found"))
-    replaced = found.select("doc", "found", F.when(F.col("found").isNotNull(), F.transform(
-        "found", lambda x: _pseudonym(x, key))).alias("put"))
+    parted = found.select("doc", F.transform("found", lambda x: F.when(
+        x.rlike(f"^{NUMBERS}$"), _part_cards(x)).otherwise(F.array(x))).alias("found"))
+    replaced = parted.select("doc", "found", F.when(F.col("found").isNotNull(), F.transform(
+        "found", lambda parts: F.transform(parts, lambda x: _pseudonym(x, key)))).alias("put"))
     text = F.when(F.col("put").isNull(), F.col("doc.text")).otherwise(F.array_join(F.zip_with(
-        F.split("doc.text", ANY, -1), "put", lambda between, put: F.concat(between, F.coalesce(put, F.lit("")))), ""))
-    changed = F.coalesce(F.size(F.filter(F.arrays_zip("found", "put"), lambda x: x["found"] != x["put"])), F.lit(0))
+        F.split("doc.text", ANY, -1), "put", lambda between, put: F.concat(
+            between, F.coalesce(F.array_join(put, ""), F.lit("")))), ""))
+    changed = F.coalesce(F.size(F.filter(F.arrays_zip(
+        F.flatten("found").alias("found"), F.flatten("put").alias("put")), lambda x: x["found"] != x["put"])), F.lit(0))
     out = replaced.select("doc", text.alias("text"), F.greatest(changed, F.lit(0)).cast("long").alias("n_pseudonyms"))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast(dict(docs.dtypes).get("n_chars", "long"))}
     return out.select(*[(new[c] if c in new else F.col("doc")[c]).alias(c) for c in own], "n_pseudonyms")

@@ -63,6 +63,25 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert got[4]["text"] is None and got[5]["text"] == ""
 
 
+@pytest.mark.parametrize("text, card", [
+    ("4111 1111 1111 1111 12/27", "4111 1111 1111 1111"), ("4111111111111111 123", "4111111111111111"),
+    ("12 4111111111111111", "4111111111111111"), ("2024 4111-1111-1111-1111 7 8", "4111-1111-1111-1111"),
+    ("3782 822463 10005 1234", "3782 822463 10005"), ("41111 11111 111111", "41111 11111 111111"),
+    ("4111111111111111 2.50", "4111111111111111")])
+def test_cards_are_found_beside_other_numbers(spark, text, card):
+    got = pseudonyms.pseudonymize(spark.createDataFrame([(1, f"paid {text} x", None)], SCHEMA), "key").first()
+    before, after = f"paid {text} x".split(card)
+    assert got["n_pseudonyms"] == 1 and card not in got["text"]
+    assert got["text"].startswith(before) and got["text"].endswith(after) and len(got["text"]) == len(text) + 7
+
+
+def test_values_of_other_kinds_beside_a_card_are_replaced_too(spark):
+    text = "4111111111111111 5500000000000004 2000-02-29 4111 1111 1111 1111 10.0.0.1 12 34"
+    got = pseudonyms.pseudonymize(spark.createDataFrame([(1, text, None)], SCHEMA), "key").first()
+    assert got["n_pseudonyms"] == 5 and got["text"].endswith(" 12 34")
+    assert re.fullmatch(r"\d{16} \d{16} \d{4}-\d\d-\d\d \d{4} \d{4} \d{4} \d{4} \d+\.\d+\.\d+\.\d+ 12 34", got["text"])
+
+
 def test_digit_pseudonyms_are_a_permutation(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     out = numbers.select(pseudonyms.permute_digits(F.col("n"), "key", "test").alias("p"))
