@@ -33,13 +33,20 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
             "n_lines", "n_removed_lines", "lost_share", "clean_text", "kept")
 
 
-def line_fails(line: Column, max_noise: float, min_menu_marks: int) -> Column:
-    """Whether one line breaks the punctuation, navigation or boilerplate rule."""
+def line_fails(line: Column, max_noise: float, min_menu_marks: int, min_menu_share: float,
+               min_boilerplate: float) -> Column:
+    """Whether one line breaks the punctuation, navigation or boilerplate rule.
+
+    Every rule is set against the line's length, as a line can be a whole paragraph
+    of prose that quotes a few words or mentions a policy.
+    """
+    phrases = F.length(line) - F.length(F.regexp_replace(line, BOILERPLATE, ""))
+    marks = F.regexp_count(line, F.lit(MENU_MARKS))
     # Most lines match no rule at all, which one search finds out.
     return F.rlike(line, F.lit(f"{NOISE}|{MENU_MARKS}|{BOILERPLATE}")) & (
         (F.regexp_count(line, F.lit(NOISE)) > max_noise * F.length(line))
-        | (F.regexp_count(line, F.lit(MENU_MARKS)) >= min_menu_marks)
-        | F.rlike(line, F.lit(BOILERPLATE)))
+        | ((marks >= min_menu_marks) & (marks >= min_menu_share * F.regexp_count(line, F.lit(f"{WORD}+"))))
+        | ((phrases > 0) & (phrases >= min_boilerplate * F.length(F.trim(line)))))
 
 
 def _hash_windows(df: DataFrame, window: int) -> DataFrame:
@@ -76,7 +83,8 @@ def _covered(starts: Column, window: int) -> Column:
 
 
 def judge_documents(docs: DataFrame, min_words: int = 20, window: int = 8, max_repeated: float = 0.3,
-                    max_noise: float = 0.08, min_menu_marks: int = 3, max_lost: float = 0.4) -> DataFrame:
+                    max_noise: float = 0.08, min_menu_marks: int = 3, max_lost: float = 0.4,
+                    min_menu_share: float = 0.15, min_boilerplate: float = 0.15) -> DataFrame:
     """Measure every document, clean its lines and decide whether to keep it.
 
     ``docs`` needs a ``text`` column; all its columns are returned, followed by
@@ -91,6 +99,10 @@ def judge_documents(docs: DataFrame, min_words: int = 20, window: int = 8, max_r
     * ``clean_text``: the text without the failed lines;
     * ``kept``: false if ``base_failed`` or more than ``max_lost`` of the text was lost.
 
+    A line is navigation if it has ``min_menu_marks`` separators and they make up
+    ``min_menu_share`` of its words, and boilerplate if notices make up
+    ``min_boilerplate`` of its characters.
+
     A null or empty text has no words, so it fails; its ``clean_text`` is empty.
     Equal rows are judged alike and all are returned; no rows give no rows.
     """
@@ -108,7 +120,8 @@ def judge_documents(docs: DataFrame, min_words: int = 20, window: int = 8, max_r
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("body", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        F.filter("lines", lambda x: ~line_fails(x, max_noise, min_menu_marks)).alias("good_lines"),
+        F.filter("lines", lambda x: ~line_fails(
+            x, max_noise, min_menu_marks, min_menu_share, min_boilerplate)).alias("good_lines"),
     )
     hashed = _hash_windows(counted, window)
     # Most texts repeat no window; only the others pay for sorting.

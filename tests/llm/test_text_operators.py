@@ -48,6 +48,17 @@ def test_failed_lines_go_and_documents_losing_too_much_are_rejected(spark):
     assert [r["doc_id"] for r in quality_rules.keep_clean_documents(docs).collect()] == [1]
 
 
+def test_paragraphs_on_one_line_are_kept(spark):
+    quotes = ("Elle a dit « oui » sans lever les yeux de son livre, puis « non » quand il a demandé encore une fois, "
+              "et enfin « peut-être » en fermant la porte derrière elle avant de partir dans la nuit.")
+    policy = ("The museum changed its privacy policy last year, and the director spent most of the spring in long "
+              "meetings about what visitors may photograph and which of the old letters can be shown to the public.")
+    notice = "Read our privacy policy and terms of use."
+    docs = spark.createDataFrame([(1, quotes, None), (2, policy, None), (3, f"{policy}\n{notice}", None)], SCHEMA)
+    got = rows(quality_rules.judge_documents(docs))
+    assert {i: (r["kept"], r["clean_text"]) for i, r in got.items()} == {1: (True, quotes), 2: (True, policy), 3: (True, policy)}
+
+
 def test_pseudonyms_keep_format_and_link_equal_values(spark):
     docs = spark.createDataFrame([
         (1, "card 4111 1111 1111 1111, ip 10.0.0.1, mail a.b@example.com, born 2000-02-29", None),
