@@ -1,7 +1,8 @@
 """Remove passages that repeat across documents, by spans of sentences.
 
-Every run of several consecutive sentences is hashed.  A run that occurs more
-than once anywhere keeps its first occurrence; the sentences covered by any
+Every run of several consecutive sentences is hashed, and so is every long sentence
+by itself, as it can be copied between neighbours that differ.  A run that occurs
+more than once anywhere keeps its first occurrence; the sentences covered by any
 other occurrence are removed, so shared passages survive exactly once.
 """
 
@@ -20,10 +21,12 @@ def split_sentences(text: Column) -> Column:
     return F.split(text, BOUNDARY)
 
 
-def find_repeated_sentences(docs: DataFrame, span: int = 2, min_words: int = 12) -> DataFrame:
+def find_repeated_sentences(docs: DataFrame, span: int = 2, min_words: int = 12, long_words: int = 25) -> DataFrame:
     """Positions of the sentences covered by a span that occurred before.
 
-    Returns ``doc_id`` and ``repeated`` (sentence numbers from 0).  Spans with
+    Returns ``doc_id`` and ``repeated`` (sentence numbers from 0).  Spans are runs of
+    ``span`` sentences, or of more if these are short, texts with fewer sentences
+    than that, and single sentences of ``long_words`` words or more.  Spans with
     fewer than ``min_words`` words are too common to tell of copying and are not
     compared.  The first occurrence is that with the smallest ``doc_id``, then
     the smallest position.  Hot spans are reduced to their first occurrence before
@@ -33,12 +36,18 @@ def find_repeated_sentences(docs: DataFrame, span: int = 2, min_words: int = 12)
         split_sentences(F.coalesce("text", F.lit(""))), lambda s: F.trim(s, F.lit(SPACE))).alias("sentences"))
     hashed = split.select("doc_id", F.transform("sentences", lambda s: F.struct(
         F.xxhash64(s).alias("a"), F.hash(s).alias("b"), F.regexp_count(s, F.lit(r"\S+")).alias("n"))).alias("s"))
-    runs = hashed.select("doc_id", F.posexplode(F.transform(
+    words = lambda run: F.aggregate(run, F.lit(0), lambda a, x: a + x["n"])
+    # Short sentences take in the next ones, up to the words needed for comparing.
+    extended = lambda run, i: F.when(words(run) >= min_words, run).otherwise(F.aggregate(
+        F.slice("s", i + span, min_words), run, lambda a, x: F.when(words(a) >= min_words, a).otherwise(F.concat(a, F.array(x)))))
+    in_a_row = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size("s") - (span - 1), F.lit(1))),
-        lambda i: F.slice("s", i, span))).alias("at", "run"))
-    spans = runs.where(F.size("run") == span).where(
-        F.aggregate("run.n", F.lit(0), lambda a, n: a + n) >= min_words,
-    ).select("doc_id", "at", F.xxhash64("run.a").alias("key"), F.hash("run.b").alias("check"))
+        lambda i: F.struct((i - 1).alias("at"), extended(F.slice("s", i, span), i).alias("run")))
+    alone = F.filter(F.transform("s", lambda x, i: F.struct(i.alias("at"), F.array(x).alias("run"))),
+                     lambda x: (F.size("s") > 1) & (x["run"][0]["n"] >= long_words))
+    spans = hashed.select("doc_id", F.inline(F.concat(in_a_row, alone))).where(
+        words(F.col("run")) >= min_words,
+    ).select("doc_id", "at", F.size("run").alias("length"), F.xxhash64("run.a").alias("key"), F.hash("run.b").alias("check"))
 
     first = spans.groupBy("key", "check").agg(
         F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -49,12 +58,12 @@ def find_repeated_sentences(docs: DataFrame, span: int = 2, min_words: int = 12)
         first.withColumn("joined", joined).alias("f"),
         (F.col("s.joined") == F.col("f.joined")) & (F.col("s.key") == F.col("f.key"))
     ).where(F.struct("s.doc_id", "s.at") != F.col("f.first"))
-    return later.groupBy("s.doc_id").agg(F.collect_set("s.at").alias("starts")).select(
+    return later.groupBy("s.doc_id").agg(F.collect_set(F.struct("s.at", "s.length")).alias("found")).select(
         "doc_id", F.array_distinct(F.flatten(F.transform(
-            "starts", lambda at: F.sequence(at, at + (span - 1))))).alias("repeated"))
+            "found", lambda x: F.sequence(x["at"], x["at"] + x["length"] - 1)))).alias("repeated"))
 
 
-def remove_repeated_passages(docs: DataFrame, span: int = 2, min_words: int = 12) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, span: int = 2, min_words: int = 12, long_words: int = 25) -> DataFrame:
     """The documents without the sentences that repeat an earlier passage.
 
     Returns the columns of ``docs`` with the new ``text`` (and ``n_chars``, if
@@ -64,7 +73,7 @@ def remove_repeated_passages(docs: DataFrame, span: int = 2, min_words: int = 12
     and rows that share one count as the same document.
     """
     own = [c for c in docs.columns if c not in ("n_sentences", "n_removed")]
-    found = find_repeated_sentences(docs, span, min_words)
+    found = find_repeated_sentences(docs, span, min_words, long_words)
     joined = docs.alias("d").join(found.alias("r"), F.col("d.doc_id") == F.col("r.doc_id"), "left")
     sentences = split_sentences(F.col("d.text"))
     text = F.when(F.col("r.repeated").isNull(), F.col("d.text")).otherwise(F.array_join(F.filter(

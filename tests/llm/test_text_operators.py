@@ -110,6 +110,24 @@ def test_repeated_passage_survives_once(spark):
     assert got[2]["text"].startswith("Nothing") and got[4]["text"] is None and got[None]["text"] == passage
 
 
+def test_repeated_long_sentences_survive_once(spark):
+    long = "It went on " + " ".join(f"past house {i} and" for i in range(15)) + " then home."
+    docs = spark.createDataFrame([
+        (1, f"One start. {long} One end.", None), (2, f"Another start. {long} Another end.", None), (3, long, None),
+        (4, "A text of one sentence with some more than twelve words that has a copy", None),
+        (5, "A text of one sentence with some more than twelve words that has a copy", None), (6, "Short. ", None), (7, "Short. ", None)], SCHEMA)
+    got = {i: r["text"] for i, r in rows(sentence_spans.remove_repeated_passages(docs)).items()}
+    assert got[1] == f"One start. {long} One end." and got[2] == "Another start. Another end." and got[3] == ""
+    assert got[4].startswith("A text") and got[5] == "" and got[6] == got[7] == "Short. "
+
+
+def test_repeated_short_sentences_survive_once(spark):
+    calls = "".join(f"Call{i}! " for i in range(12))
+    docs = spark.createDataFrame([(1, f"{calls}One.", None), (2, f"Two. {calls}", None)], SCHEMA)
+    got = {i: r["text"] for i, r in rows(sentence_spans.remove_repeated_passages(docs)).items()}
+    assert got == {1: f"{calls}One.", 2: "Two. "}
+
+
 def test_shortages_go_to_siblings_before_other_branches(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "z", 1000)], "top string, leaf string, tokens long")
     got = {r["leaf"]: r["budget"] for r in mixing.split_budget(leaves, ["top", "leaf"], {}, 0.5, 1).collect()}
