@@ -69,27 +69,32 @@ class Hashing:
 def fit_hashing(sample: np.ndarray, rows: int, neighbours: int, recall: float) -> Hashing:
     """Choose the lines by the number of rows and the visits by the recall on a sample.
 
-    Neighbours in a sample lie farther away than in the whole table and are
-    harder to find, so the recall on all rows is higher.
+    Where the most visits allowed don't reach the recall, there are fewer lines and so
+    larger buckets, down to a single one that holds all rows.  Neighbours in a
+    sample lie farther away than in the whole table and are harder to find, so the
+    recall on all rows is higher.
     """
-    lines = min(24, max(0, round(math.log2(max(1, rows) / BUCKET))))
-    if not lines or len(sample) < 2:
+    most = min(24, max(0, round(math.log2(max(1, rows) / BUCKET))))
+    if not most or len(sample) < 2:
         return Hashing(0, 1.0)
     spread = float(np.sqrt(((sample - sample.mean(0)) ** 2).sum(1).mean())) or 1.0
-    trial = Hashing(lines, 2 * spread, MOST_PROBES)
     queries = sample[:200]
     distances = ((queries[:, None] - sample[None]) ** 2).sum(2) if len(sample) < 500 else (
         (queries**2).sum(1)[:, None] + (sample**2).sum(1)[None] - 2 * queries @ sample.T)
     distances[np.arange(len(queries)), np.arange(len(queries))] = np.inf
     near = np.argsort(distances, 1)[:, :min(neighbours, len(sample) - 1)]
-    visit = np.full(near.shape, MOST_PROBES)
-    for table in range(TABLES):
-        buckets, visits = trial.bucket(sample, table), trial.visits(queries, table)
-        for j in range(near.shape[1]):
-            hit = visits == buckets[near[:, j]][:, None]
-            visit[:, j] = np.minimum(visit[:, j], np.where(hit.any(1), hit.argmax(1), MOST_PROBES))
-    needed = int(np.quantile(visit, recall)) + 1
-    return Hashing(lines, trial.width, min(MOST_PROBES, needed))
+    for lines in range(most, 0, -1):
+        trial = Hashing(lines, 2 * spread, MOST_PROBES)
+        visit = np.full(near.shape, MOST_PROBES)
+        for table in range(TABLES):
+            buckets, visits = trial.bucket(sample, table), trial.visits(queries, table)
+            for j in range(near.shape[1]):
+                hit = visits == buckets[near[:, j]][:, None]
+                visit[:, j] = np.minimum(visit[:, j], np.where(hit.any(1), hit.argmax(1), MOST_PROBES))
+        needed = int(np.quantile(visit, recall, method="higher")) + 1
+        if needed <= MOST_PROBES:
+            return Hashing(lines, trial.width, needed)
+    return Hashing(0, 1.0)
 
 
 def _hash_rows(rows: DataFrame, hashing: Hashing, probing: bool) -> DataFrame:

@@ -87,6 +87,19 @@ def test_nearest_vectors_recall(spark):
     assert hits >= 0.9 * 10 * (ids % 100 == 0).sum()
 
 
+@pytest.mark.parametrize("rows", [10_000, 1_000_000, 1_000_000_000])
+def test_hashing_reaches_the_recall_for_any_number_of_rows(rows):
+    sample = np.random.default_rng(6).standard_normal((2000, 64))
+    hashing = nearest_vectors.fit_hashing(sample, rows, 10, 0.97)
+    far = ((sample[:200, None] - sample[None]) ** 2).sum(2)
+    near = np.argsort(far, 1)[:, 1:11]
+    found = np.zeros(near.shape, bool)
+    for table in range(nearest_vectors.TABLES):
+        buckets, visits = hashing.bucket(sample, table), hashing.visits(sample[:200], table)
+        found |= (buckets[near][:, :, None] == visits[:, None]).any(2)
+    assert found.mean() >= 0.97
+
+
 @pytest.mark.parametrize("job, label, least", [(jobs.score_toxicity, "toxic", 0.97), (jobs.score_quality, "quality", 0.93)])
 def test_scores_on_held_out_labels(spark, job, label, least):
     folder = f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/sf0.1"
