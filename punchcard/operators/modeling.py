@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,36 +78,26 @@ def behaviour_features(priced: DataFrame, as_of: Column | None = None) -> DataFr
     )
 
 
-def _dish_shares(purchases: DataFrame, top_dishes: int) -> DataFrame:
-    """Per customer: share of purchases on each of the ``top_dishes`` best sellers, and on the rest.
-
-    The best sellers come from a bounded top-k; every other product falls in
-    one "other" slot, so the pivot has a fixed, known set of columns.
-    """
-    popular = (
-        purchases.where(F.col("product_id").isNotNull())
-        .groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), "product_id").limit(top_dishes)
-        .withColumn("slot", F.row_number().over(Window.orderBy(F.desc("n"), "product_id")) - 1)
-        .select("product_id", "slot")
-    )
-    slots = list(range(top_dishes + 1))
-    counted = (
-        purchases.join(popular, "product_id", "left")
-        .withColumn("slot", F.coalesce(F.col("slot"), F.lit(top_dishes)))
-        .groupBy("customer_id").pivot("slot", slots).agg(F.count(F.lit(1)))
-        .na.fill(0)
-    )
-    total = sum((F.col(str(s)) for s in slots), F.lit(0))
-    return counted.select("customer_id", *[(F.col(str(s)) / total).alias(f"dish_share_{s}") for s in slots])
+def _dish_shares(purchases: DataFrame) -> DataFrame:
+    """Per customer: share of purchases on each product, as one sparse vector over all products sold."""
+    products = purchases.select("product_id").distinct().withColumn(
+        "slot", F.row_number().over(Window.orderBy("product_id")) - 1)
+    size = products.count()
+    to_vector = F.udf(lambda found: Vectors.sparse(
+        size, [x["slot"] for x in found], np.array([x["n"] for x in found]) / sum(x["n"] for x in found)), VectorUDT())
+    counts = purchases.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("n")).alias("c")
+    placed = counts.join(products.alias("p"), F.col("c.product_id").eqNullSafe(F.col("p.product_id")))
+    return placed.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("slot", "n"))).alias("found")).select(
+        "customer_id", to_vector("found").alias("dish_shares"))
 
 
 def customer_segments(purchases: DataFrame, menu: DataFrame, members: DataFrame, k: int = 6,
-                      top_dishes: int = 8, seed: int = 7, walk_in_ids: Sequence[str] = WALK_IN_IDS) -> DataFrame:
+                      seed: int = 7, walk_in_ids: Sequence[str] = WALK_IN_IDS) -> DataFrame:
     """One segment per card holder from spending, visit frequency, recency and dish preferences.
 
     Features are log-scaled where heavy-tailed, standardized, and clustered with
-    k-means (k-means|| initialisation).  Recency counts days from the
+    k-means (k-means|| initialisation).  The shares of all dishes count together as
+    much as the other features, however long the menu is.  Recency counts days from the
     customer's last purchase to the end of the history; purchases dated later
     are mistyped and left out.
     Columns: customer_id, segment, is_member, spend, visit_days, recency_days, items_per_visit.
@@ -114,7 +107,7 @@ def customer_segments(purchases: DataFrame, menu: DataFrame, members: DataFrame,
         F.count(F.lit(1)).alias("units")))
     holders = holders.where(F.col("order_date").isNull() | (F.col("order_date") <= last_day))
     priced = holders.join(unit_prices(menu), "product_id", "left")
-    features = behaviour_features(priced, F.lit(last_day)).join(_dish_shares(holders, top_dishes), "customer_id")
+    features = behaviour_features(priced, F.lit(last_day)).join(_dish_shares(holders), "customer_id")
     membership = (members.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
                   .withColumn("is_member", F.lit(True)))
     features = (features.join(membership, "customer_id", "left")
@@ -124,10 +117,14 @@ def customer_segments(purchases: DataFrame, menu: DataFrame, members: DataFrame,
     # Training makes many passes; a reliable checkpoint cuts the feature lineage
     # once, so the passes read the features instead of recomputing them.
     logged = _cut_lineage(logged)
-    inputs = [f"log_{c}" for c in numeric] + ["items_per_visit"] + [f"dish_share_{s}" for s in range(top_dishes + 1)]
+    inputs = [f"log_{c}" for c in numeric] + ["items_per_visit"]
+    spread = logged.select(Summarizer.variance(F.col("dish_shares"))).first()[0].toArray()
+    scale = (len(inputs) / (spread.sum() or 1.0)) ** 0.5
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="raw_features", handleInvalid="keep"),
-        StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
+        StandardScaler(inputCol="raw_features", outputCol="behaviour", withMean=True, withStd=True),
+        ElementwiseProduct(inputCol="dish_shares", outputCol="dishes", scalingVec=Vectors.dense([scale] * len(spread))),
+        VectorAssembler(inputCols=["behaviour", "dishes"], outputCol="features"),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),
     ])
     model = pipeline.fit(logged)

@@ -76,3 +76,17 @@ def test_propensity_compares_windows_of_equal_length(history):
     rows = modeling.propensity_training_set(history.purchases, history.menu, history.members, window_days=30)
     assert {r[0] for r in rows.select("label").distinct().collect()} == {0.0, 1.0}
     assert rows.where("tenure_days > 30").count() == 0
+
+
+def test_segments_tell_rare_dishes_apart(spark):
+    # Made-up customers who differ in nothing but their dishes; 30 and 31 sell least.
+    bought = [(f"c{i}", d) for i in range(40) for d in range(1, 9)]
+    bought += [(f"{name}{i}", dish) for name, dish in (("a", 30), ("b", 31)) for i in range(15) for _ in range(8)]
+    purchases = spark.createDataFrame(bought, "customer_id string, product_id long").withColumn(
+        "order_date", F.lit("2021-01-05").cast("date"))
+    menu = spark.createDataFrame([(d, f"dish {d}", 10) for d in [*range(1, 9), 30, 31]], "product_id long, product_name string, price int")
+    members = spark.createDataFrame([], "customer_id string, join_date date")
+    found: dict = {}
+    for r in modeling.customer_segments(purchases, menu, members, k=3).collect():
+        found.setdefault(r["customer_id"][0], set()).add(r["segment"])
+    assert all(len(s) == 1 for s in found.values()) and len(set.union(*found.values())) == 3
