@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchcard.llm import (bpe, compression_quality, mixing, near_duplicates, pseudonyms, quality_rules,
-                           sentence_spans, toxicity, url_filter)
+from punchcard.llm import (bpe, compression_quality, language_model, lexical_search, mixing, near_duplicates, pseudonyms,
+                           quality_rules, sentence_spans, toxicity, url_filter)
+from punchcard.llm import fill_in_middle as middle
 from punchcard.llm import nearest_vectors as nearest
 
 
@@ -119,3 +120,22 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector among all the others."""
     return nearest.nearest_vectors(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form, cuts and digests of every document with its middle at the end, and of the text restored from it."""
+    moved = middle.restore(middle.fill_in_middle(_read(spark, data_dir, "documents")))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a language model that a seventh of them is held out from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = language_model.score_documents(_read(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
