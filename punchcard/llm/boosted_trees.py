@@ -16,6 +16,17 @@ def sample_rows(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.orderBy(F.xxhash64(key), key).limit(rows)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int = 20_000) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of at most ``rows`` labelled documents, always the same ones.
+
+    They are chosen by their ids alone, so only the texts of chosen documents leave
+    their tasks.  Labels that are null or have no document are ignored.
+    """
+    known = labels.where("label is not null").join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = sample_rows(known.select("doc_id", "label"), "doc_id", rows)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def fit_isotonic(scored: DataFrame, score: str = "raw", label: str = "label") -> Callable[[Column], Column]:
     """A rising function from scores to the share of label 1 (columns of doubles), fitted by isotonic regression.
 
@@ -37,24 +48,25 @@ def fit_isotonic(scored: DataFrame, score: str = "raw", label: str = "label") ->
 def fit_boosted_trees(train: DataFrame, trees: int = 20, depth: int = 4, seed: int = 7) -> Callable[[DataFrame], DataFrame]:
     """Learn from ``features`` (array of doubles) and ``label`` (0 or 1); returns a function that adds ``score``.
 
-    A quarter of the rows is kept from the trees and calibrates their scores.
-    If one label is missing there is nothing to learn, and every score is the
-    label that there is, or 0.5 without any rows.
+    A quarter of the rows, by hash of their features, is kept from the trees and
+    calibrates their scores; where few rows leave either part with one label, all
+    rows do both.  If one label is missing altogether there is nothing to learn, and
+    every score is the label that there is, or 0.5 without any rows.
     """
     train = train.select(array_to_vector("features").alias("features"), F.col("label").cast("double"),
-                         (F.rand(seed) < 0.25).alias("calibrates")).cache()
+                         (F.pmod(F.xxhash64("features"), F.lit(4)) == 0).alias("calibrates")).cache()
     counts = {(r["label"], r["calibrates"]): r["count"] for r in train.groupBy("label", "calibrates").count().collect()}
-    if len(counts) < 4:
-        labels = {label for label, _ in counts}
-        constant = labels.pop() if len(labels) == 1 else 0.5
+    labels = {label for label, _ in counts}
+    if len(labels) < 2:
+        constant = labels.pop() if labels else 0.5
         return lambda df: df.withColumn("score", F.lit(constant))
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed, stepSize=0.2, maxMemoryInMB=64).fit(
-        train.where("not calibrates"))
+    learn, check = (train.where("not calibrates"), train.where("calibrates")) if len(counts) == 4 else (train, train)
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed, stepSize=0.2, maxMemoryInMB=64).fit(learn)
 
     def raw(df: DataFrame) -> DataFrame:
         return model.transform(df).withColumn("raw", vector_to_array("probability")[1])
 
-    calibrate = fit_isotonic(raw(train.where("calibrates")))
+    calibrate = fit_isotonic(raw(check))
     train.unpersist()
 
     def score(df: DataFrame) -> DataFrame:

@@ -59,17 +59,16 @@ def _prepared(content: bytes) -> zstandard.ZstdCompressionDict:
     return out
 
 
-def fit_quality(labelled: DataFrame, max_rows: int = 20_000, dictionary_size: int = 400_000) -> Callable[[DataFrame], DataFrame]:
+def fit_quality(labelled: DataFrame, dictionary_size: int = 400_000) -> Callable[[DataFrame], DataFrame]:
     """Learn from ``doc_id``, ``text`` and ``label`` (1: good); returns the scoring function.
 
-    Half of at most ``max_rows`` labelled documents fills the dictionaries, the
+    Half of the labelled documents fills the dictionaries, the
     other half calibrates.  The function takes documents with ``doc_id`` and
     ``text`` and returns ``doc_id`` and ``score`` from 0 to 1 for every row, from
     the whole text.  Null and empty texts compress alike with both dictionaries
     and get the score of that tie; without labelled rows every score is 0.5.
     """
-    train = sample_rows(labelled.where("label is not null").select("doc_id", "text", "label"), "doc_id", max_rows)
-    train = train.withColumn("fills", F.pmod(F.hash("doc_id"), F.lit(2)) == 0).cache()
+    train = labelled.where("label is not null").select("doc_id", "text", "label").withColumn("fills", F.pmod(F.hash("doc_id"), F.lit(2)) == 0).cache()
     good, bad = (build_dictionary(train.where("fills"), label, dictionary_size) for label in (1, 0))
     sizes = compare_sizes(train.where("not fills").select("text", F.col("label").cast("double")), good, bad)
     if not sizes.head(1):

@@ -11,6 +11,7 @@ from punchcard.llm import (bpe, compression_quality, language_model, lexical_sea
                            quality_rules, sentence_spans, toxicity, url_filter)
 from punchcard.llm import fill_in_middle as middle
 from punchcard.llm import nearest_vectors as nearest
+from punchcard.llm.boosted_trees import labelled_texts
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -85,7 +86,7 @@ def _score_by_label(spark: SparkSession, data_dir: str, label: str, held_out: Co
     """Scores of every document from a model that never saw the labels held out."""
     docs = _read(spark, data_dir, "documents")
     labels = _read(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col(label).alias("label"))
-    score = fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    score = fit(labelled_texts(docs, labels))
     return score(docs).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punchcard.llm.boosted_trees import fit_boosted_trees, sample_rows
+from punchcard.llm.boosted_trees import fit_boosted_trees
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Words with digits or signs in place of letters.
@@ -66,15 +66,14 @@ def add_features(docs: DataFrame, lexicon: frozenset[str]) -> DataFrame:
     return docs.select(*[F.col(f"`{c}`") for c in others], "text").mapInArrow(run, schema)
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000, lexicon_size: int = 120) -> Callable[[DataFrame], DataFrame]:
+def fit_toxicity(labelled: DataFrame, lexicon_size: int = 120) -> Callable[[DataFrame], DataFrame]:
     """Learn from ``doc_id``, ``text`` and ``label`` (1: toxic); returns the scoring function.
 
-    At most ``max_rows`` labelled documents are used; rows without a label are
-    ignored.  The function takes documents with ``doc_id`` and ``text`` and
-    returns ``doc_id`` and ``score`` from 0 to 1 for every row, judged by the
-    whole text; null and empty texts get the score of a text without words.
+    Rows without a label are ignored.  The function takes documents with ``doc_id``
+    and ``text`` and returns ``doc_id`` and ``score`` from 0 to 1 for every row, judged
+    by the whole text; null and empty texts get the score of a text without words.
     """
-    train = sample_rows(labelled.where("label is not null").select("doc_id", "text", "label"), "doc_id", max_rows).cache()
+    train = labelled.where("label is not null").select("text", "label").cache()
     lexicon = learn_lexicon(train, lexicon_size)
     score = fit_boosted_trees(add_features(train, lexicon))
     train.unpersist()
