@@ -15,11 +15,11 @@ import ast
 import datetime as dt
 import sys
 
-from punchcard.plans import ingest, jobs, report
+from punchcard.plans import ingest, jobs, published, report
 from punchcard.session import build_session
 from punchcard.streaming import jobs as streams
 
-JOB_MODULES = (jobs, ingest, report, streams)
+JOB_MODULES = (jobs, ingest, published, report, streams)
 
 
 def available_jobs() -> dict[str, object]:

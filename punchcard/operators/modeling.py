@@ -23,20 +23,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from punchcard.functions.pricing import unit_prices
-from punchcard.session import checkpoint_root
+from punchcard.session import cut_lineage
 
 # Ids that name no card holder (unnamed guests share one id).
 WALK_IN_IDS = ("WALKIN",)
 
 
-def _cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and continue from the written copy."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
-
-
 def card_holder_purchases(purchases: DataFrame, walk_in_ids: Sequence[str] = WALK_IN_IDS) -> DataFrame:
     """Purchases by named card holders, with a customer id and an order day."""
     keep = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
@@ -116,7 +108,7 @@ def customer_segments(purchases: DataFrame, menu: DataFrame, members: DataFrame,
     logged = features.select("*", *[F.log1p(F.col(c).cast("double")).alias(f"log_{c}") for c in numeric])
     # Training makes many passes; a reliable checkpoint cuts the feature lineage
     # once, so the passes read the features instead of recomputing them.
-    logged = _cut_lineage(logged)
+    logged = cut_lineage(logged)
     inputs = [f"log_{c}" for c in numeric] + ["items_per_visit"]
     spread = logged.select(Summarizer.variance(F.col("dish_shares"))).first()[0].toArray()
     scale = (len(inputs) / (spread.sum() or 1.0)) ** 0.5
@@ -181,7 +173,7 @@ def membership_propensity(purchases: DataFrame, menu: DataFrame, members: DataFr
     Purchases, spend and visit days are those of that window.
     Columns: customer_id, purchases, spend, visit_days, propensity.
     """
-    training = _cut_lineage(_with_logs(propensity_training_set(purchases, menu, members, walk_in_ids)))
+    training = cut_lineage(_with_logs(propensity_training_set(purchases, menu, members, walk_in_ids)))
     model = _propensity_pipeline().fit(training)
     scored = model.transform(training.where(F.col("label") == 0.0))
     probability = vector_to_array(F.col("probability"))[1]
@@ -191,7 +183,7 @@ def membership_propensity(purchases: DataFrame, menu: DataFrame, members: DataFr
 def propensity_holdout_auc(purchases: DataFrame, menu: DataFrame, members: DataFrame, seed: int = 11,
                            walk_in_ids: Sequence[str] = WALK_IN_IDS) -> float:
     """Area under the ROC curve of the propensity model on a 25% held-out split."""
-    data = _cut_lineage(_with_logs(propensity_training_set(purchases, menu, members, walk_in_ids)))
+    data = cut_lineage(_with_logs(propensity_training_set(purchases, menu, members, walk_in_ids)))
     train, test = data.randomSplit([0.75, 0.25], seed=seed)
     model = _propensity_pipeline().fit(train)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")

@@ -5,18 +5,21 @@ or re-sent later) count once, with the earliest ``received_at``.  Valid lines
 are converted and appended to the store's loaded lines (and so to the current
 ``purchases`` or ``members``); invalid lines go to a quarantine table with the
 first check they fail.  Both appends skip lines already present, so a rerun or
-a restart after a failure never appends a line twice.
+a restart after a failure never appends a line twice, and the order in which
+copies land makes no difference.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.functions.validation import parse_bigint, parse_day, trim_edges, utc_day, valid_customer_id
+from punchcard.session import cut_lineage
 from punchcard.sources.feeds import read_feed
-from punchcard.sources.store import LINE_KEY, Store, feed_store
+from punchcard.sources.store import LINE_KEY, Store, feed_store, file_group
 
 PURCHASE_FIELDS = ("customer_id", "order_date", "product_id")
 MEMBER_FIELDS = ("customer_id", "join_date")
@@ -102,44 +105,38 @@ def rejected_members(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNotNull()).select(*LINE_KEY, "received_at", *MEMBER_FIELDS, "reason")
 
 
-def _write_split(lines: DataFrame, *writers) -> None:
-    """Run several writes over the same new lines, validating them only once.
+def _load(feed: DataFrame, lines: DataFrame, store: Store, accepted: tuple[str, Callable], rejected: tuple[str, Callable]) -> None:
+    """Append the lines of a feed that are new to the store, or known only from a later delivery.
+
+    A line whose earlier delivery lands later is judged anew: what the store held of
+    it is withdrawn first, then the right row is appended, to the other table if
+    need be.  Every write commits whole lines with their identity, so after a crash
+    in between, running the load again completes it and repeats nothing.  Only one
+    load at a time may write to a store.
 
-    The lines are kept (memory, spilling to disk) for the duration of the
-    writes; a lost executor's share is recomputed from the feed files.
+    The new lines are validated once and written to the checkpoint folder, as the
+    tables that they were compared with change under way.
     """
-    lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for write in writers:
-            write(lines)
-    finally:
-        lines.unpersist()
+    groups = [r[0] for r in feed.select(file_group()).distinct().collect()]
+    fresh = cut_lineage(store.news(lines, groups, accepted[0], rejected[0]))
+    corrections = fresh.where("known_at is not null")
+    if not corrections.isEmpty():
+        for table, _ in (accepted, rejected):
+            store.withdraw(corrections, groups, table)
+    for table, select in (rejected, accepted):
+        store.append(select(fresh), table)
 
 
 def load_purchase_lines(feed: DataFrame, store: Store) -> None:
-    """Validate feed rows and append new valid lines and new rejects to the store.
-
-    A line already loaded or quarantined by an earlier run is decided and
-    skipped, so a later copy can never move a line from one table to the
-    other.  Quarantine is written first, then purchases.  Each write commits
-    whole lines with their identity, so after a crash between or during the
-    writes, running the load again finds the committed lines decided and
-    appends only the rest.
-    """
-    lines = validate_purchase_lines(feed)
-    store.note_earlier_copies(lines, "loaded_purchases")
-    fresh = store.undecided(lines, "loaded_purchases", "purchase_quarantine")
-    _write_split(fresh, lambda lines: store.append(rejected_purchases(lines), "purchase_quarantine"),
-                 lambda lines: store.append(accepted_purchases(lines), "loaded_purchases"))
+    """Validate feed rows and append new valid lines and new rejects to the store."""
+    _load(feed, validate_purchase_lines(feed), store, ("loaded_purchases", accepted_purchases),
+          ("purchase_quarantine", rejected_purchases))
 
 
 def load_member_lines(feed: DataFrame, store: Store) -> None:
     """Validate enrollment feed rows and append new valid lines and new rejects to the store."""
-    lines = validate_member_lines(feed)
-    store.note_earlier_copies(lines, "loaded_members")
-    fresh = store.undecided(lines, "loaded_members", "member_quarantine")
-    _write_split(fresh, lambda lines: store.append(rejected_members(lines), "member_quarantine"),
-                 lambda lines: store.append(accepted_members(lines), "loaded_members"))
+    _load(feed, validate_member_lines(feed), store, ("loaded_members", accepted_members),
+          ("member_quarantine", rejected_members))
 
 
 def feed_batch_quality(feed: DataFrame) -> DataFrame:
@@ -187,7 +184,7 @@ def load_purchase_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = feed_store(spark, data_dir)
     load_purchase_lines(_feed(spark, data_dir, "purchase_feed"), store)
-    return store.loaded("loaded_purchases")
+    return store.table("loaded_purchases")
 
 
 def quarantine_purchase_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +199,7 @@ def load_member_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = feed_store(spark, data_dir)
     load_member_lines(_feed(spark, data_dir, "member_feed"), store)
-    return store.loaded("loaded_members")
+    return store.table("loaded_members")
 
 
 def quarantine_member_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from punchcard.operators import approximate, membership, modeling, points, purchases, quality
+from punchcard.operators import approximate, baskets, membership, modeling, points, purchases, quality, retention, uplift
 from punchcard.sources.store import current_history as _history
 
 
@@ -279,3 +279,26 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each join-month cohort buying in each month since joining."""
     h = _history(spark, data_dir)
     return membership.cohort_retention(h.members, h.purchases)
+
+
+def membership_uplift(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
+    """Per join month, how joiners' spend changes compared with non-members'."""
+    h = _history(spark, data_dir)
+    return uplift.membership_uplift(h.purchases, h.members, h.menu, **rules)
+
+
+def dishes_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought on one visit, and how much more often than chance."""
+    return baskets.dishes_bought_together(_history(spark, data_dir).purchases)
+
+
+def dish_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The menu dishes that each card holder has not tried and would like best."""
+    h = _history(spark, data_dir)
+    return baskets.dish_recommendations(h.purchases, h.menu)
+
+
+def report_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored report runs and stream results that may be expired."""
+    listings = [spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet") for name in ("report_runs", "changelog_epochs")]
+    return retention.report_retention(*listings)

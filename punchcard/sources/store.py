@@ -6,10 +6,12 @@ append-only Parquet tables, one row per feed line with the line's identity
 ``(batch_id, line_no)``.  The current ``purchases`` (``members``) table is the
 history plus the loaded lines.
 
-Keeping the line identity in the same row as the appended values is what
-makes loads exactly-once: a single Spark write appends both, so after a crash
-either a line is fully in the store or not at all, and the next run appends
-only the lines whose identity is still missing.
+A line counts as its earliest delivery tells it, but deliveries may land in any
+order.  When an earlier one turns up, its row is appended and the row it corrects is
+noted as withdrawn; readers leave out withdrawn rows, and streams subtract them.
+
+Tables are partitioned by groups of delivery files, so a load compares its lines
+with those of its own files and reads nothing older.
 """
 
 from __future__ import annotations
@@ -17,8 +19,9 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +31,7 @@ from punchcard.sources.tables import MEMBERS_SCHEMA, PURCHASES_SCHEMA, History,
 LINE_KEY = ("batch_id", "line_no")
 
 # Version of the store's folder layout; a new layout starts in a new folder.
-STORE_LAYOUT = "v2"
+STORE_LAYOUT = "v3"
 
 LOADED_PURCHASES_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -66,21 +69,22 @@ MEMBER_QUARANTINE_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
-# When a copy of a loaded line turns out to have arrived before the one that was loaded.
-EARLIER_COPIES_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("received_at", T.TimestampType()),
-])
-
-STORE_TABLES: dict[str, T.StructType] = {
+LINE_SCHEMAS: dict[str, T.StructType] = {
     "loaded_purchases": LOADED_PURCHASES_SCHEMA,
     "purchase_quarantine": PURCHASE_QUARANTINE_SCHEMA,
     "loaded_members": LOADED_MEMBERS_SCHEMA,
     "member_quarantine": MEMBER_QUARANTINE_SCHEMA,
-    "loaded_purchases_earlier_copies": EARLIER_COPIES_SCHEMA,
-    "loaded_members_earlier_copies": EARLIER_COPIES_SCHEMA,
 }
+STORE_TABLES = LINE_SCHEMAS | {f"{name}_withdrawn": schema for name, schema in LINE_SCHEMAS.items()}
+
+# Delivery files whose lines are stored together, and the column that names the group.
+FILES_PER_GROUP = 1000
+GROUP = "file_group"
+
+
+def file_group() -> Column:
+    """The group of delivery files that a line is stored with."""
+    return F.floor(F.col("batch_id") / FILES_PER_GROUP).cast("long").alias(GROUP)
 
 
 @dataclass(frozen=True)
@@ -93,70 +97,46 @@ class Store:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
+    def stored_schema(self, table: str) -> T.StructType:
+        """The columns of a store table, the group of files last."""
+        return T.StructType([*STORE_TABLES[table].fields, T.StructField(GROUP, T.LongType())])
+
     def ensure(self, table: str) -> None:
-        """Create an empty table with its schema unless it already exists."""
-        schema = STORE_TABLES.get(table)
-        if schema is None:
-            raise KeyError(table)
-        self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(table))
-
-    def table(self, table: str) -> DataFrame:
-        """Read one store table (creating it empty when missing)."""
-        self.ensure(table)
-        return conform(self.spark.read.schema(STORE_TABLES[table]).parquet(self.path(table)), STORE_TABLES[table])
+        """Create an empty table unless it already exists."""
+        empty = self.spark.createDataFrame([], self.stored_schema(table))
+        empty.write.mode("ignore").partitionBy(GROUP).parquet(self.path(table))
 
-    def append_new(self, rows: DataFrame, table: str, key: Sequence[str] = LINE_KEY) -> None:
-        """Append the rows whose key is not in the table yet.
+    def rows(self, table: str, groups: Sequence[int] | None = None) -> DataFrame:
+        """All rows of a store table, or only the partitions of some groups of files."""
+        self.ensure(table)
+        rows = self.spark.read.schema(self.stored_schema(table)).parquet(self.path(table))
+        if groups is not None:
+            rows = rows.where(F.col(GROUP).isin(list(groups)))
+        return rows.select(*STORE_TABLES[table].fieldNames())
 
-        The anti-join against the table's own keys makes the append
-        idempotent: running it again, or after a crash, adds nothing twice.
-        Only the key columns of the stored table are read.
-        """
-        self.append(rows.join(self.keys(table, key), list(key), "left_anti"), table)
+    def table(self, table: str, groups: Sequence[int] | None = None) -> DataFrame:
+        """The lines of one table as their earliest deliveries tell them."""
+        withdrawn = self.rows(f"{table}_withdrawn", groups).select(*LINE_KEY, "received_at")
+        return self.rows(table, groups).join(withdrawn, [*LINE_KEY, "received_at"], "left_anti").select(
+            *STORE_TABLES[table].fieldNames())
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Append rows already known to be new (see ``undecided``) in one Spark write."""
-        self.ensure(table)
-        conform(rows, STORE_TABLES[table]).write.mode("append").parquet(self.path(table))
-
-    def keys(self, table: str, key: Sequence[str] = LINE_KEY) -> DataFrame:
-        """The key columns of a store table (only those columns are read)."""
+        """Append rows in one Spark write."""
         self.ensure(table)
-        return self.spark.read.schema(STORE_TABLES[table]).parquet(self.path(table)).select(*key)
-
-    def undecided(self, lines: DataFrame, *tables: str) -> DataFrame:
-        """Lines whose key is in none of the given tables.
-
-        The stored keys are first narrowed to the delivery files present in
-        ``lines`` (a small set), so each load touches the keys of its own files
-        and not the whole history of loaded lines.
-        """
-        batches = lines.select("batch_id").distinct()
-        decided = None
-        for table in tables:
-            keys = self.keys(table).join(batches, "batch_id", "left_semi")
-            decided = keys if decided is None else decided.unionByName(keys)
-        return lines.join(decided, list(LINE_KEY), "left_anti")
-
-    def note_earlier_copies(self, lines: DataFrame, table: str) -> None:
-        """Record copies that arrived before the loaded copy of their line.
-
-        Loaded lines are never rewritten, and streams read each of them once; the
-        earlier time is kept beside them.  Noting a copy twice changes nothing.
-        """
-        loaded = self.table(table).select(*LINE_KEY, F.col("received_at").alias("loaded_at"))
-        earlier = lines.select(*LINE_KEY, "received_at").join(loaded, list(LINE_KEY)).where("received_at < loaded_at")
-        self.append(earlier, f"{table}_earlier_copies")
-
-    def with_first_arrival(self, lines: DataFrame, table: str) -> DataFrame:
-        """Loaded lines with the earliest ``received_at`` of all their copies, in whatever order those came."""
-        first = self.table(f"{table}_earlier_copies").groupBy(*LINE_KEY).agg(F.min("received_at").alias("first_at"))
-        return lines.join(first, list(LINE_KEY), "left").withColumn(
-            "received_at", F.least("received_at", "first_at")).select(*lines.columns)
-
-    def loaded(self, table: str) -> DataFrame:
-        """The lines of ``loaded_purchases`` or ``loaded_members``, each with its first arrival."""
-        return self.with_first_arrival(self.table(table), table)
+        grouped = conform(rows, STORE_TABLES[table]).withColumn(GROUP, file_group())
+        grouped.hint("rebalance", GROUP).write.mode("append").partitionBy(GROUP).parquet(self.path(table))
+
+    def news(self, lines: DataFrame, groups: Sequence[int], *tables: str) -> DataFrame:
+        """The lines that no table knows, or knows only from later deliveries; these have ``known_at``."""
+        known = [self.rows(table, groups).select(*LINE_KEY, "received_at") for table in tables]
+        earliest = reduce(DataFrame.unionByName, known).groupBy(*LINE_KEY).agg(F.min("received_at").alias("known_at"))
+        return lines.join(earliest, list(LINE_KEY), "left").where("known_at is null or received_at < known_at")
+
+    def withdraw(self, earlier: DataFrame, groups: Sequence[int], table: str) -> None:
+        """Note the rows of ``table`` that an earlier delivery of their line corrects; a second time adds nothing."""
+        earlier = earlier.select(*LINE_KEY, F.col("received_at").alias("earlier_at"))
+        corrected = self.table(table, groups).join(earlier, list(LINE_KEY)).where("received_at > earlier_at")
+        self.append(corrected, f"{table}_withdrawn")
 
     def purchases(self, history: History) -> DataFrame:
         """History purchases plus every loaded purchase line."""

@@ -11,10 +11,12 @@ Two stages, each a streaming query with its own checkpoint:
 
 2. **Running results.**  The store's loaded lines are themselves an
    append-only Parquet table, so they are read as a second file stream that
-   carries each line exactly once.  Running aggregates are stateful streaming
-   aggregations in update mode; each micro-batch's changed rows go to a
-   changelog folder per epoch, and the current result is the latest row per
-   key.  Row-level outputs use Spark's exactly-once Parquet file sink.
+   carries each line exactly once, together with the lines withdrawn because an
+   earlier delivery corrects them.  Every micro-batch is summed up by itself
+   and its sums go to a changelog folder per epoch; the current result adds up
+   the epochs.  So a stream keeps no state, whatever the number of customers and
+   days, and a line counts however late it comes.  Row-level outputs use Spark's
+   exactly-once Parquet file sink.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +35,7 @@ from punchcard.functions.validation import utc_day
 from punchcard.operators.relational import dated_members, member_flag
 from punchcard.plans.ingest import load_member_lines, load_purchase_lines
 from punchcard.sources.feeds import FEED_SCHEMAS
-from punchcard.sources.store import LOADED_PURCHASES_SCHEMA, Store
+from punchcard.sources.store import LINE_KEY, LOADED_PURCHASES_SCHEMA, Store
 
 
 def feed_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -78,89 +80,94 @@ def start_member_ingest(stream: DataFrame, store: Store, available_now: bool = T
 
 
 def loaded_line_stream(store: Store, max_files_per_trigger: int = 1024) -> DataFrame:
-    """The store's loaded purchase lines as a stream; every line appears exactly once."""
-    store.ensure("loaded_purchases")
-    return (store.spark.readStream.schema(LOADED_PURCHASES_SCHEMA)
-            .option("maxFilesPerTrigger", str(max_files_per_trigger))
-            .parquet(store.path("loaded_purchases")))
+    """The store's loaded purchase lines as a stream: every line once with ``change`` 1, and -1 if it is withdrawn."""
+    def stream(table: str, change: int) -> DataFrame:
+        store.ensure(table)
+        rows = (store.spark.readStream.schema(store.stored_schema(table))
+                .option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(store.path(table)))
+        return rows.select(*LOADED_PURCHASES_SCHEMA.fieldNames(), F.lit(change).alias("change"))
 
+    return stream("loaded_purchases", 1).unionByName(stream("loaded_purchases_withdrawn", -1))
 
-def start_changelog(aggregated: DataFrame, store: Store, name: str, available_now: bool = True):
-    """Run a streaming aggregation in update mode, writing each epoch's changed rows.
 
-    A replayed epoch writes a second attempt folder with the same rows, which
-    the latest-row-per-key read absorbs; nothing is ever deleted.
+def start_changelog(lines: DataFrame, sum_up: Callable[[DataFrame], DataFrame], store: Store, name: str,
+                    available_now: bool = True):
+    """Write the sums of every micro-batch of lines (see ``running_sums``) as one epoch of a changelog.
+
+    A replayed epoch writes a second attempt folder with the same rows, of which
+    readers take one; nothing is ever deleted.
     """
     target = store.path(f"results/{name}")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         attempt = uuid.uuid4().hex
-        batch.write.parquet(f"{target}/epoch={epoch_id:012d}/attempt={attempt}")
+        sum_up(batch).write.parquet(f"{target}/epoch={epoch_id:012d}/attempt={attempt}")
 
-    query = aggregated.writeStream.outputMode("update").foreachBatch(write)
-    return _run(query, store.path(f"_checkpoints/{name}"), available_now)
+    return _run(lines.writeStream.foreachBatch(write), store.path(f"_checkpoints/{name}"), available_now)
 
 
-def _log_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType()),
-                                               T.StructField("attempt", T.StringType())])
+# What running results add up for each key: lines, those with an amount, and the amount.
+SUMS = ("lines", "priced", "amount")
 
 
-def _latest_per_key(rows: DataFrame, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    values = [f.name for f in schema.fields if f.name not in keys]
-    return (
-        rows.groupBy(*keys)
-        .agg(F.max_by(F.struct(*values), F.struct("epoch", "attempt")).alias("v"))
-        .select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
-    )
+def sums_schema(keys: dict[str, T.DataType]) -> T.StructType:
+    """Columns of a changelog: its keys and the sums."""
+    return T.StructType([*[T.StructField(k, kind) for k, kind in keys.items()],
+                         *[T.StructField(c, T.LongType()) for c in SUMS]])
 
 
-def current_result(store: Store, name: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Latest row per key of a changelog written by ``start_changelog``.
+def running_sums(lines: DataFrame, keys: Sequence[str], amount: Column) -> DataFrame:
+    """Sums per key over lines with a ``change`` of 1 or -1."""
+    return lines.groupBy(*keys).agg(
+        F.sum("change").alias("lines"), F.sum(F.when(amount.isNotNull(), F.col("change")).otherwise(0)).alias("priced"),
+        F.sum(amount * F.col("change")).alias("amount"))
 
-    When ``compact_changelog`` has written snapshots, the read starts from the
-    newest snapshot and only the epochs after it, so its cost stays bounded by
-    the result size plus the recent changes.
-    """
-    spark = store.spark
-    path = store.path(f"results/{name}")
-    log = _read_written(spark, _log_schema(schema), path)
+
+def _epochs(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
+    """Rows of a changelog or of its snapshots with their ``epoch``, each epoch from one attempt."""
+    logged = T.StructType([*schema.fields, T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
+    rows = _read_written(spark, logged, path)
+    if rows is None:
+        return None
+    return rows.join(rows.groupBy("epoch").agg(F.max("attempt").alias("attempt")), ["epoch", "attempt"], "left_semi").drop("attempt")
+
+
+def _total(store: Store, name: str, schema: T.StructType) -> tuple[DataFrame | None, int, int]:
+    """All sums of a changelog per key, its newest epoch, and that of the snapshot they start from."""
+    log = _epochs(store.spark, schema, store.path(f"results/{name}"))
     if log is None:
-        return spark.createDataFrame([], schema)
-    snapshots = _read_written(spark, _log_schema(schema), store.path(f"snapshots/{name}"))
-    if snapshots is None:
-        return _latest_per_key(log, keys, schema)
-    since = snapshots.select(F.max("epoch")).scalar()
-    recent = log.where(F.col("epoch") > since).unionByName(snapshots.where(F.col("epoch") == since))
-    return _latest_per_key(recent, keys, schema)
+        return None, -1, -1
+    snapshots = _epochs(store.spark, schema, store.path(f"snapshots/{name}"))
+    since = -1
+    if snapshots is not None:
+        since = snapshots.agg(F.max("epoch")).first()[0]
+        log = log.where(F.col("epoch") > since).unionByName(snapshots.where(F.col("epoch") == since))
+    newest = log.agg(F.max("epoch")).first()[0]
+    keys = [c for c in schema.fieldNames() if c not in SUMS]
+    return log.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in SUMS]), -1 if newest is None else newest, since
 
 
-def compact_changelog(store: Store, name: str, keys: Sequence[str], schema: T.StructType) -> None:
-    """Write the current result as a snapshot at the newest epoch; nothing is removed.
+def current_result(store: Store, name: str, schema: T.StructType, amount: str) -> DataFrame:
+    """Keys, ``lines`` and amount of a changelog, added up from the newest snapshot on.
 
-    Run it while the stream is stopped, or at any time: a snapshot only
-    summarises epochs that are already committed.
+    The amount is NULL where no line has one; keys whose lines were all withdrawn are left out.
     """
-    spark = store.spark
-    log = spark.read.schema(_log_schema(schema)).parquet(store.path(f"results/{name}"))
-    newest = log.agg(F.max("epoch")).first()[0]
-    if newest is None:
-        return
-    target = f"{store.path(f'snapshots/{name}')}/epoch={newest:012d}/attempt=snapshot-{uuid.uuid4().hex}"
-    current_result(store, name, keys, schema).write.parquet(target)
+    keys = [c for c in schema.fieldNames() if c not in SUMS]
+    total = _total(store, name, schema)[0]
+    if total is None:
+        total = store.spark.createDataFrame([], schema)
+    return total.where("lines > 0").select(*keys, "lines", F.when(F.col("priced") > 0, F.col("amount")).alias(amount))
 
 
-def compact_when_long(store: Store, name: str, keys: Sequence[str], schema: T.StructType, every: int = 100) -> None:
-    """Take a snapshot once ``every`` epochs have been written since the last one."""
-    spark = store.spark
-    log = _read_written(spark, _log_schema(schema), store.path(f"results/{name}"))
-    if log is None:
-        return
-    snapshots = _read_written(spark, _log_schema(schema), store.path(f"snapshots/{name}"))
-    since = -1 if snapshots is None else snapshots.agg(F.max("epoch")).first()[0]
-    pending = log.where(F.col("epoch") > since).select("epoch").distinct().count()
-    if pending >= every:
-        compact_changelog(store, name, keys, schema)
+def compact_when_long(store: Store, name: str, schema: T.StructType, every: int = 100) -> None:
+    """Write the sums so far as a snapshot once ``every`` epochs have passed since the last one.
+
+    Run it while the stream is stopped, or at any time: a snapshot only summarises
+    epochs that are already committed, and nothing is removed.
+    """
+    total, newest, since = _total(store, name, schema)
+    if total is not None and newest - since >= every:
+        total.write.parquet(f"{store.path(f'snapshots/{name}')}/epoch={newest:012d}/attempt={uuid.uuid4().hex}")
 
 
 def start_file_sink(rows: DataFrame, store: Store, name: str, available_now: bool = True):
@@ -175,52 +182,43 @@ def file_sink_rows(store: Store, name: str, schema: T.StructType) -> DataFrame:
     return store.spark.createDataFrame([], schema) if rows is None else rows
 
 
+def without_withdrawn(rows: DataFrame) -> DataFrame:
+    """Rows of a file sink whose line has not been withdrawn, without ``change``."""
+    key = [*LINE_KEY, "received_at"]
+    withdrawn = rows.where("change < 0").select(*key)
+    return rows.where("change > 0").join(withdrawn, key, "left_anti").select(*[c for c in rows.columns if c != "change"])
+
+
 # Running results over loaded purchase lines.
 
-SPEND_SCHEMA = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("lines", T.LongType()),
-                             T.StructField("spend", T.LongType())])
-POINTS_SCHEMA = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("points", T.LongType())])
-DAY_CUSTOMER_SCHEMA = T.StructType([T.StructField("order_date", T.DateType()),
-                                    T.StructField("customer_id", T.StringType()),
-                                    T.StructField("lines", T.LongType()), T.StructField("revenue", T.LongType())])
+BY_CUSTOMER = sums_schema({"customer_id": T.StringType()})
+BY_DAY_AND_CUSTOMER = sums_schema({"order_date": T.DateType(), "customer_id": T.StringType()})
+LATE_LINES_SCHEMA = T.StructType([*LOADED_PURCHASES_SCHEMA.fields, T.StructField("change", T.IntegerType())])
 MEMBER_FLAG_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
-    T.StructField("customer_id", T.StringType()), T.StructField("order_date", T.DateType()),
-    T.StructField("product_id", T.LongType()), T.StructField("join_date", T.DateType()),
-    T.StructField("member_flag", T.StringType())])
+    *LOADED_PURCHASES_SCHEMA.fields, T.StructField("join_date", T.DateType()), T.StructField("member_flag", T.StringType()),
+    T.StructField("change", T.IntegerType())])
 
 
 def running_customer_spend(lines: DataFrame, menu: DataFrame) -> DataFrame:
-    """Streaming lines and spend per customer, priced from a static menu."""
-    return (
-        lines.join(unit_prices(menu), "product_id", "left")
-        .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("unit_price").alias("spend"))
-    )
+    """Lines and spend per customer, priced from a static menu."""
+    return running_sums(lines.join(unit_prices(menu), "product_id", "left"), ["customer_id"], F.col("unit_price"))
 
 
 def running_loyalty_points(lines: DataFrame, menu: DataFrame, rate: int = 10, multiplier: int = 2,
                            bonus_names: Sequence[str] = ("sushi",)) -> DataFrame:
-    """Streaming loyalty points per customer under the named-bonus rule."""
-    return (
-        lines.join(unit_points(menu, rate, multiplier, bonus_names), "product_id", "left")
-        .groupBy("customer_id")
-        .agg(F.sum("unit_points").alias("points"))
-    )
+    """Loyalty points per customer under the named-bonus rule."""
+    points = unit_points(menu, rate, multiplier, bonus_names)
+    return running_sums(lines.join(points, "product_id", "left"), ["customer_id"], F.col("unit_points"))
 
 
 def running_promotion_points(lines: DataFrame, members: DataFrame, menu: DataFrame, promo_days: int = 7,
                              rate: int = 10, multiplier: int = 2, bonus_ids: Sequence[int] = (1,)) -> DataFrame:
-    """Streaming promotion points per member (welcome week or bonus ids, no cutoff)."""
+    """Promotion points per member (welcome week or bonus ids, no cutoff)."""
     doubled = (in_welcome_week(F.col("order_date"), F.col("join_date"), promo_days)
                | is_bonus_product(F.col("product_id"), bonus_ids))
     earned = F.col("unit_price") * F.lit(rate).cast("long") * promotion_factor(doubled, multiplier)
-    return (
-        lines.join(dated_members(members), "customer_id")
-        .join(unit_prices(menu), "product_id", "left")
-        .groupBy("customer_id")
-        .agg(F.sum(earned).alias("points"))
-    )
+    priced = lines.join(dated_members(members), "customer_id").join(unit_prices(menu), "product_id", "left")
+    return running_sums(priced, ["customer_id"], earned)
 
 
 def on_time(lines: DataFrame, allowed_days: int) -> tuple[DataFrame, DataFrame]:
@@ -231,16 +229,8 @@ def on_time(lines: DataFrame, allowed_days: int) -> tuple[DataFrame, DataFrame]:
 
 
 def running_day_customer_revenue(lines: DataFrame, menu: DataFrame) -> DataFrame:
-    """Streaming lines and revenue per (order day, customer).
-
-    Distinct counts are not incremental, so the stream keeps one row per day
-    and customer and the per-day report counts those rows.
-    """
-    return (
-        lines.join(unit_prices(menu), "product_id", "left")
-        .groupBy("order_date", "customer_id")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("unit_price").alias("revenue"))
-    )
+    """Lines and revenue per (order day, customer), from which a day's distinct customers can be counted."""
+    return running_sums(lines.join(unit_prices(menu), "product_id", "left"), ["order_date", "customer_id"], F.col("unit_price"))
 
 
 def daily_revenue_report(day_customer: DataFrame) -> DataFrame:
@@ -251,11 +241,9 @@ def daily_revenue_report(day_customer: DataFrame) -> DataFrame:
 
 def flagged_lines(lines: DataFrame, members: DataFrame) -> DataFrame:
     """Each streaming line with every members row of its customer, or none, and the member flag."""
-    return (
-        lines.join(members.select("customer_id", "join_date"), "customer_id", "left")
-        .select("batch_id", "line_no", "customer_id", "order_date", "product_id", "join_date",
-                member_flag(F.col("order_date"), F.col("join_date")).alias("member_flag"))
-    )
+    flagged = lines.join(members.select("customer_id", "join_date"), "customer_id", "left").withColumn(
+        "member_flag", member_flag(F.col("order_date"), F.col("join_date")))
+    return flagged.select(*MEMBER_FLAG_SCHEMA.fieldNames())
 
 
 def await_all(queries: Sequence, timeout_seconds: int | None = None) -> None:

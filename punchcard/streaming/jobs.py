@@ -8,10 +8,11 @@ nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from punchcard.sources.store import LOADED_PURCHASES_SCHEMA, Store, feed_store
+from punchcard.sources.store import Store, feed_store
 from punchcard.sources.tables import History
 from punchcard.streaming import feeds as st
 
@@ -29,7 +30,7 @@ def stream_load_purchase_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the purchase feed into the store; returns the loaded lines."""
     store = feed_store(spark, data_dir)
     _ingest_purchases(spark, data_dir, store)
-    return store.loaded("loaded_purchases")
+    return store.table("loaded_purchases")
 
 
 def stream_load_member_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,46 +38,36 @@ def stream_load_member_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     store = feed_store(spark, data_dir)
     stream = st.feed_stream(spark, data_dir, "member_feed", FILES_PER_BATCH)
     st.run_stage(lambda: st.start_member_ingest(stream, store))
-    return store.loaded("loaded_members")
+    return store.table("loaded_members")
 
 
-def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running lines and spend per customer over the purchase feed."""
+def _running_result(spark: SparkSession, data_dir: str, name: str, sum_up: Callable[[DataFrame], DataFrame], amount: str) -> DataFrame:
+    """Load what the feed has new, bring the sums per customer up to date and read them."""
     store = feed_store(spark, data_dir)
     _ingest_purchases(spark, data_dir, store)
+    st.run_stage(lambda: st.start_changelog(st.loaded_line_stream(store), sum_up, store, name))
+    st.compact_when_long(store, name, st.BY_CUSTOMER)
+    return st.current_result(store, name, st.BY_CUSTOMER, amount)
+
+
+def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running lines and spend per customer over the purchase feed."""
     menu = History.read(spark, data_dir).menu
-    st.run_stage(lambda: st.start_changelog(
-        st.running_customer_spend(st.loaded_line_stream(store), menu), store, "customer_spend"))
-    st.compact_when_long(store, "customer_spend", ["customer_id"], st.SPEND_SCHEMA)
-    return st.current_result(store, "customer_spend", ["customer_id"], st.SPEND_SCHEMA)
+    return _running_result(spark, data_dir, "customer_spend", lambda lines: st.running_customer_spend(lines, menu), "spend")
 
 
 def stream_loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running loyalty points per customer over the purchase feed."""
-    store = feed_store(spark, data_dir)
-    _ingest_purchases(spark, data_dir, store)
     menu = History.read(spark, data_dir).menu
-    st.run_stage(lambda: st.start_changelog(
-        st.running_loyalty_points(st.loaded_line_stream(store), menu), store, "loyalty_points"))
-    st.compact_when_long(store, "loyalty_points", ["customer_id"], st.POINTS_SCHEMA)
-    return st.current_result(store, "loyalty_points", ["customer_id"], st.POINTS_SCHEMA)
+    return _running_result(spark, data_dir, "loyalty_points", lambda lines: st.running_loyalty_points(lines, menu),
+                           "points").drop("lines")
 
 
 def stream_promotion_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running promotion points per member over the purchase feed."""
-    store = feed_store(spark, data_dir)
-    _ingest_purchases(spark, data_dir, store)
     h = History.read(spark, data_dir)
-    st.run_stage(lambda: st.start_changelog(
-        st.running_promotion_points(st.loaded_line_stream(store), h.members, h.menu), store, "promotion_points"))
-    st.compact_when_long(store, "promotion_points", ["customer_id"], st.POINTS_SCHEMA)
-    return st.current_result(store, "promotion_points", ["customer_id"], st.POINTS_SCHEMA)
-
-
-def _set_aside(store: Store, allowed_days: int) -> tuple[DataFrame, DataFrame]:
-    """Lines that the revenue stream set aside: those cleared by an earlier copy since, and the late ones."""
-    lines = st.file_sink_rows(store, "late_lines", LOADED_PURCHASES_SCHEMA)
-    return st.on_time(store.with_first_arrival(lines, "loaded_purchases"), allowed_days)
+    return _running_result(spark, data_dir, "promotion_points",
+                           lambda lines: st.running_promotion_points(lines, h.members, h.menu), "points").drop("lines")
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, allowed_days: int = 2) -> DataFrame:
@@ -85,22 +76,17 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, allowed_days: int =
     _ingest_purchases(spark, data_dir, store)
     menu = History.read(spark, data_dir).menu
     timely, late = st.on_time(st.loaded_line_stream(store), allowed_days)
-    st.await_all([
-        st.start_changelog(st.running_day_customer_revenue(timely, menu), store, "day_customer_revenue"),
-        st.start_file_sink(late, store, "late_lines"),
-    ])
-    keys = ["order_date", "customer_id"]
-    st.compact_when_long(store, "day_customer_revenue", keys, st.DAY_CUSTOMER_SCHEMA)
-    counted = st.current_result(store, "day_customer_revenue", keys, st.DAY_CUSTOMER_SCHEMA)
-    cleared, _ = _set_aside(store, allowed_days)
-    both = counted.unionByName(st.running_day_customer_revenue(cleared, menu))
-    return st.daily_revenue_report(both.groupBy(*keys).agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")))
+    name = "day_customer_revenue"
+    st.await_all([st.start_changelog(timely, lambda lines: st.running_day_customer_revenue(lines, menu), store, name),
+                  st.start_file_sink(late, store, "late_lines")])
+    st.compact_when_long(store, name, st.BY_DAY_AND_CUSTOMER)
+    return st.daily_revenue_report(st.current_result(store, name, st.BY_DAY_AND_CUSTOMER, "revenue"))
 
 
 def stream_late_lines(spark: SparkSession, data_dir: str, allowed_days: int = 2) -> DataFrame:
     """Side output of ``stream_daily_revenue``: the lines set aside as too late."""
     stream_daily_revenue(spark, data_dir, allowed_days)
-    return _set_aside(feed_store(spark, data_dir), allowed_days)[1]
+    return st.without_withdrawn(st.file_sink_rows(feed_store(spark, data_dir), "late_lines", st.LATE_LINES_SCHEMA))
 
 
 def stream_member_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,4 +96,4 @@ def stream_member_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     members = History.read(spark, data_dir).members
     st.run_stage(lambda: st.start_file_sink(st.flagged_lines(st.loaded_line_stream(store), members), store,
                                             "member_flag"))
-    return st.file_sink_rows(store, "member_flag", st.MEMBER_FLAG_SCHEMA)
+    return st.without_withdrawn(st.file_sink_rows(store, "member_flag", st.MEMBER_FLAG_SCHEMA)).drop("received_at")

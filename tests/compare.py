@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 import duckdb
 
 FEED_AND_HISTORY_TABLES = ("purchases", "menu", "members", "purchase_feed", "member_feed",
-                           "lineitem", "orders", "part", "customer")
+                           "lineitem", "orders", "part", "customer", "report_runs", "changelog_epochs")
 
 
 def _norm(value):

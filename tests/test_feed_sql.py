@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from punchcard.plans import ingest, reference_sql, reference_sql_names
+from punchcard.plans import ingest, published, reference_sql, reference_sql_names
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
@@ -16,6 +16,8 @@ JOBS = {
     "load_member_feed": ingest.load_member_feed,
     "quarantine_member_feed": ingest.quarantine_member_feed,
     "feed_batch_quality": ingest.purchase_feed_quality,
+    "publish_history_tables": published.publish_history_tables,
+    "refresh_loyalty_accounts": published.refresh_loyalty_accounts,
 }
 
 

@@ -72,8 +72,7 @@ def test_stream_survives_stop_restart_and_late_copies(spark, sf001, scratch_dir)
     assert got == expected
     keys = store.table("loaded_purchases").groupBy("batch_id", "line_no").count()
     assert keys.where(F.col("count") > 1).count() == 0
-    loaded = store.keys("loaded_purchases")
-    quarantined = store.keys("purchase_quarantine")
+    loaded, quarantined = store.table("loaded_purchases"), store.table("purchase_quarantine")
     assert loaded.join(quarantined, ["batch_id", "line_no"]).count() == 0
 
 
@@ -106,8 +105,8 @@ def test_running_spend_survives_restart_without_double_counting(spark, sf001, sc
     def run_both():
         st.await_all([st.start_purchase_ingest(st.feed_stream(spark, f"{scratch_dir}/landing", "purchase_feed", 3),
                                                store)])
-        st.await_all([st.start_changelog(st.running_customer_spend(st.loaded_line_stream(store), menu), store,
-                                         "customer_spend")])
+        st.await_all([st.start_changelog(st.loaded_line_stream(store), lambda lines: st.running_customer_spend(lines, menu),
+                                         store, "customer_spend")])
 
     for i in range(n // 3):
         _land(spark, scratch_dir, i)
@@ -116,50 +115,54 @@ def test_running_spend_survives_restart_without_double_counting(spark, sf001, sc
         _land(spark, scratch_dir, i)
     run_both()
     run_both()
-    got = Counter(tuple(r) for r in st.current_result(store, "customer_spend", ["customer_id"], st.SPEND_SCHEMA)
-                  .collect())
-    lines = ingest.accepted_purchases(ingest.validate_purchase_lines(feed))
-    want = Counter(tuple(r) for r in st.running_customer_spend(lines, menu).collect())
+    got = Counter(tuple(r) for r in st.current_result(store, "customer_spend", st.BY_CUSTOMER, "spend").collect())
+    lines = ingest.accepted_purchases(ingest.validate_purchase_lines(feed)).withColumn("change", F.lit(1))
+    want = Counter((r["customer_id"], r["lines"], r["amount"]) for r in st.running_customer_spend(lines, menu).collect())
     assert got == want
 
 
-def test_changelog_keeps_the_latest_row_per_key_across_replayed_epochs(spark, scratch_dir):
+def write_epoch(spark, store, name, epoch, attempt, rows):
+    """One epoch of a changelog with rows made up for the test: customer, lines, priced lines, amount."""
+    spark.createDataFrame(rows, st.BY_CUSTOMER).write.parquet(
+        f"{store.path(f'results/{name}')}/epoch={epoch:012d}/attempt={attempt}")
+
+
+def spend_now(store, name="spend"):
+    return Counter(tuple(r) for r in st.current_result(store, name, st.BY_CUSTOMER, "spend").collect())
+
+
+def test_changelog_adds_up_epochs_and_counts_replayed_ones_once(spark, scratch_dir):
     store = Store(spark, f"{scratch_dir}/store")
-    path = store.path("results/spend")
-    # Rows made up for the test: epoch 1 written twice (a replay), epoch 2 updates customer A.
-    first = spark.createDataFrame([("A", 1, 10), ("B", 2, 30)], st.SPEND_SCHEMA)
-    first.write.parquet(f"{path}/epoch=000000000001/attempt=aaa")
-    first.write.parquet(f"{path}/epoch=000000000001/attempt=bbb")
-    spark.createDataFrame([("A", 3, 45)], st.SPEND_SCHEMA).write.parquet(f"{path}/epoch=000000000002/attempt=ccc")
-    got = Counter(tuple(r) for r in st.current_result(store, "spend", ["customer_id"], st.SPEND_SCHEMA).collect())
-    assert got == Counter([("A", 3, 45), ("B", 2, 30)])
+    assert not spend_now(store)
+    for attempt in ("aaa", "bbb"):
+        write_epoch(spark, store, "spend", 1, attempt, [("A", 1, 1, 10), ("B", 2, 2, 30), ("C", 1, 1, 5), ("D", 2, 1, 7)])
+    # A buys more; the only line of C and the only priced one of D are withdrawn.
+    write_epoch(spark, store, "spend", 2, "ccc", [("A", 2, 2, 35), ("C", -1, -1, -5), ("D", -1, -1, -7)])
+    assert spend_now(store) == Counter([("A", 3, 45), ("B", 2, 30), ("D", 1, None)])
 
 
-def test_compacted_changelog_reads_the_same_result(spark, scratch_dir):
+def test_long_changelogs_get_snapshots_that_keep_the_result(spark, scratch_dir):
     store = Store(spark, f"{scratch_dir}/store")
-    path = store.path("results/spend")
-    # Rows made up for the test.
-    spark.createDataFrame([("A", 1, 10), ("B", 2, 30)], st.SPEND_SCHEMA).write.parquet(
-        f"{path}/epoch=000000000001/attempt=aaa")
-    spark.createDataFrame([("A", 3, 45)], st.SPEND_SCHEMA).write.parquet(f"{path}/epoch=000000000002/attempt=bbb")
-    before = Counter(tuple(r) for r in st.current_result(store, "spend", ["customer_id"], st.SPEND_SCHEMA).collect())
-    st.compact_changelog(store, "spend", ["customer_id"], st.SPEND_SCHEMA)
-    spark.createDataFrame([("C", 1, 5)], st.SPEND_SCHEMA).write.parquet(f"{path}/epoch=000000000003/attempt=ccc")
-    after = Counter(tuple(r) for r in st.current_result(store, "spend", ["customer_id"], st.SPEND_SCHEMA).collect())
-    assert before == Counter([("A", 3, 45), ("B", 2, 30)])
-    assert after == before + Counter([("C", 1, 5)])
-
-
-def test_long_changelogs_get_a_snapshot(spark, scratch_dir):
+    for epoch, spend in ((0, 10), (1, 10), (2, 15)):
+        write_epoch(spark, store, "spend", epoch, "a", [("A", 1, 1, spend)])
+    st.compact_when_long(store, "spend", st.BY_CUSTOMER, every=5)
+    assert not os.path.exists(store.path("snapshots/spend"))
+    st.compact_when_long(store, "spend", st.BY_CUSTOMER, every=3)
+    st.compact_when_long(store, "spend", st.BY_CUSTOMER, every=3)
+    assert os.listdir(store.path("snapshots/spend")) == ["epoch=000000000002"]
+    assert spend_now(store) == Counter([("A", 3, 35)])
+    for epoch in (3, 4, 5):
+        write_epoch(spark, store, "spend", epoch, "a", [("A", 1, 1, 5), ("B", 1, 1, 1)])
+    assert spend_now(store) == Counter([("A", 6, 50), ("B", 3, 3)])
+    st.compact_when_long(store, "spend", st.BY_CUSTOMER, every=3)
+    assert spend_now(store) == Counter([("A", 6, 50), ("B", 3, 3)])
+
+
+def test_streams_hold_no_state(spark, sf0001, scratch_dir):
     store = Store(spark, f"{scratch_dir}/store")
-    path = store.path("results/points")
-    # Rows made up for the test: three epochs, one key updated in each.
-    for epoch, points_now in ((1, 10), (2, 20), (3, 35)):
-        spark.createDataFrame([("A", points_now)], st.POINTS_SCHEMA).write.parquet(
-            f"{path}/epoch={epoch:012d}/attempt=a")
-    st.compact_when_long(store, "points", ["customer_id"], st.POINTS_SCHEMA, every=5)
-    assert not os.path.exists(store.path("snapshots/points"))
-    st.compact_when_long(store, "points", ["customer_id"], st.POINTS_SCHEMA, every=3)
-    assert os.path.exists(store.path("snapshots/points"))
-    got = [tuple(r) for r in st.current_result(store, "points", ["customer_id"], st.POINTS_SCHEMA).collect()]
-    assert got == [("A", 35)]
+    ingest.load_purchase_lines(read_feed(spark, f"{sf0001}/purchase_feed.parquet", "purchase_feed"), store)
+    menu = History.read(spark, sf0001).menu
+    query = st.start_changelog(st.loaded_line_stream(store), lambda lines: st.running_day_customer_revenue(lines, menu),
+                               store, "days")
+    st.await_all([query])
+    assert query.lastProgress.numInputRows > 0 and query.lastProgress.stateOperators == []
