@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding through a table of distinct words.
 
-Spark splits the texts into words.  Each task keeps a table of the distinct
-words it has met, encodes every one of them once, and joins the ids back by
-position; decoding joins ids with the vocabulary's pieces.  A
-vocabulary is a bounded table of some 50,000 pieces, so it is sent to every
-task; words are not, as their number grows with the corpus.
+Spark splits the texts into words.  Documents are packed into blocks that hold every
+distinct word once and, for each place in the texts, the number of its word.  The
+distinct words of all blocks meet by hash, where each is encoded once for the whole
+corpus; the ids go back to the blocks and are joined with the places.  So far fewer
+words are shuffled than the texts hold.  Decoding joins ids with the vocabulary's
+pieces, a bounded table that is sent to every task.
 """
 
 from __future__ import annotations
@@ -16,15 +17,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from punchcard.llm.components import cut_lineage
+
 #: A byte-level vocabulary never joins characters across the place before a
 #: single space that a visible character follows.
 WORD_START = r"(?= [^\s\p{Z}\p{C}])"
-#: Words that one step encodes and a task's table holds, which bounds its memory.
-STEP = 1_000_000
+#: Words that a block holds; a longer text has a block of its own.
+BLOCK = 8_000_000
+#: Packets that a block's distinct words are dealt into, at least, and words of all blocks for each of them.
+RANGES, RANGE_WORDS = 256, 500_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -41,56 +48,99 @@ def _lists(values: pa.Array, lengths: np.ndarray) -> pa.LargeListArray:
     return pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int64()), values)
 
 
-class _WordTable:
-    """Distinct words and their ids, filled as a task meets them."""
-
-    def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.words = pa.array([], pa.string())
-        self.ids = _lists(pa.array([], pa.int32()), np.array([], np.int64))
-
-    def encode(self, words: pa.Array) -> pa.LargeListArray:
-        """Ids of every word; only words that the table lacks are encoded."""
-        distinct = words.dictionary_encode()
-        new = distinct.dictionary.filter(pc.invert(pc.is_in(distinct.dictionary, self.words)))
-        if len(self.words) + len(new) > STEP:
-            self.words, self.ids, new = self.words[:0], self.ids[:0], distinct.dictionary
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
-        ids = pa.array(np.fromiter(itertools.chain.from_iterable(found), np.int32))
-        self.ids = pa.concat_arrays([self.ids, _lists(ids, np.fromiter(map(len, found), np.int64, len(found)))])
-        self.words = pa.concat_arrays([self.words, new])
-        return self.ids.take(pc.index_in(distinct.dictionary, self.words).take(distinct.indices))
+def _compressed(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, the first byte of each before all second ones."""
+    return pa.compress(np.ascontiguousarray(numbers.astype(np.int32).view(np.uint8).reshape(-1, 4).T), "zstd", asbytes=True)
 
 
-def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Encode the whole ``text`` of every document.
+def _expanded(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view(np.int32).ravel()
 
-    Returns ``doc_id`` and ``ids``, exactly as the tokenizer encodes the text
-    without adding special tokens; names of special tokens inside a text become
-    their ids.  Null and empty texts have no ids.  Repeated rows are all returned.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
+def _pack(docs: DataFrame) -> DataFrame:
+    """Blocks of documents (``doc_id``, ``words``): distinct words, and the number of each place's word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _WordTable(shared.value)
+        names = (f"{TaskContext.get().partitionId()}-{i}" for i in itertools.count())
         for batch in batches:
-            words = batch.column(1)
-            ends = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))
+            sizes = pc.list_value_length(batch.column(1)).to_numpy(zero_copy_only=False)
+            ends = np.cumsum(sizes)
             start = 0
             while start < len(batch):
-                done = ends[start - 1] if start else 0
-                stop = max(start + 1, int(np.searchsorted(ends, done + STEP)))
-                part = words.slice(start, stop - start)
-                ids = table.encode(part.flatten())
-                bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(part).to_numpy(zero_copy_only=False))])
-                places = ids.offsets.to_numpy()[bounds]
+                stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + BLOCK, "right")))
+                part = batch.slice(start, stop - start)
+                coded = part.column(1).flatten().dictionary_encode()
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(start, stop - start),
-                    pa.ListArray.from_arrays(pa.array(places.astype(np.int32)), ids.flatten())], ["doc_id", "ids"])
+                    pa.array([next(names)]), pa.array([part.column(0)], pa.list_(pa.int64())),
+                    pa.array([sizes[start:stop]], pa.list_(pa.int32())), _lists(coded.dictionary, np.array([len(coded.dictionary)])).cast(
+                        pa.list_(pa.string())), pa.array([_compressed(coded.indices.to_numpy())], pa.binary())],
+                    ["block", "ids", "sizes", "words", "places"])
                 start = stop
 
+    return docs.mapInArrow(run, "block string, ids array<long>, sizes array<int>, words array<string>, places binary")
+
+
+def _encode_words(blocks: DataFrame, tokenizer: str) -> DataFrame:
+    """Token ids (``tokens``, ``sizes``) of the distinct words of every block, with their numbers (``at``)."""
+    shared = blocks.sparkSession.sparkContext.broadcast(tokenizer)
+    total = blocks.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0]
+    ranges = max(RANGES, total // RANGE_WORDS)
+    loaded: list[Tokenizer] = []  # of a task, which encodes several ranges
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words in zip(batch.column("block"), batch.column("words")):
+                words = words.values
+                to = np.fromiter((xxhash.xxh3_64_intdigest(w) % ranges for w in words.to_pylist()), np.int32, len(words))
+                at = np.argsort(to, kind="stable")
+                filled, sizes = np.unique(to, return_counts=True)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(filled), pa.array([block.as_py()] * len(filled), pa.string()),
+                    _lists(pa.array(at.astype(np.int32)), sizes).cast(pa.list_(pa.int32())),
+                    _lists(words.take(pa.array(at)), sizes).cast(pa.list_(pa.string()))], ["range", "block", "at", "words"])
+
+    def encode_once(asked: pa.Table) -> pa.Table:
+        if not loaded:
+            loaded.append(Tokenizer.from_str(shared.value))
+        asked = asked.combine_chunks()
+        words = asked.column("words").combine_chunks()
+        distinct = words.flatten().dictionary_encode()
+        found = [e.ids for e in loaded[0].encode_batch_fast(distinct.dictionary.to_pylist(), add_special_tokens=False)]
+        of_distinct = _lists(pa.array(np.fromiter(itertools.chain.from_iterable(found), np.int32)),
+                             np.fromiter(map(len, found), np.int64, len(found)))
+        tokens = of_distinct.take(distinct.indices)
+        sizes = pc.list_value_length(tokens).cast(pa.int32())
+        per_block = pc.list_value_length(words).to_numpy(zero_copy_only=False)
+        per_block_tokens = np.add.reduceat(sizes.to_numpy(), np.cumsum(per_block) - per_block)
+        return pa.table([asked.column("block"), asked.column("at"), _lists(sizes, per_block).cast(pa.list_(pa.int32())),
+                         _lists(tokens.flatten(), per_block_tokens).cast(pa.list_(pa.int32()))], ["block", "at", "sizes", "tokens"])
+
+    asked = blocks.select("block", "words").mapInArrow(deal, "range int, block string, at array<int>, words array<string>")
+    return asked.groupBy("range").applyInArrow(encode_once, "block string, at array<int>, sizes array<int>, tokens array<int>")
+
+
+def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Encode the whole ``text`` of every document.
+
+    Returns ``doc_id`` and ``ids``, exactly as the tokenizer encodes the text
+    without adding special tokens; names of special tokens inside a text become
+    their ids.  Null and empty texts have no ids.  Repeated rows are all returned.
+    """
     words = F.filter(F.split(F.coalesce("text", F.lit("")), WORD_START), lambda w: w != "")
-    return docs.select(F.col("doc_id").cast("long"), words.alias("words")).mapInArrow(run, "doc_id long, ids array<int>")
+    blocks = cut_lineage(_pack(docs.select(F.col("doc_id").cast("long"), words.alias("words"))))
+    encoded = cut_lineage(_encode_words(blocks, tokenizer))
+
+    def join(block: pa.Table, found: pa.Table) -> pa.Table:
+        block, sizes = block.combine_chunks(), block.column("sizes")[0].values.to_numpy()
+        at, of_word, tokens = (np.concatenate([np.array([], np.int32), *(v.values.to_numpy() for v in found.column(c))])
+                               for c in ("at", "sizes", "tokens"))
+        ids = _lists(pa.array(tokens), of_word).take(pa.array(np.argsort(at))).take(
+            pa.array(_expanded(block.column("places")[0].as_py(), int(sizes.sum()))))
+        bounds = ids.offsets.to_numpy()[np.concatenate([[0], np.cumsum(sizes)])]
+        return pa.table([block.column("ids")[0].values, pa.ListArray.from_arrays(
+            pa.array((bounds - bounds[0]).astype(np.int32)), ids.flatten())], ["doc_id", "ids"])
+
+    return blocks.drop("words").groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(join, "doc_id long, ids array<int>")
 
 
 def _piece_bytes(tokenizer: str) -> list[bytes]:
