@@ -81,7 +81,10 @@ def _pack(docs: DataFrame) -> DataFrame:
 
 
 def _encode_words(blocks: DataFrame, tokenizer: str) -> DataFrame:
-    """Token ids (``tokens``, ``sizes``) of the distinct words of every block, with their numbers (``at``)."""
+    """Token ids (``tokens``, ``sizes``) of the ``n`` distinct words of every block and range, and their numbers (``at``).
+
+    Blocks send their words in packets, one for each range of hashes; all numbers travel compressed.
+    """
     shared = blocks.sparkSession.sparkContext.broadcast(tokenizer)
     total = blocks.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0]
     ranges = max(RANGES, total // RANGE_WORDS)
@@ -90,33 +93,36 @@ def _encode_words(blocks: DataFrame, tokenizer: str) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, words in zip(batch.column("block"), batch.column("words")):
-                words = words.values
-                to = np.fromiter((xxhash.xxh3_64_intdigest(w) % ranges for w in words.to_pylist()), np.int32, len(words))
-                at = np.argsort(to, kind="stable")
-                filled, sizes = np.unique(to, return_counts=True)
+                words = [w.encode() for w in words.values.to_pylist()]
+                to = np.fromiter((xxhash.xxh3_64_intdigest(w) % ranges for w in words), np.int32, len(words))
+                order = np.argsort(to, kind="stable")
+                packets = [p for p in np.split(order, np.flatnonzero(np.diff(to[order])) + 1) if len(p)]
+                own = [[words[i] for i in p] for p in packets]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(filled), pa.array([block.as_py()] * len(filled), pa.string()),
-                    _lists(pa.array(at.astype(np.int32)), sizes).cast(pa.list_(pa.int32())),
-                    _lists(words.take(pa.array(at)), sizes).cast(pa.list_(pa.string()))], ["range", "block", "at", "words"])
+                    pa.array([to[p[0]] for p in packets], pa.int32()), pa.array([block.as_py()] * len(packets), pa.string()),
+                    pa.array(map(len, packets), pa.int32()), pa.array([_compressed(np.diff(p, prepend=0)) for p in packets], pa.binary()),
+                    pa.array([_compressed(np.array([*map(len, o)])) for o in own], pa.binary()),
+                    pa.array([pa.compress(b"".join(o), "zstd", asbytes=True) for o in own], pa.binary())],
+                    ["range", "block", "n", "at", "lengths", "words"])
 
     def encode_once(asked: pa.Table) -> pa.Table:
         if not loaded:
             loaded.append(Tokenizer.from_str(shared.value))
-        asked = asked.combine_chunks()
-        words = asked.column("words").combine_chunks()
-        distinct = words.flatten().dictionary_encode()
-        found = [e.ids for e in loaded[0].encode_batch_fast(distinct.dictionary.to_pylist(), add_special_tokens=False)]
-        of_distinct = _lists(pa.array(np.fromiter(itertools.chain.from_iterable(found), np.int32)),
-                             np.fromiter(map(len, found), np.int64, len(found)))
-        tokens = of_distinct.take(distinct.indices)
-        sizes = pc.list_value_length(tokens).cast(pa.int32())
-        per_block = pc.list_value_length(words).to_numpy(zero_copy_only=False)
-        per_block_tokens = np.add.reduceat(sizes.to_numpy(), np.cumsum(per_block) - per_block)
-        return pa.table([asked.column("block"), asked.column("at"), _lists(sizes, per_block).cast(pa.list_(pa.int32())),
-                         _lists(tokens.flatten(), per_block_tokens).cast(pa.list_(pa.int32()))], ["block", "at", "sizes", "tokens"])
-
-    asked = blocks.select("block", "words").mapInArrow(deal, "range int, block string, at array<int>, words array<string>")
-    return asked.groupBy("range").applyInArrow(encode_once, "block string, at array<int>, sizes array<int>, tokens array<int>")
+        asked, words = asked.combine_chunks(), []
+        sizes = asked.column("n").to_numpy()
+        for n, lengths, text in zip(sizes, *(asked.column(c).to_pylist() for c in ("lengths", "words"))):
+            ends = np.cumsum(_expanded(lengths, n))
+            text = pa.decompress(text, int(ends[-1]), "zstd", asbytes=True)
+            words += [text[a:b] for a, b in zip([0, *ends], ends)]
+        distinct = pa.array(words, pa.binary()).cast(pa.string()).dictionary_encode()
+        found = [np.array(e.ids, np.int32) for e in loaded[0].encode_batch_fast(distinct.dictionary.to_pylist(), add_special_tokens=False)]
+        packets = [[found[i] for i in p] for p in np.split(distinct.indices.to_numpy(), np.cumsum(sizes)[:-1])]
+        return pa.table([asked.column("block"), asked.column("n"), asked.column("at"),
+                         pa.array([_compressed(np.array([*map(len, p)])) for p in packets], pa.binary()),
+                         pa.array([_compressed(np.concatenate(p)) for p in packets], pa.binary())], ["block", "n", "at", "sizes", "tokens"])
+
+    asked = blocks.select("block", "words").mapInArrow(deal, "range int, block string, n int, at binary, lengths binary, words binary")
+    return asked.groupBy("range").applyInArrow(encode_once, "block string, n int, at binary, sizes binary, tokens binary")
 
 
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -128,14 +134,17 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
     words = F.filter(F.split(F.coalesce("text", F.lit("")), WORD_START), lambda w: w != "")
     blocks = cut_lineage(_pack(docs.select(F.col("doc_id").cast("long"), words.alias("words"))))
-    encoded = cut_lineage(_encode_words(blocks, tokenizer))
+    encoded = _encode_words(blocks, tokenizer)
 
     def join(block: pa.Table, found: pa.Table) -> pa.Table:
         block, sizes = block.combine_chunks(), block.column("sizes")[0].values.to_numpy()
-        at, of_word, tokens = (np.concatenate([np.array([], np.int32), *(v.values.to_numpy() for v in found.column(c))])
-                               for c in ("at", "sizes", "tokens"))
-        ids = _lists(pa.array(tokens), of_word).take(pa.array(np.argsort(at))).take(
-            pa.array(_expanded(block.column("places")[0].as_py(), int(sizes.sum()))))
+        at, of_word, tokens = ([np.array([], np.int32)] for _ in range(3))
+        for n, steps, counts, ids in zip(*(found.column(c).to_pylist() for c in ("n", "at", "sizes", "tokens"))):
+            at.append(np.cumsum(_expanded(steps, n)))
+            of_word.append(_expanded(counts, n))
+            tokens.append(_expanded(ids, int(of_word[-1].sum())))
+        of_word = _lists(pa.array(np.concatenate(tokens)), np.concatenate(of_word)).take(pa.array(np.argsort(np.concatenate(at))))
+        ids = of_word.take(pa.array(_expanded(block.column("places")[0].as_py(), int(sizes.sum()))))
         bounds = ids.offsets.to_numpy()[np.concatenate([[0], np.cumsum(sizes)])]
         return pa.table([block.column("ids")[0].values, pa.ListArray.from_arrays(
             pa.array((bounds - bounds[0]).astype(np.int32)), ids.flatten())], ["doc_id", "ids"])
