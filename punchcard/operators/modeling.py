@@ -204,11 +204,11 @@ def history_end(daily: DataFrame, max_gap_days: int = 30) -> Column:
     """Last day of the main body of the history, as a scalar column.
 
     Order days are split into runs wherever more than ``max_gap_days`` pass
-    without a sale, and the end is the last day of the latest run that holds at
-    least a hundredth of all units.  So a closure of some weeks does not end the
-    history, and a mistyped date years away, a tiny run of its own, does not
-    move the end.  The running split works over one row per calendar
-    day, so it stays small whatever the volume.
+    without a sale, and the end is the last day of the latest run that sells at
+    least a third of the usual number of units a day (the median).  So a closure does
+    not end the history, however short the time since, and mistyped dates years
+    away, with a few units each, do not move the end.  The running split works over
+    one row per calendar day, so it stays small whatever the volume.
     """
     totals = daily.groupBy("order_date").agg(F.sum("units").alias("units"))
     by_day = Window.orderBy("order_date")
@@ -216,43 +216,40 @@ def history_end(daily: DataFrame, max_gap_days: int = 30) -> Column:
     runs = (
         totals.withColumn("new_run", F.when(gap > max_gap_days, 1).otherwise(0))
         .withColumn("run", F.sum("new_run").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("run").agg(F.sum("units").alias("units"), F.max("order_date").alias("last_day"))
+        .groupBy("run").agg(F.avg("units").alias("units"), F.max("order_date").alias("last_day"))
     )
-    usual = F.col("units") >= 0.01 * F.sum("units").over(Window.partitionBy())
-    return runs.withColumn("usual", usual).where("usual").agg(F.max("last_day")).scalar()
+    usual = totals.select(F.median("units")).scalar()
+    return runs.where(F.col("units") >= usual / 3).agg(F.max("last_day")).scalar()
 
 
 def product_demand_forecast(purchases: DataFrame, menu: DataFrame, horizon: int = 14, window_days: int = 56,
                             end_day=None) -> DataFrame:
     """Forecast daily units per menu product for ``horizon`` days after the history ends.
 
-    The forecast is a level times a weekday factor.  The level is the mean
-    daily units over the last ``window_days`` days (days without a sale count
-    as 0); the weekday factor is the product's mean on that weekday over the
-    same window divided by its overall mean, shrunk toward 1 for sparse
-    products.  Columns: product_id, forecast_date, units_forecast.
+    The forecast is a level times a weekday factor.  Both count only days on which the
+    restaurant sold anything, so a closure lowers neither.  The level lies halfway
+    between the product's mean daily units in the whole history, which is steadier, and
+    that over the last ``window_days`` open days, which is fresher.  The weekday factor
+    compares the restaurant's sales on that weekday with its usual ones; a weekday without
+    an open day in two weeks of them or more is expected to stay closed.
+    Columns: product_id, forecast_date, units_forecast.
     """
     daily = daily_product_units(purchases, menu)
     end = end_day if end_day is not None else history_end(daily)
-    start = F.date_sub(F.lit(end), window_days - 1)
-    recent = daily.where((F.col("order_date") >= start) & (F.col("order_date") <= F.lit(end)))
-    products = daily.select("product_id").distinct()
-    grid = products.select("product_id", F.explode(F.sequence(start, F.lit(end))).alias("order_date"))
-    dense = (grid.join(recent, ["product_id", "order_date"], "left")
-             .withColumn("units", F.coalesce(F.col("units"), F.lit(0)).cast("double"))
-             .withColumn("weekday", F.dayofweek("order_date")))
-    level = dense.groupBy("product_id").agg(F.avg("units").alias("level"), F.sum("units").alias("window_units"))
-    by_day = dense.groupBy("product_id", "weekday").agg(F.avg("units").alias("weekday_mean"))
-    shrink = F.col("window_units") / (F.col("window_units") + F.lit(20.0))
-    factor = (by_day.join(level, "product_id")
-              .withColumn("raw", F.when(F.col("level") > 0, F.col("weekday_mean") / F.col("level")).otherwise(1.0))
-              .withColumn("factor", F.lit(1.0) + shrink * (F.col("raw") - F.lit(1.0)))
-              .select("product_id", "weekday", "factor"))
+    daily = daily.where(F.col("order_date") <= F.lit(end))
+    days = daily.groupBy("order_date").agg(F.sum("units").alias("units"))
+    recent = days.orderBy(F.desc("order_date")).limit(window_days)
+    since, n_recent, n_days = recent.select(F.min("order_date")).scalar(), recent.select(F.count("*")).scalar(), days.select(F.count("*")).scalar()
+    level = daily.groupBy("product_id").agg(
+        F.sum("units").alias("units"), F.sum(F.when(F.col("order_date") >= F.lit(since), F.col("units")).otherwise(0)).alias("recent_units"),
+    ).select("product_id", (0.5 * (F.col("units") / n_days + F.col("recent_units") / n_recent)).alias("level"))
+    factor = days.groupBy(F.dayofweek("order_date").alias("weekday")).agg(
+        (F.avg("units") / days.select(F.avg("units")).scalar()).alias("factor"))
     future = level.select("product_id", "level", F.explode(
         F.sequence(F.date_add(F.lit(end), 1), F.date_add(F.lit(end), horizon))).alias("forecast_date"))
     return (
         future.withColumn("weekday", F.dayofweek("forecast_date"))
-        .join(factor, ["product_id", "weekday"], "left")
+        .join(factor, "weekday", "left")
         .select("product_id", "forecast_date",
-                (F.col("level") * F.coalesce(F.col("factor"), F.lit(1.0))).alias("units_forecast"))
+                (F.col("level") * F.coalesce("factor", F.when(n_days < 14, 1.0).otherwise(0.0))).alias("units_forecast"))
     )

@@ -55,7 +55,7 @@ def test_forecast_beats_zero_and_long_run_mean_on_held_out_days(history):
                         F.avg(F.col("units")).alias("zero"),
                         F.avg(F.abs(F.col("mean") - F.col("units"))).alias("mean")).first()
     assert errors["model"] < errors["zero"]
-    assert errors["model"] <= errors["mean"] * 1.05
+    assert errors["model"] < errors["mean"]
     assert fc.select("product_id").distinct().count() * horizon == fc.count()
 
 
@@ -72,6 +72,26 @@ def test_forecast_starts_after_the_real_history_despite_mistyped_dates(spark):
     assert all(abs(u - 5.0) < 1e-6 for _, u in got)
 
 
+def days_of_sales(spark, first, *runs):
+    """Made-up sales of ten soups and one rice a day: (days open, days closed after them) in turn."""
+    from punchcard.sources.tables import inline_rows
+    day, rows = dt.date.fromisoformat(first), []
+    for opened, closed in runs:
+        for i in range(opened):
+            rows += [("C1", str(day + dt.timedelta(days=i)), 1)] * 10 + [("C2", str(day + dt.timedelta(days=i)), 2)]
+        day += dt.timedelta(days=opened + closed)
+    return inline_rows(spark, [*rows, ("C1", "2033-05-05", 1), ("C1", "2033-05-05", 2)], "purchases"), inline_rows(
+        spark, [(1, "soup", 5), (2, "rice", 3)], "menu")
+
+
+@pytest.mark.parametrize("runs, last", [(((100, 42), (14, 0)), "2013-06-05"), (((3460, 60), (30, 0)), "2022-09-20")])
+def test_forecast_after_a_closure(spark, runs, last):
+    sales, menu = days_of_sales(spark, "2013-01-01", *runs)
+    fc = modeling.product_demand_forecast(sales, menu, horizon=7).collect()
+    assert min(r["forecast_date"] for r in fc) == dt.date.fromisoformat(last) + dt.timedelta(days=1)
+    assert {(r["product_id"], round(r["units_forecast"], 6)) for r in fc} == {(1, 10.0), (2, 1.0)}
+
+
 def test_propensity_compares_windows_of_equal_length(history):
     rows = modeling.propensity_training_set(history.purchases, history.menu, history.members, window_days=30)
     assert {r[0] for r in rows.select("label").distinct().collect()} == {0.0, 1.0}
