@@ -29,7 +29,7 @@ from punchcard.llm.components import cut_lineage
 #: single space that a visible character follows.
 WORD_START = r"(?= [^\s\p{Z}\p{C}])"
 #: Words that a block holds; a longer text has a block of its own.
-BLOCK = 8_000_000
+BLOCK = 2_500_000
 #: Packets that a block's distinct words are dealt into, at least, and words of all blocks for each of them.
 RANGES, RANGE_WORDS = 256, 500_000
 
@@ -133,7 +133,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     their ids.  Null and empty texts have no ids.  Repeated rows are all returned.
     """
     words = F.filter(F.split(F.coalesce("text", F.lit("")), WORD_START), lambda w: w != "")
-    blocks = cut_lineage(_pack(docs.select(F.col("doc_id").cast("long"), words.alias("words"))))
+    blocks = cut_lineage(_pack(docs.select(F.col("doc_id").cast("long"), words.alias("words"))), bucketed_by="block")
     encoded = _encode_words(blocks, tokenizer)
 
     def join(block: pa.Table, found: pa.Table) -> pa.Table:

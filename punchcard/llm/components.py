@@ -8,17 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, bucketed_by: str | None = None) -> DataFrame:
     """Write a result once to a new folder in shared storage and go on from there.
 
     A lost executor then costs no more than its own tasks.  The storage is that of
     ``spark.checkpoint.dir``; where a session names none, as in local runs, it is
-    a folder beside the warehouse.
+    a folder beside the warehouse.  Rows that are ``bucketed_by`` a column can later be
+    grouped or joined by it without being shuffled.
     """
     spark = df.sparkSession
     shared = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}-steps"
     folder = f"{shared.rstrip('/')}/step-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(folder)
+    writer = df.write.option("compression", "zstd")
+    if bucketed_by:
+        # Only tables know of buckets; this one is forgotten at once, while its files stay.
+        name = f"step_{uuid.uuid4().hex}"
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        writer.bucketBy(buckets, bucketed_by).saveAsTable(name, path=folder)
+        written = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+        return written
+    writer.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
