@@ -53,7 +53,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents`` and return the last one's result.
 
     The results in between are written to a new folder under ``spark.checkpoint.dir``,
-    or under the warehouse where that is not set.
+    or under the warehouse where that is not set.  They hold texts from before the
+    pseudonyms, so each is removed once the next stage is written.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     folder = f"{root.rstrip('/')}/corpus-pipeline-{uuid.uuid4().hex}"
@@ -61,4 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{i}")
         docs = spark.read.parquet(f"{folder}/{i}")
+        if i:
+            before = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{i - 1}")
+            before.getFileSystem(spark._jsc.hadoopConfiguration()).delete(before, True)
     return docs

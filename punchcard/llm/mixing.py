@@ -39,24 +39,26 @@ def split_budget(leaves: DataFrame, names: Sequence[str], weights: Mapping[tuple
     """Give every leaf (columns ``names`` and ``tokens``) its part of the token budget.
 
     The root's budget is ``share`` of all tokens, and a node can take at most
-    ``max_epochs`` times its own.  Among siblings the budget rises like water:
+    ``max_epochs`` times its own, branches of weight 0 not counted.  Among siblings the budget rises like water:
     children that are full before the common level stay full, and the others
     share the rest by weight.
     """
-    nodes = leaves.withColumn("budget", F.lit(None).cast("double"))
+    root = Window.partitionBy(F.lit("root"))
+    nodes = leaves.withColumn("budget", F.sum("tokens").over(root) * share)
+    for node, value in weights.items():
+        if value <= 0:
+            nodes = nodes.where(~_matches(names, node))
     for depth in range(1, len(names) + 1):
         path = list(names[:depth])
         weight = F.lit(1.0)
         for node, value in weights.items():
             if len(node) == depth:
                 weight = F.when(_matches(path, node), float(value)).otherwise(weight)
-        siblings = Window.partitionBy(*path[:-1]) if depth > 1 else Window.partitionBy(F.lit("root"))
+        siblings = Window.partitionBy(*path[:-1]) if depth > 1 else root
         children = nodes.groupBy(*path).agg(
             F.sum("tokens").cast("double").alias("own"), F.first("budget").alias("parent"))
         children = (
-            children.withColumn("weight", weight).withColumn("capacity", F.col("own") * max_epochs)
-            .withColumn("parent", F.coalesce("parent", F.sum("own").over(siblings) * share))
-            .where("weight > 0"))
+            children.withColumn("weight", weight).withColumn("capacity", F.col("own") * max_epochs))
         # Ordered by how soon they are full.  Taking each child in turn as the
         # first that stays open gives the common level; it is highest where true.
         order = siblings.orderBy(F.col("capacity") / F.col("weight"), *path)

@@ -134,6 +134,12 @@ def test_shortages_go_to_siblings_before_other_branches(spark):
     assert got == pytest.approx({"x": 10, "y": 492.5, "z": 502.5})
 
 
+def test_dropped_branches_leave_their_budget_to_others(spark):
+    leaves = spark.createDataFrame([("a", "x", 1000), ("a", "y", 10), ("b", "z", 1000)], "top string, leaf string, tokens long")
+    got = {r["leaf"]: r["budget"] for r in mixing.split_budget(leaves, ["top", "leaf"], {("a", "x"): 0.0}, 0.5, 1).collect()}
+    assert got == pytest.approx({"y": 10, "z": 995})
+
+
 def test_mixing_fills_budgets_over_epochs(spark):
     docs = spark.createDataFrame([(i, "w " * 10, "s" if i < 20 else "t") for i in range(400)] + [(900, None, "s")],
                                  "doc_id long, text string, epoch string")
