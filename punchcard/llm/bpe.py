@@ -125,13 +125,17 @@ def _encode_words(blocks: DataFrame, tokenizer: str) -> DataFrame:
     return asked.groupBy("range").applyInArrow(encode_once, "block string, n int, at binary, sizes binary, tokens binary")
 
 
-def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, decoded: bool = False) -> DataFrame:
     """Encode the whole ``text`` of every document.
 
     Returns ``doc_id`` and ``ids``, exactly as the tokenizer encodes the text
     without adding special tokens; names of special tokens inside a text become
     their ids.  Null and empty texts have no ids.  Repeated rows are all returned.
+
+    With ``decoded``, ``text`` holds what the ids decode to, as ``decode`` gives it, without
+    a second pass (and a second Python process for every task).
     """
+    shared = docs.sparkSession.sparkContext.broadcast(_piece_bytes(tokenizer) if decoded else [])
     words = F.filter(F.split(F.coalesce("text", F.lit("")), WORD_START), lambda w: w != "")
     blocks = cut_lineage(_pack(docs.select(F.col("doc_id").cast("long"), words.alias("words"))), bucketed_by="block")
     encoded = _encode_words(blocks, tokenizer)
@@ -146,10 +150,13 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
         of_word = _lists(pa.array(np.concatenate(tokens)), np.concatenate(of_word)).take(pa.array(np.argsort(np.concatenate(at))))
         ids = of_word.take(pa.array(_expanded(block.column("places")[0].as_py(), int(sizes.sum()))))
         bounds = ids.offsets.to_numpy()[np.concatenate([[0], np.cumsum(sizes)])]
-        return pa.table([block.column("ids")[0].values, pa.ListArray.from_arrays(
-            pa.array((bounds - bounds[0]).astype(np.int32)), ids.flatten())], ["doc_id", "ids"])
+        out = [block.column("ids")[0].values, pa.ListArray.from_arrays(pa.array((bounds - bounds[0]).astype(np.int32)), ids.flatten())]
+        if decoded:
+            out.append(_texts(out[1], pa.array(shared.value, pa.large_binary())))
+        return pa.table(out, ["doc_id", "ids", "text"][:len(out)])
 
-    return blocks.drop("words").groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(join, "doc_id long, ids array<int>")
+    return blocks.drop("words").groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(
+        join, "doc_id long, ids array<int>" + ", text string" * decoded)
 
 
 def _piece_bytes(tokenizer: str) -> list[bytes]:
@@ -162,6 +169,16 @@ def _piece_bytes(tokenizer: str) -> list[bytes]:
     return [bytes(byte_of[c] for c in p) if all(c in byte_of for c in p) else p.encode() for p in pieces]
 
 
+def _texts(ids: pa.ListArray, pieces: pa.Array) -> pa.Array:
+    """Join ids with their pieces, and the pieces in order, for some hundred texts at a time."""
+    texts = []
+    for part in (ids.slice(start, 500) for start in range(0, len(ids), 500)):
+        found = _lists(pieces.take(part.flatten()), pc.list_value_length(part).to_numpy(zero_copy_only=False))
+        joined = pc.binary_join(found, pa.scalar(b"", pa.large_binary())).to_pylist()
+        texts.append(pa.array([t.decode("utf-8", "replace") for t in joined], pa.string()))
+    return pa.concat_arrays(texts or [pa.array([], pa.string())])
+
+
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Texts of encoded documents: ``doc_id``, ``ids`` and ``text``.
 
@@ -173,11 +190,6 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(shared.value, pa.large_binary())
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                ids = part.column(1)
-                found = _lists(pieces.take(ids.flatten()), pc.list_value_length(ids).to_numpy(zero_copy_only=False))
-                texts = [t.decode("utf-8", "replace") for t in pc.binary_join(found, pa.scalar(b"", pa.large_binary())).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), ids, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _texts(batch.column(1), pieces)], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

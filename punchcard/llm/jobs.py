@@ -69,9 +69,7 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Encode and decode documents and describe the outcome in one row each."""
-    tokenizer = bpe.read_tokenizer(tokenizer_path)
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
-    return decoded.select(
+    return bpe.encode(docs, bpe.read_tokenizer(tokenizer_path), decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
