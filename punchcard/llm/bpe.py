@@ -32,6 +32,8 @@ WORD_START = r"(?= [^\s\p{Z}\p{C}])"
 BLOCK = 2_500_000
 #: Packets that a block's distinct words are dealt into, at least, and words of all blocks for each of them.
 RANGES, RANGE_WORDS = 256, 500_000
+#: Distinct words that the tokenizer is given at a time.
+STEP = 5_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -76,6 +78,8 @@ def _pack(docs: DataFrame) -> DataFrame:
                         pa.list_(pa.string())), pa.array([_compressed(coded.indices.to_numpy())], pa.binary())],
                     ["block", "ids", "sizes", "words", "places"])
                 start = stop
+                del part, coded
+                pa.default_memory_pool().release_unused()  # the process lives on, and other tasks need the room
 
     return docs.mapInArrow(run, "block string, ids array<long>, sizes array<int>, words array<string>, places binary")
 
@@ -115,7 +119,8 @@ def _encode_words(blocks: DataFrame, tokenizer: str) -> DataFrame:
             text = pa.decompress(text, int(ends[-1]), "zstd", asbytes=True)
             words += [text[a:b] for a, b in zip([0, *ends], ends)]
         distinct = pa.array(words, pa.binary()).cast(pa.string()).dictionary_encode()
-        found = [np.array(e.ids, np.int32) for e in loaded[0].encode_batch_fast(distinct.dictionary.to_pylist(), add_special_tokens=False)]
+        found = [np.array(e.ids, np.int32) for start in range(0, len(distinct.dictionary), STEP) for e in loaded[0].encode_batch_fast(
+            distinct.dictionary.slice(start, STEP).to_pylist(), add_special_tokens=False)]
         packets = [[found[i] for i in p] for p in np.split(distinct.indices.to_numpy(), np.cumsum(sizes)[:-1])]
         return pa.table([asked.column("block"), asked.column("n"), asked.column("at"),
                          pa.array([_compressed(np.array([*map(len, p)])) for p in packets], pa.binary()),
