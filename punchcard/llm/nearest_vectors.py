@@ -22,11 +22,13 @@ from punchcard.llm.boosted_trees import sample_rows
 from punchcard.llm.components import cut_lineage
 
 TABLES = 2
-#: Vectors that a bucket should hold on average, and that one comparison takes at most.
+#: Buckets that a query visits in each table at most, however many rows there are.
+MOST_PROBES = 64
+#: Vectors that a bucket should hold on average.
 BUCKET = 256
-BLOCK = 1024
+#: Queries and candidates that meet in one comparison at most, and distances computed at once.
+ASKED, OFFERED, DISTANCES = 1024, 16_384, 2**21
 SAMPLE = 5_000
-MOST_PROBES = 2048
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,9 @@ def fit_hashing(sample: np.ndarray, rows: int, neighbours: int, recall: float) -
     """Choose the lines by the number of rows and the visits by the recall on a sample.
 
     Where the most visits allowed don't reach the recall, there are fewer lines and so
-    larger buckets, down to a single one that holds all rows.  Neighbours in a
+    larger buckets, down to a single one that holds all rows.  So a query costs the same
+    number of visits in every table, and vectors that are hard to tell apart cost more
+    comparisons in each.  Neighbours in a
     sample lie farther away than in the whole table and are harder to find, so the
     recall on all rows is higher.
     """
@@ -117,36 +121,37 @@ def _hash_rows(rows: DataFrame, hashing: Hashing, probing: bool) -> DataFrame:
     return rows.select("id", "vector").mapInArrow(run, "bucket long, id long, vector array<float>")
 
 
-def _into_blocks(rows: DataFrame, name: str) -> DataFrame:
-    """Collect the rows of each bucket into lists of about ``BLOCK``, however many there are."""
-    sizes = rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+def _into_blocks(rows: DataFrame, name: str, block: int) -> DataFrame:
+    """Collect the rows of each bucket into lists of about ``block``, however many there are."""
+    sizes = rows.groupBy("bucket").agg(F.ceil(F.count("*") / block).alias("parts"))
     parts = rows.join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
     return parts.groupBy("bucket", "part").agg(F.collect_list(F.struct("id", "vector")).alias(name)).drop("part")
 
 
 def _compare(queries: DataFrame, vectors: DataFrame, keep: int) -> DataFrame:
-    """The ``keep`` nearest vectors of each block for every query in the same bucket."""
+    """The ``keep`` nearest vectors of each block for every query in the same bucket, which holds one length only."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for asked, offered in zip(*batch.columns):
                 ids, own = (x.values.field("id").to_numpy() for x in (asked, offered))
-                length = len(asked.values.field("vector")[0])
-                if length != len(offered.values.field("vector")[0]):
-                    continue
-                a, b = (x.values.field("vector").flatten().to_numpy().astype(np.float64).reshape(-1, length)
+                a, b = (x.values.field("vector").flatten().to_numpy().astype(np.float64).reshape(len(x.values), -1)
                         for x in (asked, offered))
-                rough = (a**2).sum(1)[:, None] + (b**2).sum(1)[None] - 2 * a @ b.T
-                last = np.partition(rough, min(keep, len(own)) - 1, 1)[:, min(keep, len(own)) - 1]
-                # Products round differently from differences, which decide.
-                i, j = np.nonzero(rough <= (last + 1e-9 * (1 + (a**2).sum(1)))[:, None])
-                yield pa.RecordBatch.from_arrays([pa.array(ids[i]), pa.array(own[j]), pa.array(
-                    np.sqrt(((a[i] - b[j]) ** 2).sum(1)))], ["query", "found", "score"])
-
-    pairs = _into_blocks(queries, "asked").join(_into_blocks(vectors, "offered"), "bucket")
+                lengths, step, last = (b**2).sum(1)[None], max(1, DISTANCES // len(own)), min(keep, len(own)) - 1
+                for start in range(0, len(ids), step):
+                    some = a[start:start + step]
+                    own_lengths = (some**2).sum(1)
+                    rough = own_lengths[:, None] + lengths - 2 * some @ b.T
+                    # Products round differently from differences, which decide.
+                    most = np.partition(rough, last, 1)[:, last] + 1e-9 * (1 + own_lengths)
+                    i, j = np.nonzero(rough <= most[:, None])
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[start + i]), pa.array(own[j]), pa.array(
+                        np.sqrt(((some[i] - b[j]) ** 2).sum(1)))], ["query", "found", "score"])
+
+    pairs = _into_blocks(queries, "asked", ASKED).join(_into_blocks(vectors, "offered", OFFERED), "bucket")
     return pairs.select("asked", "offered").mapInArrow(run, "query long, found long, score double")
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = 10, recall: float = 0.97) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = 10, recall: float = 0.95) -> DataFrame:
     """The nearest rows of every query row by Euclidean distance.
 
     ``vectors`` needs ``vec_id`` and ``embedding``; ``is_query`` picks the rows to search for,
@@ -156,7 +161,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = 10,
     non-finite component take no part, and vectors are compared with those of
     their length only.  Equal vectors are searched once: only their smallest ids
     can be among the nearest.  A query for which the buckets offer too few
-    candidates is compared with every row, in blocks.
+    candidates is compared with every row of its length, in blocks.  Without sound
+    vectors the result is empty.
     """
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.where("vec_id is not null").where(sound & F.exists("embedding", lambda x: x != 0)).select(
@@ -186,9 +192,13 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = 10,
     found = cut_lineage(best(_compare(_hash_rows(queries, hashing, True), index, neighbours + 1)))
     short = found.where(F.size("near") <= neighbours).select(F.col("query").alias("id"))
     if hashing.lines and short.head(1):
-        blocks = math.ceil(distinct.count() / BLOCK)
-        everywhere = queries.join(short, "id").withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        dealt = distinct.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+        length = F.size("vector").alias("length")
+        sizes = distinct.groupBy(length).agg(F.ceil(F.count("*") / OFFERED).alias("blocks"))
+        dealt = distinct.select("id", "vector", length).join(sizes, "length").withColumn(
+            "bucket", F.xxhash64("length", F.pmod(F.xxhash64("id"), F.col("blocks"))))
+        everywhere = queries.join(short, "id").select("id", "vector", length).join(sizes, "length").select(
+            "id", "vector", "length", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")).select(
+            F.xxhash64("length", "block").alias("bucket"), "id", "vector")
         again = best(_compare(everywhere, dealt.select("bucket", "id", "vector"), neighbours + 1))
         found = found.join(short, F.col("query") == F.col("id"), "left_anti").union(again)
     others = F.slice(F.filter("near", lambda x: x["id"] != F.col("query_id")), 1, neighbours)

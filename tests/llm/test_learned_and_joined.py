@@ -74,6 +74,18 @@ def test_nearest_vectors_skip_odd_rows_and_break_ties_by_id(spark):
                    for q in places if q % 7 == 0}
 
 
+def test_nearest_vectors_of_mixed_lengths(spark):
+    rng = np.random.default_rng(8)
+    vectors = {i: rng.standard_normal(8 if i % 250 == 0 else 16).astype(np.float32) for i in range(1500)}
+    df = spark.createDataFrame([(i, v.tolist(), "x", 0) for i, v in vectors.items()], "vec_id long, embedding array<float>, id string, rank int")
+    found = nearest_vectors.nearest_vectors(df, F.col("vec_id").isin(250, 251)).orderBy("rank").collect()
+    others = {q: sorted((i for i, v in vectors.items() if i != q and len(v) == len(vectors[q])),
+                        key=lambda i: ((vectors[i].astype(float) - vectors[q]) ** 2).sum())[:10] for q in (250, 251)}
+    assert [r["vec_id"] for r in found if r["query_id"] == 250] == others[250] and len(others[250]) == 5
+    assert len({r["vec_id"] for r in found if r["query_id"] == 251} & set(others[251])) >= 8
+    assert not nearest_vectors.nearest_vectors(df.limit(0), F.lit(True)).count()
+
+
 def test_nearest_vectors_recall(spark):
     folder = f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/sf0.1"
     table = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding").collect()
