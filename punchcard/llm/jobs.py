@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,16 @@ def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret behind pseudonyms, from ``spark.punchcard.pseudonymKey``.
+    """The secret behind pseudonyms, from ``spark.punchcard.pseudonymSecret``.
 
-    Without that setting a public default is used, which keeps pseudonyms
-    repeatable but does not protect them.
+    Spark hides settings with such a name in its logs.  Without the setting a public
+    default is used, with a warning: it keeps pseudonyms repeatable but does not
+    protect them.
     """
-    return spark.conf.get("spark.punchcard.pseudonymKey", "punchcard")
+    key = spark.conf.get("spark.punchcard.pseudonymSecret", None)
+    if not key:
+        warnings.warn("spark.punchcard.pseudonymSecret is not set: anybody can undo the pseudonyms", stacklevel=2)
+    return key or "punchcard"
 
 
 def tokenizer_file(folder: str | None = None) -> str:

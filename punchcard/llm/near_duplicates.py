@@ -68,19 +68,19 @@ def extend_paths(paths: np.ndarray, tokens: np.ndarray, threshold: float) -> tup
     return origin, below[chosen]
 
 
-def runs_needed(threshold: float, recall: float) -> int:
-    """Runs after which a pair at the threshold shares a path with the wanted probability.
+def runs_needed(levels: int, recall: float) -> int:
+    """Runs after which a pair at the threshold shares a path of so many levels with the wanted probability.
 
     Under a shared path such a pair shares one more sampled token on average, so
     the number of shared paths is a branching process with a Poisson mean of 1.
     """
     missed = 0.0
-    for _ in range(FIRST_LEVELS):
+    for _ in range(levels):
         missed = math.exp(missed - 1)
     return math.ceil(math.log(1 - recall) / math.log(missed))
 
 
-def _paths(sets: DataFrame, runs: int, threshold: float) -> DataFrame:
+def _paths(sets: DataFrame, runs: range, threshold: float) -> DataFrame:
     """Paths of the first levels for every set: ``path``, ``member``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,7 +88,7 @@ def _paths(sets: DataFrame, runs: int, threshold: float) -> DataFrame:
                 continue
             tokens = np.stack([from_binary(x, np.uint16) for x in batch.column(1)])
             member = batch.column(0).to_numpy()
-            for i in range(runs):
+            for i in runs:
                 at = np.arange(len(member))
                 path = np.full(len(member), mix(np.array([i + 1], np.uint64))[0])
                 for _ in range(FIRST_LEVELS):
@@ -173,11 +173,26 @@ def _compare_buckets(buckets: DataFrame, least: float) -> DataFrame:
 
 
 def link_by_paths(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Likely links (``a``, ``b``) that connect all sets (``member``, ``tokens``) similar to each other."""
+    """Likely links (``a``, ``b``) that connect all sets (``member``, ``tokens``) similar to each other.
+
+    Sets from buckets that had to be split further can lose each other on any level
+    down to the last, so they alone go through as many more runs as that takes.
+    Of the pairs that may be missed, 0.6 are allowed to the first runs and 0.4 to these.
+    """
+    first = runs_needed(FIRST_LEVELS, 1 - 0.6 * (1 - recall))
+    links, crowded = _link_in_runs(sets, range(first), threshold)
+    if crowded is None:
+        return links
+    again = sets.join(crowded.distinct(), "member", "left_semi")
+    return links.union(_link_in_runs(again, range(first, runs_needed(LAST_LEVEL, 1 - 0.4 * (1 - recall))), threshold)[0])
+
+
+def _link_in_runs(sets: DataFrame, runs: range, threshold: float) -> tuple[DataFrame, DataFrame | None]:
+    """The links that these runs find, and each ``member`` of a bucket that was split further, if there are any."""
     # Sketches err by some hundredths, so that much is allowed for.
     least = threshold - 4 * math.sqrt(threshold * (1 - threshold) / TOKENS)
-    paths = cut_lineage(_paths(sets, runs_needed(threshold, recall), threshold))
-    every_path, links, blocks = paths, [], []
+    paths = cut_lineage(_paths(sets, runs, threshold))
+    every_path, links, blocks, divided = paths, [], [], None
     for level in range(FIRST_LEVELS, LAST_LEVEL + 1):
         crowded = paths.groupBy("path").agg(F.count("*").alias("n"), F.min("member").alias("first")).where(F.col("n") > BUCKET)
         pivots = crowded.join(sets.toDF("first", "pivot"), "first")
@@ -190,12 +205,14 @@ def link_by_paths(sets: DataFrame, threshold: float, recall: float) -> DataFrame
         many = counted.where(F.col("n_apart") > BUCKET)
         if not many.count():
             break
+        if divided is None:
+            divided = apart.join(many, "parent", "left_semi").select("member")
         paths = cut_lineage(split.where("path is not null").join(many, "parent", "left_semi").select("path", "member"))
         every_path = every_path.union(paths)
     small = every_path.groupBy("path").agg(F.count("*").alias("n")).where(F.col("n").between(2, BUCKET))
     compared = reduce(DataFrame.union, blocks, every_path.join(small, "path").select("path", "member"))
     buckets = compared.join(sets, "member").groupBy("path").agg(F.collect_list(F.struct("member", "tokens")).alias("bucket"))
-    return reduce(DataFrame.union, links).toDF("a", "b").union(_compare_buckets(buckets, least))
+    return reduce(DataFrame.union, links).toDF("a", "b").union(_compare_buckets(buckets, least)), divided
 
 
 def _compare_block(sets: list[np.ndarray], threshold: float) -> np.ndarray:

@@ -32,13 +32,14 @@ FIRST_DAY = "1800-01-01"
 #: The days of 400 years, after which the calendar repeats, as a product of two numbers.
 DAYS = (189, 773)
 ROUNDS = 8
+NO_SOCIAL = "^(?:000|666|9)|-00-|-0000$"
 
 
-def _digest(key: str, *parts: Column) -> Column:
+def _digest(key: str | Column, *parts: Column) -> Column:
     return F.sha2(F.concat_ws(":", F.lit(key), *[p.cast("string") for p in parts]), 256)
 
 
-def permute_pair(left: Column, right: Column, left_size: Column, right_size: Column, key: str, kind: str) -> Column:
+def permute_pair(left: Column, right: Column, left_size: Column, right_size: Column, key: str | Column, kind: str) -> Column:
     """Keyed permutation of the pairs ``0 <= left < left_size``, ``0 <= right < right_size``.
 
     A Feistel network that changes the two halves in turn, each by a keyed
@@ -54,7 +55,7 @@ def permute_pair(left: Column, right: Column, left_size: Column, right_size: Col
         F.when(i % 2 == 0, mix(a["right"], a["left"], right_size, i)).otherwise(a["right"]).alias("right")))
 
 
-def permute_digits(digits: Column, key: str, kind: str) -> Column:
+def permute_digits(digits: Column, key: str | Column, kind: str) -> Column:
     """Keyed permutation of the digit strings of each length from 2 to 36."""
     n = F.length(digits)
     left_n = F.floor(n / 2).cast("int")
@@ -112,7 +113,19 @@ def _fill(template: Column, digits: Column) -> Column:
         lambda a: a["out"])
 
 
-def _pseudonym(found: Column, key: str) -> Column:
+def _permute_social(found: Column, key: Column) -> Column:
+    """A valid social security number for a valid one.
+
+    A number that comes out invalid is permuted on until it is valid, which keeps
+    different numbers apart.  A ninth of all numbers is invalid, so 40 steps are plenty.
+    """
+    def step(number: Column) -> Column:
+        return _fill(number, permute_digits(F.regexp_replace(number, r"\D", ""), key, "social"))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(40)), step(found), lambda a, _: F.when(a.rlike(NO_SOCIAL), step(a)).otherwise(a))
+
+
+def _pseudonym(found: Column, key: Column) -> Column:
     """The pseudonym of one match, or the match itself if it is no valid value."""
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
     digits = F.regexp_replace(found, r"\D", "")
@@ -141,8 +154,7 @@ def _pseudonym(found: Column, key: str) -> Column:
     return (F.when(whole(EMAIL), email)
             .when(whole(IPV4), F.when(F.forall(octets, lambda x: x < 256), address).otherwise(found))
             .when(whole(DATE), F.when(day.between(0, DAYS[0] * DAYS[1] - 1), date).otherwise(found))
-            .when(whole(SOCIAL), F.when(~found.rlike("^(?:000|666|9)|-00-|-0000$"),
-                                        _fill(found, permute_digits(digits, key, "social"))).otherwise(found))
+            .when(whole(SOCIAL), F.when(~found.rlike(NO_SOCIAL), _permute_social(found, key)).otherwise(found))
             .when(whole(PHONE), phone)
             .when(_is_card(found), card)
             .otherwise(found))
@@ -158,17 +170,22 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     ``docs``, with ``n_chars`` counting the new text if there is such a column,
     and ``n_pseudonyms`` (which replaces an input column of that name).  A null
     text stays null and has none.  Equal rows are treated alike and all returned.
+    The key must not be empty.  It reaches the tasks as a value of a one-row table, so
+    query plans and event logs don't show it.
     """
+    if not key:
+        raise ValueError("pseudonyms need a key")
+    secret = docs.sparkSession.sql("SELECT secret FROM VALUES (:key) AS given(secret)", {"key": key}).scalar()
     own = [c for c in docs.columns if c != "n_pseudonyms"]
     found = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in own]).alias("doc"),
         # The first test is cheap and spares most texts the search itself.
         F.when(F.col("text").rlike("[0-9@]") & F.col("text").rlike(ANY),
-               F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("found"))
-    parted = found.select("doc", F.transform("found", lambda x: F.when(
+               F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("found"), secret.alias("secret"))
+    parted = found.select("doc", "secret", F.transform("found", lambda x: F.when(
         x.rlike(f"^{NUMBERS}$"), _part_cards(x)).otherwise(F.array(x))).alias("found"))
     replaced = parted.select("doc", "found", F.when(F.col("found").isNotNull(), F.transform(
-        "found", lambda parts: F.transform(parts, lambda x: _pseudonym(x, key)))).alias("put"))
+        "found", lambda parts: F.transform(parts, lambda x: _pseudonym(x, F.col("secret"))))).alias("put"))
     text = F.when(F.col("put").isNull(), F.col("doc.text")).otherwise(F.array_join(F.zip_with(
         F.split("doc.text", ANY, -1), "put", lambda between, put: F.concat(
             between, F.coalesce(F.array_join(put, ""), F.lit("")))), ""))

@@ -103,15 +103,17 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], threshold: float = 0.
     """Verdict on every page's ``url``: that of the longest fitting rule, else of the trees.
 
     ``rules`` maps hosts and paths (``example.com/en/``) to ``allow`` or
-    ``block``.  The URLs they decide are the labelled ones from which the trees
-    learn, so the policy carries over to hosts that no rule names.  Returns
+    ``block``.  The trees learn which URLs the rules block among all URLs, so they
+    block what is written like URLs that mostly are blocked, and two blocked paths
+    don't condemn the rest of their host or suffix.  Returns
     ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``score`` (null where a rule
     decides).  A URL without ``://`` has no host and path and is judged by the trees.
+    Without pages the result is empty.
     """
     split = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     ruled = split.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), list(rules)))
     blocks = F.col("rule").isin([r for r, verdict in rules.items() if verdict == "block"])
-    score = fit_url_filter(ruled.where("rule is not null").select("url", blocks.cast("int").alias("label")))
+    score = fit_url_filter(ruled.select("url", F.coalesce(blocks, F.lit(False)).cast("int").alias("label")))
     judged = score(ruled)
     blocked = F.when(F.col("rule").isNotNull(), blocks).otherwise(F.col("score") >= threshold)
     return judged.select("page_id", "host", "path", "rule", F.when(blocked, "block").otherwise("allow").alias("verdict"),

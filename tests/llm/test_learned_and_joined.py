@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from punchcard.llm import bpe, jobs, near_duplicates, nearest_vectors
+from punchcard.llm import bpe, jobs, near_duplicates, nearest_vectors, url_filter
 
 
 @pytest.mark.parametrize("texts", [
@@ -44,6 +44,24 @@ def test_near_duplicates_match_brute_force(spark):
         i: (first[i], len(links[i])) for i in sets}
 
 
+def test_near_copies_among_many_texts_of_one_template(spark):
+    rng = random.Random(9)
+    draw = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    shared, texts = draw(130), []
+    for i in range(1500):
+        words = shared + draw(70)
+        texts.append((2 * i, " ".join(words)))
+        if i < 300:
+            # Each change of a word replaces five shingles of 196.
+            for at in range(10, 170, 40):
+                words[at] = "changed"
+            texts.append((2 * i + 1, " ".join(words)))
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.find_near_duplicates(
+        spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert sum(got[2 * i + 1] == 2 * i for i in range(300)) >= 297
+    assert all(got[2 * i] == 2 * i for i in range(1500))
+
+
 def test_large_groups_of_near_copies_are_found_whole(spark):
     rng = random.Random(4)
     draw = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
@@ -120,6 +138,17 @@ def test_scores_on_held_out_labels(spark, job, label, least):
     assert held.agg(F.avg((F.col("predicted") == F.col("label")).cast("int"))).first()[0] >= least
 
 
+def test_trees_do_not_block_a_suffix_for_two_of_its_paths(spark):
+    urls = [f"https://site{i}.net/{('es', 'fr', 'en', 'de', 'it', 'pt')[i % 6]}/{i}" for i in range(600)]
+    urls += [f"https://site{i}.org/en/{i}" for i in range(100)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = url_filter.judge_urls(pages, jobs.URL_RULES)
+    free = judged.where("rule is null")
+    assert free.where("verdict = 'block'").count() <= 0.05 * free.count()
+    assert judged.where("rule is not null and verdict = 'block'").count() == 200
+    assert not url_filter.judge_urls(pages.limit(0), jobs.URL_RULES).count()
+
+
 def test_url_rules(spark, tmp_path):
     urls = ["http://WWW.Example.com/en/a?b", "https://x.example.com/en/1", "http://a.net/es/", "http://a.org/x#y", "none", None, "http://b.com"]
     spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")

@@ -93,6 +93,19 @@ def test_values_of_other_kinds_beside_a_card_are_replaced_too(spark):
     assert re.fullmatch(r"\d{16} \d{16} \d{4}-\d\d-\d\d \d{4} \d{4} \d{4} \d{4} \d+\.\d+\.\d+\.\d+ 12 34", got["text"])
 
 
+def test_social_numbers_stay_valid_and_apart_and_plans_hide_the_key(spark, capsys):
+    numbers = [f"{a:03d}-{b:02d}-{c:04d}" for a in (1, 665, 899) for b in (1, 45, 99) for c in range(1, 200)]
+    docs = spark.createDataFrame([(i, n) for i, n in enumerate(numbers)], "secret long, text string")
+    out = pseudonyms.pseudonymize(docs, "my-hidden-key")
+    got = [r["text"] for r in out.collect()]
+    assert len(set(got)) == len(numbers) and out.columns == ["secret", "text", "n_pseudonyms"]
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}", n) for n in got)
+    out.explain("extended")
+    assert "my-hidden-key" not in capsys.readouterr().out
+    with pytest.raises(ValueError):
+        pseudonyms.pseudonymize(docs, "")
+
+
 def test_digit_pseudonyms_are_a_permutation(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     out = numbers.select(pseudonyms.permute_digits(F.col("n"), "key", "test").alias("p"))
