@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from punchcard.operators import approximate, baskets, membership, modeling, points, purchases, quality, retention, uplift
+from punchcard.operators import approximate, baskets, membership, modeling, points, promotions, purchases, quality, retention, uplift
 from punchcard.sources.store import current_history as _history
 
 
@@ -74,6 +74,12 @@ def promotion_points(spark: SparkSession, data_dir: str, **rules: object) -> Dat
     return points.promotion_points(h.purchases, h.members, h.menu, **rules)
 
 
+def promotion_what_if(spark: SparkSession, data_dir: str, **rules: object) -> DataFrame:
+    """What other promotion rules would cost, one row per scenario in ``scenarios``."""
+    h = _history(spark, data_dir)
+    return promotions.promotion_what_if(h.purchases, h.members, h.menu, **rules)
+
+
 def flag_member_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale flagged by membership status on its day."""
     h = _history(spark, data_dir)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.functions.pricing import unit_points, unit_prices
+from punchcard.operators.promotions import missed_points
 from punchcard.operators.quality import history_table_profile
 from punchcard.plans.ingest import load_member_feed, load_purchase_feed
 from punchcard.sources.publish import publish_table
+from punchcard.sources.store import current_history
 from punchcard.sources.tables import SCHEMAS, History
 
 
@@ -63,3 +65,12 @@ def refresh_loyalty_accounts(spark: SparkSession, data_dir: str, database: str =
     fed_purchases, fed_members = load_purchase_feed(spark, data_dir), load_member_feed(spark, data_dir)
     accounts = loyalty_accounts(History.read(spark, data_dir), fed_purchases, fed_members)
     return publish_table(accounts, database, "loyalty_accounts")
+
+
+def credit_missed_points(spark: SparkSession, data_dir: str, database: str = "loyalty", **rules: object) -> DataFrame:
+    """Publish as ``<database>.missed_points`` what members are owed for purchases under a differently written card id.
+
+    The table holds the latest run only, so credits are never given twice for one purchase.
+    """
+    h = current_history(spark, data_dir)
+    return publish_table(missed_points(h.purchases, h.members, h.menu, **rules), database, "missed_points")

@@ -18,6 +18,7 @@ JOBS = {
     "feed_batch_quality": ingest.purchase_feed_quality,
     "publish_history_tables": published.publish_history_tables,
     "refresh_loyalty_accounts": published.refresh_loyalty_accounts,
+    "credit_missed_points": published.credit_missed_points,
 }
 
 
