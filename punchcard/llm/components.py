@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def cut_lineage(df: DataFrame, bucketed_by: str | None = None) -> DataFrame:
+def cut_lineage(df: DataFrame, bucketed_by: str | None = None, rows_per_file: int = 0) -> DataFrame:
     """Write a result once to a new folder in shared storage and go on from there.
 
     A lost executor then costs no more than its own tasks.  The storage is that of
     ``spark.checkpoint.dir``; where a session names none, as in local runs, it is
     a folder beside the warehouse.  Rows that are ``bucketed_by`` a column can later be
-    grouped or joined by it without being shuffled.
+    grouped or joined by it without being shuffled.  Parquet is read thousands of rows
+    at a time, so rows of several MB need a bound of ``rows_per_file`` to fit into memory.
     """
     spark = df.sparkSession
     shared = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}-steps"
     folder = f"{shared.rstrip('/')}/step-{uuid.uuid4().hex}"
-    writer = df.write.option("compression", "zstd")
+    writer = df.write.option("compression", "zstd").option("maxRecordsPerFile", rows_per_file)
     if bucketed_by:
         # Only tables know of buckets; this one is forgotten at once, while its files stay.
         name = f"step_{uuid.uuid4().hex}"

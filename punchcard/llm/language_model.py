@@ -29,6 +29,8 @@ from punchcard.llm.shingles import mix
 
 #: Tokens that a block holds; a longer text has a block of its own.
 BLOCK = 1_000_000
+#: Blocks, or answers to as many, that a file holds, as all of them are read into memory at once.
+BLOCKS_PER_FILE = 4
 #: Packets of every block, at least, and tokens of the corpus for each of them.
 RANGES, RANGE_TOKENS = 256, 2_000_000
 #: What a document is used for: counting, learning the weights, or only being scored.
@@ -152,7 +154,7 @@ def _count_everywhere(blocks: DataFrame, ranges: int) -> DataFrame:
 
     asked = blocks.mapInArrow(ask, "range int, block string, part int, keys array<long>, counts array<int>")
     return cut_lineage(asked.groupBy("range").applyInArrow(
-        add_up, "block string, range int, counts array<long>, counted array<long>, n_types long"))
+        add_up, "block string, range int, counts array<long>, counted array<long>, n_types long"), rows_per_file=BLOCKS_PER_FILE * ranges)
 
 
 def _with_answers(blocks: DataFrame, replies: DataFrame, column: str,
@@ -224,7 +226,7 @@ def score_documents(docs: DataFrame, learns: Column, tuning_share: float = 0.1)
     """
     tuning = F.pmod(F.xxhash64("doc_id"), F.lit(10_000)) < 10_000 * tuning_share
     part = F.when(~F.coalesce(learns, F.lit(False)), OTHER).when(tuning, TUNING).otherwise(COUNTED)
-    blocks = cut_lineage(_pack(docs.select("doc_id", "text", part.alias("part"))))
+    blocks = cut_lineage(_pack(docs.select("doc_id", "text", part.alias("part"))), rows_per_file=BLOCKS_PER_FILE)
     tokens = dict(blocks.groupBy("part").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x))).collect())
     n_counted, n = tokens.get(COUNTED, 0), tokens.get(COUNTED, 0) + tokens.get(TUNING, 0)
     ranges = max(RANGES, 1 << (sum(tokens.values()) // RANGE_TOKENS).bit_length())

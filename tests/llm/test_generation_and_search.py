@@ -74,6 +74,15 @@ def test_base_scores_match_brute_force(spark, docs, monkeypatch, block):
     assert all(-1e6 < r["score"] < 0 for r in got)
 
 
+def test_files_of_blocks_fit_into_memory(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(language_model, "cut_lineage", lambda *a, f=language_model.cut_lineage, **b: written.append(f(*a, **b)) or written[-1])
+    docs = spark.range(6).coalesce(1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a "), 600_000).alias("text"))
+    assert language_model.score_documents(docs, F.lit(True)).count() == 6
+    assert written[0].count() == 6
+    assert written[0].groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 4
+
+
 def test_probabilities_of_all_next_words_add_up_to_one(spark):
     seen = ["a b a c", "b a b", "a a c b", "c a b b a", "b c"] * 8
     words = ["a", "b", "c", "new"]
