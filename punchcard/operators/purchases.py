@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from punchcard.functions.calendar import month_start
 from punchcard.functions.pricing import unit_points, unit_prices
-from punchcard.operators.relational import priced
+from punchcard.operators.relational import priced, visits_by_stretch
 
 
 def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -31,7 +31,8 @@ def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def visit_days(purchases: DataFrame) -> DataFrame:
     """Number of distinct non-null purchase days per customer.  Columns: customer_id, daysvisited."""
-    return purchases.groupBy("customer_id").agg(F.count_distinct("order_date").alias("daysvisited"))
+    return visits_by_stretch(purchases).groupBy("customer_id").agg(
+        F.coalesce(F.sum(F.bit_count("days")), F.lit(0)).alias("daysvisited"))
 
 
 def first_purchases(purchases: DataFrame) -> DataFrame:

@@ -57,6 +57,17 @@ def customer_days(purchases: DataFrame) -> DataFrame:
     )
 
 
+def visits_by_stretch(purchases: DataFrame) -> DataFrame:
+    """Per customer and ``stretch`` of 64 days since 1970: ``days`` has one bit for each day with a purchase.
+
+    Telling a customer's days this way takes far fewer rows than one for each day, so
+    every task that reads purchases keeps less in memory and shuffles less.  Purchases
+    without a day have a stretch of their own, with NULL ``days``.
+    """
+    return purchases.groupBy("customer_id", F.shiftright(F.unix_date("order_date"), 6).alias("stretch")).agg(
+        F.expr("bit_or(shiftleft(1L, unix_date(order_date) & 63))").alias("days"))
+
+
 def nearest_purchase_day(purchases: DataFrame, members: DataFrame, after: bool) -> DataFrame:
     """Purchases on each member's nearest purchase day strictly after (or before) joining.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -54,3 +55,8 @@ def test_spend_reads_only_the_needed_columns(spark, sf001):
 def test_membership_analyses_never_sort_a_customer_in_one_window(spark, sf001):
     for name in ("first_purchase_after_joining", "last_purchase_before_joining", "first_purchase"):
         assert "Window" not in plan_text(getattr(jobs, name)(spark, sf001)), name
+
+
+@pytest.mark.parametrize("name", ["visit_days"])
+def test_tasks_keep_no_row_for_every_day_of_a_customer(spark, sf001, name):
+    assert not re.search(r"Keys.*customer_id.*order_date", plan_text(getattr(jobs, name)(spark, sf001)))
