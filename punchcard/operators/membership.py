@@ -303,11 +303,16 @@ def cohort_retention(members: DataFrame, purchases: DataFrame) -> DataFrame:
     """
     enrolled = enrollments(members).withColumn("cohort", month_start(F.col("join_date")))
     sizes = enrolled.groupBy("cohort").agg(F.count_distinct("customer_id").alias("cohort_customers"))
-    od, jd = F.col("order_date"), F.col("join_date")
+    # The last purchase day of a month tells whether any of that month's is on or after the join day.
+    last_days = (
+        purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("customer_id", month_start(F.col("order_date")).alias("month"))
+        .agg(F.max("order_date").alias("last_day"))
+    )
     active = (
-        enrolled.join(customer_days(purchases).select("customer_id", "order_date"), "customer_id")
-        .where(od >= jd)
-        .groupBy("cohort", months_since(jd, od).alias("months_since"))
+        enrolled.join(last_days, "customer_id")
+        .where(F.col("last_day") >= F.col("join_date"))
+        .groupBy("cohort", months_since(F.col("join_date"), F.col("month")).alias("months_since"))
         .agg(F.count_distinct("customer_id").alias("active"))
     )
     return (
