@@ -95,10 +95,9 @@ def member_sale_ranks(purchases: DataFrame, members: DataFrame, menu: DataFrame)
     """
     listed = menu.groupBy("product_id").agg(F.count(F.lit(1)).alias("menu_rows"))
     days = (
-        purchases.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("units"))
-        .join(listed, "product_id", "left")
+        purchases.join(listed, "product_id", "left")
         .groupBy("customer_id", "order_date")
-        .agg(F.sum(F.col("units") * F.coalesce("menu_rows", F.lit(1))).alias("sale_rows"))
+        .agg(F.sum(F.coalesce("menu_rows", F.lit(1))).alias("sale_rows"))
     )
     y_days = (
         days.join(members.select("customer_id", "join_date"), "customer_id")

@@ -60,3 +60,7 @@ def test_membership_analyses_never_sort_a_customer_in_one_window(spark, sf001):
 @pytest.mark.parametrize("name", ["visit_days", "visit_frequency_distribution", "cohort_retention"])
 def test_tasks_keep_no_row_for_every_day_of_a_customer(spark, sf001, name):
     assert not re.search(r"Keys.*customer_id.*order_date", plan_text(getattr(jobs, name)(spark, sf001)))
+
+
+def test_ranks_keep_no_row_for_every_dish_of_a_day(spark, sf001):
+    assert not re.search(r"Keys.*order_date.*product_id", plan_text(jobs.rank_member_sales(spark, sf001)))
