@@ -10,9 +10,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,13 +50,32 @@ def _tastes(bought: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """How many of all customers buy each dish, and the directions in which customers differ most.
 
     Customers (``dishes``: places on the menu) form the rows of a 0/1 matrix, which is
-    factorised through the products of its columns, so the model is as large as the
-    menu and not as the number of customers.
+    factorised through the products of its columns (principal components), so the model
+    is as large as the menu and not as the number of customers.  Every task counts, for
+    each dish, the customers who also buy each other one; a last column of ones counts all.
     """
-    row = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.array_contains("dishes", i).cast("double"))
-    vectors = bought.select(array_to_vector(row).alias("row"))
-    model = PCA(k=min(width, 16), inputCol="row", outputCol="out").fit(vectors)
-    return vectors.select(Summarizer.mean(vectors["row"])).first()[0].toArray(), model.pc.toArray()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = np.zeros((width + 1, width + 1))
+        for batch in batches:
+            for part in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
+                rows = _as_rows(part.column("dishes"), width + 1)
+                rows[:, width] = 1
+                both += rows.T @ rows
+        for place in np.flatnonzero(both.any(1)):
+            yield pa.RecordBatch.from_arrays([pa.array([place], pa.int32()), pa.array([both[place].astype(np.int64)])], ["place", "counts"])
+
+    def add_up(counted: pa.Table) -> pa.Table:
+        counts = sum(c.values.to_numpy() for c in counted.column("counts"))
+        return pa.table([counted.column("place")[:1], pa.array([counts])], ["place", "counts"])
+
+    schema = "place int, counts array<long>"
+    both = np.zeros((width + 1, width + 1))
+    for place, counts in bought.select("dishes").mapInArrow(count, schema).groupBy("place").applyInArrow(add_up, schema).collect():
+        both[place] = counts
+    n = both[width, width]
+    mean = both[width, :width] / n
+    covariance = (both[:width, :width] - n * np.outer(mean, mean)) / max(1, n - 1)
+    return mean, np.linalg.eigh(covariance)[1][:, ::-1][:, :16]
 
 
 def _rank_unseen(bought: np.ndarray, mean: np.ndarray, directions: np.ndarray) -> np.ndarray:
@@ -108,8 +124,12 @@ def dish_recommendations(purchases: DataFrame, menu: DataFrame, k: int = 5) -> D
     if len(dishes) > MOST_DISHES:
         raise ValueError(f"tastes can be learned for at most {MOST_DISHES} dishes")
     places = menu.sparkSession.createDataFrame(list(enumerate(dishes)), "place int, product_id bigint")
-    bought = cut_lineage(card_holder_purchases(purchases).join(places, "product_id").groupBy("customer_id").agg(
-        F.array_sort(F.collect_set("place")).alias("dishes")))
+    # One bit for each of 64 dishes takes a customer's purchases together before they are shuffled.
+    shelves = card_holder_purchases(purchases).join(F.broadcast(places), "product_id").groupBy(
+        "customer_id", F.shiftright("place", 6).alias("shelf")).agg(F.expr("bit_or(shiftleft(1L, place & 63))").alias("bits"))
+    on_shelf = F.filter(F.sequence(F.col("shelf") * 64, F.col("shelf") * 64 + 63),
+                        lambda place: F.bit_get("bits", place.bitwiseAND(63)) == 1)
+    bought = cut_lineage(shelves.groupBy("customer_id").agg(F.array_sort(F.flatten(F.collect_list(on_shelf))).alias("dishes")))
     if bought.isEmpty():
         return bought.select("customer_id", F.lit(1).alias("rank"), F.lit(0).cast("bigint").alias("product_id"), F.lit(0.0).alias("score"))
 

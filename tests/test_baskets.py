@@ -67,3 +67,14 @@ def test_retention_keeps_what_the_latest_complete_result_needs(spark):
     got = sorted(map(tuple, retention.report_retention(runs, epochs).collect()))
     assert got == [("changelog_epoch", "q", 1, "changes", 1), ("changelog_epoch", "q", 2, "snapshot", 2), ("changelog_epoch", "q", 3, "changes", 3),
                    ("report_run", "a", 1, "result", 5), ("report_run", "a", 2, "result", 6)]
+
+
+def test_tastes_are_the_principal_components_of_a_long_menu(spark):
+    """Made-up customers over more than 64 dishes: the same tastes as from the whole matrix in one place."""
+    rng = np.random.default_rng(5)
+    matrix = (rng.random((300, 70)) < np.linspace(0.1, 0.8, 70)).astype(float)
+    matrix[:, 10:20] = matrix[:, :1]
+    bought = spark.createDataFrame([(np.flatnonzero(row).tolist(),) for row in matrix], "dishes array<int>").repartition(3)
+    mean, directions = baskets._tastes(bought, 70)
+    want = np.linalg.svd(matrix - matrix.mean(0), full_matrices=False)[2][:16].T
+    assert np.allclose(mean, matrix.mean(0)) and np.allclose(directions @ directions.T, want @ want.T)
