@@ -98,7 +98,13 @@ def missed_points(purchases: DataFrame, members: DataFrame, menu: DataFrame, pro
     """
     enrolled = dated_members(members).where("customer_id is not null")
     joined = enrolled.groupBy(plain_customer_id(F.col("customer_id")).alias("plain")).agg(F.min("join_date").alias("join_date"))
-    unknown = _daily_spend(purchases, menu, [bonus_ids]).join(enrolled.select("customer_id").distinct(), "customer_id", "left_anti")
-    missed = unknown.withColumn("plain", plain_customer_id(F.col("customer_id"))).join(joined, "plain")
+    # Only an id that is not plain, or whose member enrolled under one that is not, can be missed.  These few are
+    # taken out first, so that no task adds up the days of all the others.
+    plain = plain_customer_id(F.col("customer_id"))
+    odd_members = enrolled.where(F.col("customer_id") != plain).select(plain.alias("customer_id")).distinct()
+    suspects = purchases.join(odd_members.withColumn("odd", F.lit(True)), "customer_id", "left").where(
+        F.col("odd") | (F.col("customer_id") != F.upper(F.btrim("customer_id", F.lit(WHITE_SPACE)))))
+    unknown = _daily_spend(suspects, menu, [bonus_ids]).join(enrolled.select("customer_id").distinct(), "customer_id", "left_anti")
+    missed = unknown.withColumn("plain", plain).join(joined, "plain")
     return missed.groupBy(F.col("plain").alias("customer_id"), "join_date").agg(
         F.sum("purchases").alias("purchases"), F.sum(_earned("bonus_0", promo_days, rate, multiplier)).alias("points"))

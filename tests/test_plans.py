@@ -8,7 +8,9 @@ import re
 
 import pytest
 
+from punchcard.operators.promotions import missed_points
 from punchcard.plans import jobs
+from punchcard.sources.tables import History
 
 BATCH_JOBS = [
     "customer_spend", "visit_days", "first_purchase", "top_products", "favorite_products",
@@ -64,3 +66,8 @@ def test_tasks_keep_no_row_for_every_day_of_a_customer(spark, sf001, name):
 
 def test_ranks_keep_no_row_for_every_dish_of_a_day(spark, sf001):
     assert not re.search(r"Keys.*order_date.*product_id", plan_text(jobs.rank_member_sales(spark, sf001)))
+
+
+def test_missed_points_add_up_only_ids_written_differently(spark, sf001):
+    h = History.read(spark, sf001)
+    assert re.search(r"Condition.*odd.*upper", plan_text(missed_points(h.purchases, h.members, h.menu)))

@@ -30,3 +30,10 @@ def test_missed_points_go_to_the_plain_id_once(spark):
               ("a", "2021-03-01", 2), ("a", "2021-03-01", 9), ("a", None, 1), ("É", "2021-01-01", 1), ("b", "2021-01-01", 1), (None, "2021-01-01", 1)]
     got = missed_points(inline_rows(spark, bought, "purchases"), members, menu)
     assert [tuple(r) for r in got.collect()] == [("A", dt.date(2021, 1, 5), 5, 60 + 60 + 100 + 30)]
+
+
+def test_missed_points_of_members_enrolled_under_an_odd_id(spark):
+    menu = inline_rows(spark, [(2, "rice", 3)], "menu")
+    members = inline_rows(spark, [("b\t", "2021-01-01"), ("C", "2021-01-01")], "members")
+    bought = inline_rows(spark, [("B", "2021-03-01", 2), ("C", "2021-03-01", 2), ("D", "2021-03-01", 2)], "purchases")
+    assert [tuple(r) for r in missed_points(bought, members, menu).collect()] == [("B", dt.date(2021, 1, 1), 1, 30)]
