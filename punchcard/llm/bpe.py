@@ -34,6 +34,8 @@ BLOCK = 2_500_000
 RANGES, RANGE_WORDS = 256, 500_000
 #: Distinct words that the tokenizer is given at a time.
 STEP = 5_000
+#: Words whose documents are put together at a time; a longer text is put together alone.
+JOINED_WORDS = 100_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -60,16 +62,23 @@ def _expanded(data: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(4, -1).T).view(np.int32).ravel()
 
 
+def _runs(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of neighbours that hold at most so many words together, or a single one that holds more."""
+    ends = np.cumsum(sizes)
+    start = 0
+    while start < len(sizes):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + most, "right")))
+        yield start, stop
+        start = stop
+
+
 def _pack(docs: DataFrame) -> DataFrame:
     """Blocks of documents (``doc_id``, ``words``): distinct words, and the number of each place's word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = (f"{TaskContext.get().partitionId()}-{i}" for i in itertools.count())
         for batch in batches:
             sizes = pc.list_value_length(batch.column(1)).to_numpy(zero_copy_only=False)
-            ends = np.cumsum(sizes)
-            start = 0
-            while start < len(batch):
-                stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + BLOCK, "right")))
+            for start, stop in _runs(sizes, BLOCK):
                 part = batch.slice(start, stop - start)
                 coded = part.column(1).flatten().dictionary_encode()
                 yield pa.RecordBatch.from_arrays([
@@ -77,7 +86,6 @@ def _pack(docs: DataFrame) -> DataFrame:
                     pa.array([sizes[start:stop]], pa.list_(pa.int32())), _lists(coded.dictionary, np.array([len(coded.dictionary)])).cast(
                         pa.list_(pa.string())), pa.array([_compressed(coded.indices.to_numpy())], pa.binary())],
                     ["block", "ids", "sizes", "words", "places"])
-                start = stop
                 del part, coded
                 pa.default_memory_pool().release_unused()  # the process lives on, and other tasks need the room
 
@@ -130,6 +138,34 @@ def _encode_words(blocks: DataFrame, tokenizer: str) -> DataFrame:
     return asked.groupBy("range").applyInArrow(encode_once, "block string, n int, at binary, sizes binary, tokens binary")
 
 
+def _join_words(block: pa.Table, found: pa.Table, pieces: pa.Array | None) -> pa.Table:
+    """Ids of a block's documents from those of its words, and what they decode to if ``pieces`` are given.
+
+    The documents are put together a few at a time and leave in as many batches, so that
+    neither this process nor the reader of its rows needs room for a whole block at once.
+    """
+    at, of_word, tokens = ([np.array([], np.int32)] for _ in range(3))
+    for n, steps, counts, ids in zip(*(found.column(c).to_pylist() for c in ("n", "at", "sizes", "tokens"))):
+        at.append(np.cumsum(_expanded(steps, n)))
+        of_word.append(_expanded(counts, n))
+        tokens.append(_expanded(ids, int(of_word[-1].sum())))
+    of_word = _lists(pa.array(np.concatenate(tokens)), np.concatenate(of_word)).take(pa.array(np.argsort(np.concatenate(at))))
+    sizes = block.column("sizes")[0].values.to_numpy()
+    ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    places = pa.array(_expanded(block.column("places")[0].as_py(), int(ends[-1])))
+    batches = []
+    for start, stop in _runs(sizes, JOINED_WORDS):
+        ids = of_word.take(places.slice(ends[start], ends[stop] - ends[start]))
+        bounds = ids.offsets.to_numpy()[ends[start:stop + 1] - ends[start]]
+        out = [block.column("ids")[0].values.slice(start, stop - start),
+               pa.ListArray.from_arrays(pa.array((bounds - bounds[0]).astype(np.int32)), ids.flatten())]
+        if pieces is not None:
+            out.append(_texts(out[1], pieces))
+        batches.append(pa.RecordBatch.from_arrays(out, ["doc_id", "ids", "text"][:len(out)]))
+    pa.default_memory_pool().release_unused()
+    return pa.Table.from_batches(batches)
+
+
 def encode(docs: DataFrame, tokenizer: str, decoded: bool = False) -> DataFrame:
     """Encode the whole ``text`` of every document.
 
@@ -146,19 +182,7 @@ def encode(docs: DataFrame, tokenizer: str, decoded: bool = False) -> DataFrame:
     encoded = _encode_words(blocks, tokenizer)
 
     def join(block: pa.Table, found: pa.Table) -> pa.Table:
-        block, sizes = block.combine_chunks(), block.column("sizes")[0].values.to_numpy()
-        at, of_word, tokens = ([np.array([], np.int32)] for _ in range(3))
-        for n, steps, counts, ids in zip(*(found.column(c).to_pylist() for c in ("n", "at", "sizes", "tokens"))):
-            at.append(np.cumsum(_expanded(steps, n)))
-            of_word.append(_expanded(counts, n))
-            tokens.append(_expanded(ids, int(of_word[-1].sum())))
-        of_word = _lists(pa.array(np.concatenate(tokens)), np.concatenate(of_word)).take(pa.array(np.argsort(np.concatenate(at))))
-        ids = of_word.take(pa.array(_expanded(block.column("places")[0].as_py(), int(sizes.sum()))))
-        bounds = ids.offsets.to_numpy()[np.concatenate([[0], np.cumsum(sizes)])]
-        out = [block.column("ids")[0].values, pa.ListArray.from_arrays(pa.array((bounds - bounds[0]).astype(np.int32)), ids.flatten())]
-        if decoded:
-            out.append(_texts(out[1], pa.array(shared.value, pa.large_binary())))
-        return pa.table(out, ["doc_id", "ids", "text"][:len(out)])
+        return _join_words(block.combine_chunks(), found, pa.array(shared.value, pa.large_binary()) if decoded else None)
 
     return blocks.drop("words").groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(
         join, "doc_id long, ids array<int>" + ", text string" * decoded)

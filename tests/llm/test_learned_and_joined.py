@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,6 +27,17 @@ def test_bpe_equals_the_tokenizer_and_round_trips(spark, texts):
     assert [got[i]["text"] for i in range(len(texts))] == [t or "" for t in texts]
 
 
+def test_documents_of_a_block_are_put_together_a_few_at_a_time():
+    n = 2 * bpe.JOINED_WORDS + 1  # documents of one word each, two of which take turns
+    packed = bpe._compressed
+    block = pa.table({"ids": [list(range(n))], "sizes": pa.array([[1] * n], pa.list_(pa.int32())), "places": [packed(np.arange(n) % 2)]})
+    found = pa.table({"n": [2], "at": [packed(np.array([0, 1]))], "sizes": [packed(np.array([1, 2]))], "tokens": [packed(np.array([7, 8, 9]))]})
+    joined = bpe._join_words(block, found, None)
+    assert [len(b) for b in joined.to_batches()] == [bpe.JOINED_WORDS, bpe.JOINED_WORDS, 1]
+    assert joined.column("doc_id").to_pylist() == list(range(n))
+    assert joined.column("ids").to_pylist() == [[7], [8, 9]] * bpe.JOINED_WORDS + [[7]]
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(3)
     texts = [" ".join(rng.choice("abcdefghijklmnopqrstuvwxyz") * rng.randint(1, 5) for _ in range(60)) for _ in range(30)]
