@@ -124,12 +124,17 @@ def running_sums(lines: DataFrame, keys: Sequence[str], amount: Column) -> DataF
 
 
 def _epochs(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
-    """Rows of a changelog or of its snapshots with their ``epoch``, each epoch from one attempt."""
+    """Rows of a changelog or of its snapshots with their ``epoch``, each epoch from one attempt.
+
+    The attempts, one for each epoch, are sent to every task: meeting them by epoch would
+    gather all rows of an epoch in a single task.
+    """
     logged = T.StructType([*schema.fields, T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
     rows = _read_written(spark, logged, path)
     if rows is None:
         return None
-    return rows.join(rows.groupBy("epoch").agg(F.max("attempt").alias("attempt")), ["epoch", "attempt"], "left_semi").drop("attempt")
+    attempts = rows.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
+    return rows.join(F.broadcast(attempts), ["epoch", "attempt"], "left_semi").drop("attempt")
 
 
 def _total(store: Store, name: str, schema: T.StructType) -> tuple[DataFrame | None, int, int]:

@@ -16,6 +16,7 @@ from punchcard.streaming import feeds as st
 from punchcard.streaming import jobs, reference_sql, reference_sql_names
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
+from tests.test_plans import plan_text
 
 
 @pytest.mark.parametrize("name", reference_sql_names())
@@ -141,6 +142,18 @@ def test_changelog_adds_up_epochs_and_counts_replayed_ones_once(spark, scratch_d
     assert spend_now(store) == Counter([("A", 3, 45), ("B", 2, 30), ("D", 1, None)])
 
 
+def test_rows_of_an_epoch_never_gather_in_one_task(spark, scratch_dir):
+    log = f"{scratch_dir}/store/results/spend/epoch=000000000000/attempt=a"
+    spark.createDataFrame([("A", 1, 1, 10)], st.BY_CUSTOMER).write.parquet(log)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the changelog were large
+    try:
+        plan = plan_text(st.current_result(Store(spark, f"{scratch_dir}/store"), "spend", st.BY_CUSTOMER, "spend"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_long_changelogs_get_snapshots_that_keep_the_result(spark, scratch_dir):
     store = Store(spark, f"{scratch_dir}/store")
     for epoch, spend in ((0, 10), (1, 10), (2, 15)):
