@@ -55,8 +55,9 @@ def behaviour_features(priced: DataFrame, as_of: Column | None = None) -> DataFr
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
     )
-    products = (priced.where(F.col("product_id").isNotNull()).select("customer_id", "product_id").distinct()
-                .groupBy("customer_id").agg(F.count(F.lit(1)).alias("distinct_products")))
+    # No filter here: both reductions then share one shuffle of the purchases.
+    products = (priced.select("customer_id", "product_id").distinct()
+                .groupBy("customer_id").agg(F.count("product_id").alias("distinct_products")))
     agg = per_day.join(products, "customer_id", "left").withColumn(
         "distinct_products", F.coalesce(F.col("distinct_products"), F.lit(0)))
     last = F.col("last_order")
@@ -144,7 +145,10 @@ def propensity_training_set(purchases: DataFrame, menu: DataFrame, members: Data
         F.min("join_date").alias("join_date"), F.lit(1.0).alias("label"))
     tagged = (holders.join(joined, "customer_id", "left").fillna(0.0, ["label"])
               .withColumn("until", F.when(F.col("label") == 0, F.date_add(F.lit(last_day), 1)).otherwise(F.col("join_date"))))
-    known = tagged.where((F.col("label") == 0) | (F.col("order_date") < F.col("until"))).select("customer_id", "label").distinct()
+    # Whether a member bought before joining shows in the first day alone, so only one row per customer meets the members.
+    known = (holders.groupBy("customer_id").agg(F.min("order_date").alias("first_order"))
+             .join(joined, "customer_id", "left").fillna(0.0, ["label"])
+             .where((F.col("label") == 0) | (F.col("first_order") < F.col("join_date"))).select("customer_id", "label"))
     window = tagged.where((F.col("order_date") < F.col("until"))
                           & (F.col("order_date") >= F.date_sub("until", window_days)))
     features = behaviour_features(window.join(unit_prices(menu), "product_id", "left"))
@@ -161,6 +165,7 @@ def _propensity_pipeline() -> Pipeline:
 
 
 def _with_logs(df: DataFrame) -> DataFrame:
+    """Add the features' logarithms, which are quicker worked out again than stored and read."""
     return df.select("*", *[F.log1p(F.col(c).cast("double")).alias(f"log_{c}") for c in PROPENSITY_FEATURES])
 
 
@@ -173,7 +178,7 @@ def membership_propensity(purchases: DataFrame, menu: DataFrame, members: DataFr
     Purchases, spend and visit days are those of that window.
     Columns: customer_id, purchases, spend, visit_days, propensity.
     """
-    training = cut_lineage(_with_logs(propensity_training_set(purchases, menu, members, walk_in_ids)))
+    training = _with_logs(cut_lineage(propensity_training_set(purchases, menu, members, walk_in_ids)))
     model = _propensity_pipeline().fit(training)
     scored = model.transform(training.where(F.col("label") == 0.0))
     probability = vector_to_array(F.col("probability"))[1]
@@ -183,7 +188,7 @@ def membership_propensity(purchases: DataFrame, menu: DataFrame, members: DataFr
 def propensity_holdout_auc(purchases: DataFrame, menu: DataFrame, members: DataFrame, seed: int = 11,
                            walk_in_ids: Sequence[str] = WALK_IN_IDS) -> float:
     """Area under the ROC curve of the propensity model on a 25% held-out split."""
-    data = cut_lineage(_with_logs(propensity_training_set(purchases, menu, members, walk_in_ids)))
+    data = _with_logs(cut_lineage(propensity_training_set(purchases, menu, members, walk_in_ids)))
     train, test = data.randomSplit([0.75, 0.25], seed=seed)
     model = _propensity_pipeline().fit(train)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")

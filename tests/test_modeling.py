@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from punchcard.operators import modeling
-from punchcard.sources.tables import History
+from punchcard.sources.tables import MEMBERS_SCHEMA, MENU_SCHEMA, PURCHASES_SCHEMA, History
+from tests.test_plans import plan_text
 
 
 @pytest.fixture(scope="module")
@@ -110,3 +111,26 @@ def test_segments_tell_rare_dishes_apart(spark):
     for r in modeling.customer_segments(purchases, menu, members, k=3).collect():
         found.setdefault(r["customer_id"][0], set()).add(r["segment"])
     assert all(len(s) == 1 for s in found.values()) and len(set.union(*found.values())) == 3
+
+
+def test_training_set_shuffles_whole_purchases_once(spark, history):
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}  # as if there were many members
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        plan = plan_text(modeling.propensity_training_set(history.purchases, history.menu, history.members))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert plan.count("ReadSchema: struct<customer_id:string,order_date:date,product_id:bigint>") == 1
+
+
+def test_members_count_as_known_only_if_they_bought_before_joining(spark):
+    day = dt.date
+    purchases = spark.createDataFrame([("A", day(2021, 1, 1), 1), ("B", day(2021, 1, 5), 1), ("C", day(2021, 1, 5), None),
+                                       ("D", day(2021, 1, 1), 1)], PURCHASES_SCHEMA)
+    members = spark.createDataFrame([("A", day(2021, 1, 5)), ("B", day(2021, 1, 5)), ("D", None)], MEMBERS_SCHEMA)
+    menu = spark.createDataFrame([(1, "ramen", 12)], MENU_SCHEMA)
+    rows = modeling.propensity_training_set(purchases, menu, members).select("customer_id", "label", "purchases", "distinct_products")
+    assert sorted(map(tuple, rows.collect())) == [("A", 1.0, 1, 1), ("C", 0.0, 1, 0)]
