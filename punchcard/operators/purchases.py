@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from punchcard.functions.calendar import month_start
 from punchcard.functions.pricing import unit_points, unit_prices
-from punchcard.operators.relational import priced, visits_by_stretch
+from punchcard.operators.relational import priced, visits_by_period
 
 
 def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -31,8 +31,8 @@ def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def visit_days(purchases: DataFrame) -> DataFrame:
     """Number of distinct non-null purchase days per customer.  Columns: customer_id, daysvisited."""
-    return visits_by_stretch(purchases).groupBy("customer_id").agg(
-        F.coalesce(F.sum(F.bit_count("days")), F.lit(0)).alias("daysvisited"))
+    visits = sum(F.coalesce(F.bit_count(f"days_{i}"), F.lit(0)) for i in range(4))
+    return visits_by_period(purchases).groupBy("customer_id").agg(F.sum(visits).alias("daysvisited"))
 
 
 def first_purchases(purchases: DataFrame) -> DataFrame:

@@ -57,15 +57,17 @@ def customer_days(purchases: DataFrame) -> DataFrame:
     )
 
 
-def visits_by_stretch(purchases: DataFrame) -> DataFrame:
-    """Per customer and ``stretch`` of 64 days since 1970: ``days`` has one bit for each day with a purchase.
+def visits_by_period(purchases: DataFrame) -> DataFrame:
+    """Per customer and ``period`` of 256 days since 1970: which days had a purchase.
 
-    Telling a customer's days this way takes far fewer rows than one for each day, so
-    every task that reads purchases keeps less in memory and shuffles less.  Purchases
-    without a day have a stretch of their own, with NULL ``days``.
+    ``days_0`` to ``days_3`` hold one bit for each day of a quarter of the period, and are
+    NULL for a quarter without purchases.  Telling a customer's days this way takes far
+    fewer rows than one for each day, so every task that reads purchases keeps less in
+    memory and shuffles less.  Purchases without a day have a period of their own.
     """
-    return purchases.groupBy("customer_id", F.shiftright(F.unix_date("order_date"), 6).alias("stretch")).agg(
-        F.expr("bit_or(shiftleft(1L, unix_date(order_date) & 63))").alias("days"))
+    quarters = [F.expr(f"bit_or(if((unix_date(order_date) >> 6 & 3) = {i}, 1L << (unix_date(order_date) & 63), null))")
+                .alias(f"days_{i}") for i in range(4)]
+    return purchases.groupBy("customer_id", F.shiftright(F.unix_date("order_date"), 8).alias("period")).agg(*quarters)
 
 
 def nearest_purchase_day(purchases: DataFrame, members: DataFrame, after: bool) -> DataFrame:

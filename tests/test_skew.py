@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from punchcard.operators import reference_sql
+from punchcard.operators.purchases import visit_days
+from punchcard.operators.relational import visits_by_period
 from punchcard.plans import jobs
 from punchcard.sources.tables import History
 from tests.compare import assert_same_rows
@@ -32,3 +34,9 @@ def hot_folder(spark, sf001, tmp_path_factory):
 @pytest.mark.parametrize("name", HOT_QUERIES)
 def test_hot_customer(spark, hot_folder, name):
     assert_same_rows(getattr(jobs, name)(spark, hot_folder), reference_sql(name), hot_folder)
+
+
+def test_visits_of_a_period_take_one_row(spark):
+    purchases = spark.range(256).selectExpr("'A' as customer_id", "date_from_unix_date(cast(18432 + id as int)) as order_date")
+    assert visits_by_period(purchases).count() == 1
+    assert visit_days(purchases).collect() == [("A", 256)]
