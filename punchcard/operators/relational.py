@@ -70,6 +70,46 @@ def visits_by_period(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("customer_id", F.shiftright(F.unix_date("order_date"), 8).alias("period")).agg(*quarters)
 
 
+def _nearest_days(purchases: DataFrame, bounds: DataFrame, after: bool) -> DataFrame:
+    """Each customer's earliest purchase day after ``bound`` (latest before it).  Columns: customer_id, order_date."""
+    quarters = F.array(*[F.struct((F.col("period") * 256 + 64 * i).alias("start"), F.col(f"days_{i}").alias("days"))
+                         for i in range(4)])
+    # Days of the quarter that lie beyond the bound, whose place in it is below 0 or above 63 if it is in another one.
+    place = "unix_date(bound) - start"
+    if after:
+        beyond = f"case when {place} < 0 then days when {place} < 63 then days & (-2L << ({place})) else 0L end"
+        nearest = "min(start + length(bin(beyond)) - length(trim(trailing '0' from bin(beyond))))"
+    else:
+        beyond = f"case when {place} > 63 then days when {place} > 0 then days & ~(-1L << ({place})) else 0L end"
+        nearest = "max(start + length(bin(beyond)) - 1)"
+    return (
+        visits_by_period(purchases.where("customer_id is not null and order_date is not null"))
+        .join(bounds, "customer_id")
+        .select("customer_id", "bound", F.inline(quarters))
+        .select("customer_id", "start", F.expr(beyond).alias("beyond"))
+        .where("beyond <> 0")
+        .groupBy("customer_id")
+        .agg(F.expr(f"date_from_unix_date({nearest})").alias("order_date"))
+    )
+
+
+def _possible_matches(purchases: DataFrame, days: DataFrame) -> DataFrame:
+    """Purchases without most of those that are on none of the customers' ``days``; none that is on one is left out.
+
+    Each customer and day sets one of 2**26 bits, so what every task keeps of ``days`` has
+    a fixed limit, and few purchases are left to be shuffled for the exact join.
+    """
+    bit = F.xxhash64("customer_id", "order_date").bitwiseAND(F.lit((1 << 26) - 1))
+    word, mask = F.shiftright(bit, 6), F.expr("1L << cast(bit & 63 as int)")
+    marks = days.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(mask).alias("marks"))
+    return (
+        purchases.withColumns({"word": word, "bit": bit})
+        .join(F.broadcast(marks), "word")
+        .where(F.col("marks").bitwiseAND(mask) != 0)
+        .select(*purchases.columns)
+    )
+
+
 def nearest_purchase_day(purchases: DataFrame, members: DataFrame, after: bool) -> DataFrame:
     """Purchases on each member's nearest purchase day strictly after (or before) joining.
 
@@ -78,7 +118,7 @@ def nearest_purchase_day(purchases: DataFrame, members: DataFrame, after: bool)
     pairs on the earliest (latest) such day are returned, ties and exact
     repeats included.  This is a strict as-of match that keeps ties.
 
-    The day is found at the customer-day grain (one row per customer and day),
+    The day is found from the customers' visit days, a few rows per customer,
     then only that day's purchases are joined back, so neither the search nor
     the ranking has to hold all purchases of a customer in one task.
     """
@@ -87,17 +127,10 @@ def nearest_purchase_day(purchases: DataFrame, members: DataFrame, after: bool)
     # earliest (latest) join date of its customer.
     bound_fn = F.min if after else F.max
     bounds = dated.groupBy("customer_id").agg(bound_fn("join_date").alias("bound"))
-    beyond = (F.col("order_date") > F.col("bound")) if after else (F.col("order_date") < F.col("bound"))
-    pick = F.min if after else F.max
-    target = (
-        customer_days(purchases).join(bounds, "customer_id")
-        .where(beyond)
-        .groupBy("customer_id")
-        .agg(pick("order_date").alias("order_date"))
-    )
+    target = _nearest_days(purchases, bounds, after)
     pair_ok = (F.col("order_date") > F.col("join_date")) if after else (F.col("order_date") < F.col("join_date"))
     return (
-        purchases.join(target, ["customer_id", "order_date"])
+        _possible_matches(purchases, target).join(target, ["customer_id", "order_date"])
         .join(dated, "customer_id")
         .where(pair_ok)
         .select("customer_id", "order_date", "join_date", "product_id",

@@ -59,7 +59,8 @@ def test_membership_analyses_never_sort_a_customer_in_one_window(spark, sf001):
         assert "Window" not in plan_text(getattr(jobs, name)(spark, sf001)), name
 
 
-@pytest.mark.parametrize("name", ["visit_days", "visit_frequency_distribution", "cohort_retention"])
+@pytest.mark.parametrize("name", ["visit_days", "visit_frequency_distribution", "cohort_retention",
+                                  "first_purchase_after_joining", "last_purchase_before_joining"])
 def test_tasks_keep_no_row_for_every_day_of_a_customer(spark, sf001, name):
     assert not re.search(r"Keys.*customer_id.*order_date", plan_text(getattr(jobs, name)(spark, sf001)))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from punchcard.operators import reference_sql
 from punchcard.operators.purchases import visit_days
-from punchcard.operators.relational import visits_by_period
+from punchcard.operators.relational import nearest_purchase_day, visits_by_period
 from punchcard.plans import jobs
 from punchcard.sources.tables import History
 from tests.compare import assert_same_rows
@@ -36,6 +36,19 @@ def test_hot_customer(spark, hot_folder, name):
     assert_same_rows(getattr(jobs, name)(spark, hot_folder), reference_sql(name), hot_folder)
 
 
+@pytest.mark.parametrize("after", [True, False])
+def test_nearest_day_is_found_wherever_the_join_day_lies(spark, after):
+    """Join days around 1970 fall on every place of a period; purchases lie just beyond them and far away."""
+    gaps = (-300, -64, -1, 0, 1, 64, 300)
+    members = spark.range(-300, 300).selectExpr(
+        "cast(id as string) as customer_id", "date_from_unix_date(cast(id as int)) as join_date")
+    purchases = members.selectExpr("*", f"explode(array{gaps}) as gap").selectExpr(
+        "customer_id", "date_add(join_date, gap) as order_date", "7L as product_id")
+    found = nearest_purchase_day(purchases, members, after)
+    assert found.count() == 600
+    assert found.where(f"datediff(order_date, join_date) = {1 if after else -1}").count() == 600
+
+
 def test_visits_of_a_period_take_one_row(spark):
     purchases = spark.range(256).selectExpr("'A' as customer_id", "date_from_unix_date(cast(18432 + id as int)) as order_date")
     assert visits_by_period(purchases).count() == 1
