@@ -24,6 +24,7 @@ from punchcard.operators.relational import (
     nearest_purchase_day,
     priced,
     purchase_lines,
+    purchases_around_joining,
 )
 
 
@@ -49,10 +50,10 @@ def pre_membership_totals(purchases: DataFrame, members: DataFrame, menu: DataFr
     Each purchase pairs with every members row whose join date is after the
     order; the amount adds once per pair and per matching menu row, while
     ``total_items`` counts distinct purchased product ids, on the menu or not.
-    Purchases are reduced to (customer, day, product) lines before pairing.
+    Purchases made before joining are reduced to (customer, day, product) lines before pairing.
     Columns: customer_id, total_items, total_amount.
     """
-    lines = purchase_lines(purchases.where(F.col("order_date").isNotNull()), menu)
+    lines = purchase_lines(purchases_around_joining(purchases, members, after=False), menu)
     return (
         lines.join(dated_members(members), "customer_id")
         .where(F.col("order_date") < F.col("join_date"))
@@ -88,14 +89,15 @@ def member_sale_ranks(purchases: DataFrame, members: DataFrame, menu: DataFrame)
 
     The rank of a day is 1 plus the number of member sale rows of the customer
     on strictly earlier days, so same-day rows share a rank and the next day
-    skips past them (1, 1, 3).  Purchases are counted per customer and day
-    before they meet ``members``, so an id with a tenth of all purchases brings
-    one row per calendar day to that join.
+    skips past them (1, 1, 3).  Purchases made since joining are counted per
+    customer and day before they are paired with ``members``, so a very active
+    customer brings one row per calendar day to that join.
     Columns: customer_id, order_date, member_flag ('Y'), ranking.
     """
     listed = menu.groupBy("product_id").agg(F.count(F.lit(1)).alias("menu_rows"))
     days = (
-        purchases.join(listed, "product_id", "left")
+        purchases_around_joining(purchases, members, after=True)
+        .join(listed, "product_id", "left")
         .groupBy("customer_id", "order_date")
         .agg(F.sum(F.coalesce("menu_rows", F.lit(1))).alias("sale_rows"))
     )

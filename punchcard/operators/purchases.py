@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from punchcard.functions.calendar import month_start
 from punchcard.functions.pricing import unit_points, unit_prices
-from punchcard.operators.relational import priced, visits_by_period
+from punchcard.operators.relational import possible_matches, priced, visits_by_period
 
 
 def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -38,21 +38,24 @@ def visit_days(purchases: DataFrame) -> DataFrame:
 def first_purchases(purchases: DataFrame) -> DataFrame:
     """Each customer's first purchase: lowest (order_date, product_id), NULLs first.
 
-    Purchases are first reduced per customer and day to the day's lowest
-    product id (a hash aggregation combined map-side; a NULL id sorts first).
-    The customer's first day is then the minimum of a (day, product) struct over
-    at most one row per day, so no window and no sort over a customer's
-    purchases is needed.
+    Each customer's first day is found first, and then only that day's purchases are
+    joined back and reduced to their lowest product id (a NULL id sorts first).  So
+    tasks keep one row per customer, not one per customer and day, and no window and
+    no sort over a customer's purchases is needed.
     """
-    id_type = purchases.schema["product_id"].dataType
-    day_first = F.when(F.col("has_null_product"), F.lit(None).cast(id_type)).otherwise(F.col("lowest_product"))
-    days = purchases.groupBy("customer_id", "order_date").agg(
-        F.min("product_id").alias("lowest_product"),
-        F.max(F.col("product_id").isNull()).alias("has_null_product"))
+    first_days = (
+        purchases.groupBy("customer_id")
+        .agg(F.min("order_date").alias("lowest_day"), F.max(F.col("order_date").isNull()).alias("has_null_day"))
+        .select("customer_id", F.when(~F.col("has_null_day"), F.col("lowest_day")).alias("order_date"))
+    )
+    first = first_days.select(F.col("customer_id").alias("first_customer"), F.col("order_date").alias("first_day"))
     return (
-        days.groupBy("customer_id")
-        .agg(F.min(F.struct(F.col("order_date"), day_first.alias("product_id"))).alias("first"))
-        .select("customer_id", F.col("first.product_id").alias("product_id"))
+        possible_matches(purchases, first_days, "customer_id", "order_date")
+        .join(first, F.col("customer_id").eqNullSafe(F.col("first_customer"))
+              & F.col("order_date").eqNullSafe(F.col("first_day")))
+        .groupBy("customer_id")
+        .agg(F.min("product_id").alias("lowest_product"), F.max(F.col("product_id").isNull()).alias("has_null_product"))
+        .select("customer_id", F.when(~F.col("has_null_product"), F.col("lowest_product")).alias("product_id"))
     )
 
 
@@ -115,19 +118,29 @@ def top_products(purchases: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame
 def favorite_products(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Each customer's most purchased menu products, every tie kept.
 
-    Counts are taken per (customer, product id) first, then per menu-side
-    product; the rank window then holds one row per product a customer bought,
-    not one per purchase.  A customer whose purchases all miss the menu gets
-    one row with NULL product and count 0.
+    Counts are taken per (customer, product id) and multiplied by the menu rows
+    of each name, so the rank window holds one row per product a customer
+    bought, not one per purchase.  A customer whose purchases all miss the menu
+    gets one row with NULL product and count 0.
     Columns: customer_id, product_id, product_name, product_purchased, rank_order.
     """
     counts = purchases.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
-    per_product = _menu_side_counts(counts, menu, ["customer_id"])
+    names = (
+        menu.where(F.col("product_id").isNotNull())
+        .groupBy(F.col("product_id").alias("menu_product_id"), "product_name")
+        .agg(F.count(F.lit(1)).alias("menu_rows"))
+    )
+    per_product = (
+        counts.join(names, F.col("product_id") == F.col("menu_product_id"), "left")
+        .select("customer_id", F.col("menu_product_id").alias("product_id"), "product_name",
+                F.coalesce(F.col("n") * F.col("menu_rows"), F.lit(0)).alias("product_purchased"))
+    )
     w = Window.partitionBy("customer_id").orderBy(F.desc("product_purchased"))
     return (
         per_product.withColumn("rank_order", F.rank().over(w))
         .where(F.col("rank_order") == 1)
         .select("customer_id", "product_id", "product_name", "product_purchased", "rank_order")
+        .distinct()  # the products that miss the menu are one row
     )
 
 

@@ -93,15 +93,15 @@ def _nearest_days(purchases: DataFrame, bounds: DataFrame, after: bool) -> DataF
     )
 
 
-def _possible_matches(purchases: DataFrame, days: DataFrame) -> DataFrame:
-    """Purchases without most of those that are on none of the customers' ``days``; none that is on one is left out.
+def possible_matches(purchases: DataFrame, sought: DataFrame, *keys: str) -> DataFrame:
+    """Purchases without most of those whose ``keys`` are not in ``sought``; none whose keys are in it is left out.
 
-    Each customer and day sets one of 2**26 bits, so what every task keeps of ``days`` has
+    Each row sought sets one of 2**26 bits, so what every task keeps of ``sought`` has
     a fixed limit, and few purchases are left to be shuffled for the exact join.
     """
-    bit = F.xxhash64("customer_id", "order_date").bitwiseAND(F.lit((1 << 26) - 1))
+    bit = F.xxhash64(*keys).bitwiseAND(F.lit((1 << 26) - 1))
     word, mask = F.shiftright(bit, 6), F.expr("1L << cast(bit & 63 as int)")
-    marks = days.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(mask).alias("marks"))
+    marks = sought.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(mask).alias("marks"))
     return (
         purchases.withColumns({"word": word, "bit": bit})
         .join(F.broadcast(marks), "word")
@@ -110,6 +110,23 @@ def _possible_matches(purchases: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
+def purchases_around_joining(purchases: DataFrame, members: DataFrame, after: bool) -> DataFrame:
+    """Purchases from the customer's earliest join day on (or before its latest), each of them once.
+
+    Counting only these keeps the purchases of walk-ins and other non-members out of
+    the aggregations and shuffles that follow.
+    """
+    bound_fn = F.min if after else F.max
+    bounds = dated_members(members).groupBy("customer_id").agg(bound_fn("join_date").alias("bound"))
+    in_time = F.col("order_date") >= F.col("bound") if after else F.col("order_date") < F.col("bound")
+    return (
+        possible_matches(purchases, bounds, "customer_id")
+        .join(bounds, "customer_id")
+        .where(in_time)
+        .select(*purchases.columns)
+    )
+
+
 def nearest_purchase_day(purchases: DataFrame, members: DataFrame, after: bool) -> DataFrame:
     """Purchases on each member's nearest purchase day strictly after (or before) joining.
 
@@ -130,7 +147,8 @@ def nearest_purchase_day(purchases: DataFrame, members: DataFrame, after: bool)
     target = _nearest_days(purchases, bounds, after)
     pair_ok = (F.col("order_date") > F.col("join_date")) if after else (F.col("order_date") < F.col("join_date"))
     return (
-        _possible_matches(purchases, target).join(target, ["customer_id", "order_date"])
+        possible_matches(purchases, target, "customer_id", "order_date")
+        .join(target, ["customer_id", "order_date"])
         .join(dated, "customer_id")
         .where(pair_ok)
         .select("customer_id", "order_date", "join_date", "product_id",

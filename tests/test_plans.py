@@ -65,6 +65,19 @@ def test_tasks_keep_no_row_for_every_day_of_a_customer(spark, sf001, name):
     assert not re.search(r"Keys.*customer_id.*order_date", plan_text(getattr(jobs, name)(spark, sf001)))
 
 
+def test_first_purchases_keep_no_row_for_every_day_of_a_customer(spark, sf001):
+    assert not re.search(r"Keys.*customer_id[^,]*, order_date", plan_text(jobs.first_purchase(spark, sf001)))
+
+
+def test_favorite_products_are_not_grouped_again_by_menu_name(spark, sf001):
+    assert not re.search(r"Keys.*customer_id.*menu_product_name", plan_text(jobs.favorite_products(spark, sf001)))
+
+
+@pytest.mark.parametrize("name, in_time", [("pre_membership_totals", "<"), ("rank_member_sales", ">=")])
+def test_only_purchases_on_the_right_side_of_joining_are_counted(spark, sf001, name, in_time):
+    assert re.search(rf"order_date#\d+ {in_time} bound#", plan_text(getattr(jobs, name)(spark, sf001)))
+
+
 def test_ranks_keep_no_row_for_every_dish_of_a_day(spark, sf001):
     assert not re.search(r"Keys.*order_date.*product_id", plan_text(jobs.rank_member_sales(spark, sf001)))
 

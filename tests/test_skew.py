@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from punchcard.operators import reference_sql
-from punchcard.operators.purchases import visit_days
+from punchcard.operators.purchases import favorite_products, first_purchases, visit_days
 from punchcard.operators.relational import nearest_purchase_day, visits_by_period
 from punchcard.plans import jobs
-from punchcard.sources.tables import History
+from punchcard.sources.tables import History, inline_rows
 from tests.compare import assert_same_rows
 
 HOT_QUERIES = ["rank_member_sales", "first_purchase_after_joining", "last_purchase_before_joining",
@@ -53,3 +53,16 @@ def test_visits_of_a_period_take_one_row(spark):
     purchases = spark.range(256).selectExpr("'A' as customer_id", "date_from_unix_date(cast(18432 + id as int)) as order_date")
     assert visits_by_period(purchases).count() == 1
     assert visit_days(purchases).collect() == [("A", 256)]
+
+
+def test_first_purchases_put_missing_days_products_and_customers_first(spark):
+    purchases = inline_rows(spark, [
+        ("A", "2021-01-02", 1), ("A", "2021-01-01", 3), ("A", "2021-01-01", 2), ("B", "2021-01-01", 1), ("B", None, 5),
+        ("C", "2021-01-01", 1), ("C", "2021-01-01", None), (None, "2021-01-02", 1), (None, "2021-01-01", 4)], "purchases")
+    assert dict(first_purchases(purchases).collect()) == {"A": 2, "B": 5, "C": None, None: 4}
+
+
+def test_products_off_the_menu_are_one_favorite_only_without_others(spark):
+    purchases = inline_rows(spark, [("A", None, 8), ("A", None, 9), ("B", None, 8), ("B", None, 8), ("B", None, 1)], "purchases")
+    menu = inline_rows(spark, [(1, "ramen", 10), (1, "ramen", 12), (1, "soup", 9)], "menu")
+    assert sorted(favorite_products(purchases, menu).collect()) == [("A", None, None, 0, 1), ("B", 1, "ramen", 2, 1)]
